@@ -12,6 +12,7 @@ from tiffinhouse.operators.tally import union_all
 from tiffinhouse.session import map_concurrently
 from tiffinhouse.sources import files
 from tiffinhouse.sources.schemas import DAY, REAL, SMALL_WHOLE, TEXT, WHOLE, columns
+from tiffinhouse.sources.warehouse import Warehouse
 
 # An extract holds 15 cities by month or hour, or 20 restaurants. Anything near this size is a mistake.
 MAX_EXTRACT_ROWS = 200_000
@@ -47,6 +48,13 @@ def build_extracts(
     }
 
 
+def export_marts(warehouse: Warehouse, folder: str) -> None:
+    """Write the four extracts from the marts and raw tables stored in a warehouse."""
+    marts = map(warehouse.read, ("mart_city_revenue", "mart_delivery_sla", "mart_restaurant_performance"))
+    counts = panels.headline_counts(*map(warehouse.read, ("raw_reviews", "raw_restaurants", "raw_orders", "raw_users")))
+    write_extracts(warehouse.spark, build_extracts(*marts, counts), folder)
+
+
 def write_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], folder: str) -> None:
     """Write ``<name>.json`` for each extract. No earlier file is replaced until all are computed."""
     for name, document in zip(extracts, map_concurrently(spark, to_json_array, extracts.values())):

@@ -25,11 +25,12 @@ from tiffinhouse.enrichment.labels import (
     word_count,
 )
 from tiffinhouse.learning.store import draft_model, load_model, publish_model
+from tiffinhouse.session import map_concurrently
 from tiffinhouse.sources.scratch import materialized
 from tiffinhouse.sources.warehouse import Warehouse
 
-HASHED_TERMS = 2**15
-ITERATIONS = 25
+HASHED_TERMS = 2**13
+ITERATIONS = 20
 # The ridge penalty on the summed loss, so that it fades as the examples grow in number.
 RIDGE = 1.0
 # A phrase must make up this share of the flagged reviews to be learnt, which allows for 200 at most.
@@ -39,7 +40,7 @@ _NO_ISSUE = ""
 _RARE_ISSUE = "other complaint"
 
 
-def review_examples(reviews: DataFrame, labels: DataFrame, held_out_from: date) -> DataFrame:
+def review_examples(reviews: DataFrame, labels: DataFrame, held_out_from: date = date.max) -> DataFrame:
     """Each review's last comment and latest labels. It is ``held_out`` if any of its rows is that recent."""
     return (
         reviews.where("review_id IS NOT NULL")
@@ -101,6 +102,13 @@ def predict_key_issue(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     )
 
 
+def train_all(warehouse: Warehouse, examples: DataFrame) -> None:
+    """Learn and store the three models that ``LearntClassifier`` needs."""
+    with materialized(examples) as stored:
+        trainers = (train_sentiment, train_topic, train_key_issue)
+        map_concurrently(warehouse.spark, lambda train: train(warehouse, stored), trainers)
+
+
 @dataclass(frozen=True)
 class LearntClassifier:
     """Labels reviews in the labelling jobs with the three models stored in a warehouse."""

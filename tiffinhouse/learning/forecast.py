@@ -1,53 +1,86 @@
-"""Forecasting each city's daily orders: a straight-line trend times a weekday pattern."""
+"""Forecasting each city's daily orders, top-down.
 
-from datetime import date, timedelta
+Most cities have too few orders to show a trend or a season of their own. So one Poisson regression is
+fitted to the daily total of all cities, with growth, a yearly wave and the weekday, and each city gets
+its recent share of that total. After the first aggregation, no table is longer than cities times days.
+"""
 
-from pyspark.sql import DataFrame, Window
+import math
+from datetime import date
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.numbers import total
 from tiffinhouse.functions.text import city_name
+from tiffinhouse.sources.scratch import materialize, materialized
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 26 * 7
-# Orders added to every weekday, so that the pattern of a quiet city stays nearly flat.
-WEEKDAY_PRIOR_ORDERS = 15
+HISTORY_DAYS = 3 * 365
+# The ages in days at which a day counts half: for the shape of the total, and for a city's share of it.
+SHAPE_HALF_LIFE = 365
+SHARE_HALF_LIFE = 56
 
 
-def forecast_orders(
-    orders: DataFrame, start: date, horizon_days: int = HORIZON_DAYS, history_days: int = HISTORY_DAYS
-) -> DataFrame:
+def forecast_orders(orders: DataFrame, start: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The forecast and the actual count for each day from ``start`` and each city with an earlier order.
 
-    Only the ``history_days`` before ``start`` shape a forecast, or fewer for a younger city. The orders are
-    first reduced to daily counts, so the windows below hold one row per day of history and horizon.
+    Only the days before ``start`` shape a forecast.
     """
-    first, last = start - timedelta(history_days), start + timedelta(horizon_days - 1)
-    in_view = F.when(F.col("order_date") >= first, F.struct("order_date", "count"))
-    days = (
-        orders.where(F.col("restaurant_city").isNotNull() & (F.col("order_date") <= last))
-        .groupBy(city_name("restaurant_city").alias("city"), "order_date")
-        .count()
-        .groupBy("city")
-        .agg(F.min("order_date").alias("opened"), F.map_from_entries(F.collect_list(in_view)).alias("counts"))
-        .where(F.col("opened") < start)
-        .withColumn("date_day", F.explode(F.sequence(F.greatest("opened", F.lit(first)), F.lit(last))))
-        .select("city", "date_day", F.coalesce(F.try_element_at("counts", "date_day"), F.lit(0)).alias("actual_orders"))
+    day = F.col("day")
+    daily = materialize(
+        orders.where("restaurant_city IS NOT NULL")
+        .groupBy(city_name("restaurant_city").alias("city"), F.datediff("order_date", F.lit(start)).alias("day"))
+        .agg(F.count("*").alias("orders"))
+        .where(day < horizon_days)
     )
-
-    city, weekday = Window.partitionBy("city"), Window.partitionBy("city", F.weekday("date_day"))
-    day_no = F.datediff("date_day", F.lit(start))
-    seen = F.when(day_no < 0, F.col("actual_orders"))
-    on_weekday = F.coalesce(F.sum(seen).over(weekday), F.lit(0)) + WEEKDAY_PRIOR_ORDERS
-    if_flat = F.avg(seen).over(city) * F.count(seen).over(weekday) + WEEKDAY_PRIOR_ORDERS
-
-    steady = seen / F.col("pattern")
-    # A short history cannot carry a trend four weeks ahead, so its slope is trusted less.
-    trust = F.pow(F.count(seen).over(city) / history_days, 2)
-    slope = F.coalesce(F.regr_slope(steady, day_no).over(city), F.lit(0.0)) * trust
-    level = F.avg(steady).over(city) + slope * (day_no - F.regr_avgx(steady, day_no).over(city))
+    totals = daily.where(day.between(-HISTORY_DAYS, -1)).groupBy("day").agg(F.sum("orders").alias("orders"))
     return (
-        days.withColumn("pattern", on_weekday / if_flat)
-        .withColumn("forecast_orders", F.round(F.greatest(level, F.lit(0.0)) * F.col("pattern"), 6))
-        .where(day_no >= 0)
-        .drop("pattern")
+        _city_shares(daily.where(day < 0))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+        .join(daily, ["city", "day"], "left")
+        .select(
+            "city",
+            F.date_add(F.lit(start), "day").alias("date_day"),
+            F.coalesce("orders", F.lit(0)).alias("actual_orders"),
+            F.round(F.col("share") * _fit_daily_total(totals), 6).alias("forecast_orders"),
+        )
+    )
+
+
+def _weight(half_life: int) -> Column:
+    return F.pow(F.lit(2), F.col("day") / half_life)
+
+
+def _city_shares(history: DataFrame) -> DataFrame:
+    """Each city's weighted share of all orders since its first, so that a young city is not underrated."""
+    weighted = F.sum(F.col("orders") * _weight(SHARE_HALF_LIFE))
+    since = F.sum(weighted).over(Window.orderBy(F.desc("day")))
+    all_cities = history.groupBy("day").agg(since.alias("all_since"))
+    cities = history.groupBy("city").agg(F.min("day").alias("day"), weighted.alias("own"))
+    return cities.join(all_cities, "day").selectExpr("city", "coalesce(try_divide(own, all_since), 0) AS share")
+
+
+def _fit_daily_total(totals: DataFrame) -> Column:
+    """The expected orders of all cities on ``day``, as an expression."""
+    first_day, volume = totals.agg(F.min("day"), F.sum("orders")).first()
+    if first_day is None:
+        return F.lit(0.0)
+    years = F.col("day") / 365.25
+    terms = [years, years * years, F.sin(years * math.tau), F.cos(years * math.tau)]
+    terms += [(F.pmod("day", 7) == weekday).cast("double") for weekday in range(7)]
+
+    every_day = totals.sparkSession.range(first_day, 0, numPartitions=1).toDF("day")
+    examples = (
+        totals.unionByName(every_day, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(total("orders").alias("label"))
+        .withColumns({"features": array_to_vector(F.array(*terms)), "weight": _weight(SHAPE_HALF_LIFE)})
     )
+    # The penalty keeps the curve flat where the history is too short, or the orders too few, to show a shape.
+    learner = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.0005 + 10 / volume)
+    with materialized(examples) as stored:
+        model = learner.fit(stored)
+    return F.exp(sum((term * float(slope) for term, slope in zip(terms, model.coefficients)), F.lit(model.intercept)))

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffinhouse.enrichment.job import LABEL_TABLE, label_backlog
+from tiffinhouse.enrichment.queries import adopt_labels
 from tiffinhouse.functions.business import wall_clock
 from tiffinhouse.learning import comments, orders
 from tiffinhouse.learning.forecast import forecast_orders
@@ -42,6 +44,17 @@ def learn_key_issue(
     return _label_recent(warehouse, data_dir, held_out_from, comments.train_key_issue, comments.predict_key_issue)
 
 
+def enrich_reviews_learnt(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Learn from all stored labels, label the backlog without a hosted model, and return the rows appended."""
+    warehouse, reviews = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "raw_reviews")
+    classifier, before = comments.LearntClassifier(warehouse), adopt_labels(warehouse, data_dir)
+    # The models must not learn from their own earlier guesses.
+    teaching = before.read().where(F.col("model") != classifier.name)
+    comments.train_all(warehouse, comments.review_examples(reviews, teaching))
+    label_backlog(warehouse, reviews, classifier)
+    return warehouse.table(LABEL_TABLE).read_since(before).drop("enriched_at")
+
+
 def predict_delivery_time(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:

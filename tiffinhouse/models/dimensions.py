@@ -1,8 +1,9 @@
-"""The four dimensions, and the parsed form of the scraped restaurant listings. None of them shuffles."""
+"""The four dimensions, and the parsed form of the scraped restaurant listings."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -13,7 +14,7 @@ CALENDAR_START = date(2024, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
 
 
-def customer_dimension(users: DataFrame) -> DataFrame:
+def customer_dimension(users: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per user row, with an age segment. Headers such as 'Marital Status' are accepted as they are."""
     return users.toDF(*("_".join(name.lower().split()) for name in users.columns)).select(
         F.col("user_id").alias("customer_id"),
@@ -27,9 +28,29 @@ def customer_dimension(users: DataFrame) -> DataFrame:
         "monthly_income",
         F.col("educational_qualifications").alias("education"),
         "family_size",
+        *extra,
     )
 
 
+def customer_versions(users: DataFrame) -> DataFrame:
+    """The customer dimension with its history: one row per stretch of time in which a profile stayed the same.
+
+    A row holds from ``valid_from`` until just before ``valid_to``, which is null for the current one.
+    Profiles are first cut to one per customer and load, which bounds the windows.
+    """
+    details = [name for name in users.columns if name not in ("user_id", "loaded_at")]
+    in_turn = Window.partitionBy("user_id").orderBy("valid_from")
+    changes = (
+        users.where("user_id IS NOT NULL")
+        .groupBy("user_id", F.col("loaded_at").alias("valid_from"))
+        .agg(F.max(F.struct(*details)).alias("profile"))
+        .withColumn("changed", ~F.col("profile").eqNullSafe(F.lag("profile").over(in_turn)))
+        .where("changed")
+        .select("user_id", "profile.*", "valid_from", F.lead("valid_from").over(in_turn).alias("valid_to"))
+    )
+    return customer_dimension(changes, extra=["valid_from", "valid_to"])
+
+
 def restaurant_dimension(restaurants: DataFrame) -> DataFrame:
     """One row per listing, with its text as scraped."""
     return restaurants.selectExpr(

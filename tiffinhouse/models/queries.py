@@ -27,6 +27,12 @@ def dim_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return Warehouse(spark, warehouse_dir).store("dim_customer", dimensions.customer_dimension(users))
 
 
+def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every profile that a customer has had, with the times between which it held."""
+    versions = dimensions.customer_versions(read_table(spark, data_dir, "raw_users"))
+    return Warehouse(spark, warehouse_dir).store("customer_history", versions)
+
+
 def dim_restaurants(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Restaurant listings as scraped."""
     return Warehouse(spark, warehouse_dir).store("dim_restaurants", read_restaurant_dimension(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Audits of what the incremental builds miss and what the joins drop or multiply."""
+"""Audits of what the loads miss, what the joins drop or multiply, and which figures do not add up."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -96,6 +96,63 @@ def mismatched_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def mischarged_orders(orders: DataFrame) -> DataFrame:
+    """The current orders whose amount paid is not subtotal less discount plus fee and tax. Null parts count as 0."""
+    parts = ["subtotal", "discount", "delivery_fee", "gst"]
+    return (
+        current_rows(orders, "order_id", columns=[*parts, "sales_amount"])
+        .fillna(0, parts)
+        .selectExpr("order_id", "sales_amount", "subtotal - discount + delivery_fee + gst AS expected_amount")
+        .where(_differ("sales_amount", "expected_amount"))
+        .withColumn("difference", F.col("sales_amount") - F.col("expected_amount"))
+    )
+
+
+def menu_deviations(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per restaurant, the line rows for dishes not on its menu and those priced outside its listed prices."""
+    sold = (
+        lines.dropna(subset=["r_id", "f_id"])
+        .groupBy("r_id", "f_id", "price")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    )
+    listed = menu.groupBy("r_id", "f_id").agg(
+        F.min("price").alias("lowest"), F.max("price").alias("highest"), F.lit(True).alias("on_menu")
+    )
+    return (
+        sold.join(listed, ["r_id", "f_id"], "left")
+        .groupBy(F.col("r_id").alias("restaurant_id"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            total(F.expr("IF(on_menu, 0, lines)")).alias("off_menu_lines"),
+            total(F.expr("IF(price < lowest, lines, 0)")).alias("underpriced_lines"),
+            total(F.expr("IF(price > highest, lines, 0)")).alias("overpriced_lines"),
+            total(F.expr("IF(price > highest, (price - highest) * units, 0)")).alias("overcharge"),
+        )
+    )
+
+
+def load_volumes(tables: Mapping[str, DataFrame], weeks: int = 4, tolerance: float = 0.5) -> DataFrame:
+    """Rows loaded per table and day, against the mean of the same weekday in the ``weeks`` before.
+
+    A day between a table's first and last load is ``unusual`` if it is off by more than ``tolerance`` of
+    that mean and by more than four times what chance alone would explain. A missed load shows as 0 rows.
+    """
+    day = F.to_date("loaded_at").alias("day")
+    loads = union_all(rows.select(F.lit(name).alias("table_name"), day) for name, rows in tables.items())
+    before_next = F.date_sub(F.lead("day").over(Window.partitionBy("table_name").orderBy("day")), 1)
+    earlier_weeks = Window.partitionBy("table_name", F.weekday("load_day")).orderBy("load_day").rowsBetween(-weeks, -1)
+    allowed = F.greatest(F.col("usual_rows") * tolerance, F.sqrt(F.col("usual_rows") + 1) * 4)
+    return (
+        loads.groupBy("table_name", "day")
+        .count()
+        .withColumn("days", F.sequence("day", F.coalesce(before_next, "day")))
+        .withColumn("load_day", F.explode("days"))
+        .selectExpr("table_name", "load_day", "IF(load_day = day, count, 0) AS row_count")
+        .withColumn("usual_rows", F.avg("row_count").over(earlier_weeks))
+        .withColumn("unusual", (F.abs(F.col("row_count") - F.col("usual_rows")) > allowed).eqNullSafe(True))
+    )
+
+
 def _audit_foreign_key(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
     # Counting both sides per value takes one shuffle and no join, so a hot value costs nothing extra.
     uses = child.selectExpr(f"`{key.child_column}` AS value", "1 AS children", "0 AS parents")

@@ -12,7 +12,7 @@ from tiffinhouse.operators.sketches import profile_columns
 from tiffinhouse.operators.tally import union_all
 from tiffinhouse.quality import audits, checks, quarantine
 from tiffinhouse.sources.raw import read_raw_tables, read_table, read_tables
-from tiffinhouse.sources.schemas import FEEDS
+from tiffinhouse.sources.schemas import FEEDS, STAMPED_FEEDS
 from tiffinhouse.sources.warehouse import Warehouse
 
 TABLE_KEYS = {
@@ -86,6 +86,21 @@ def reconcile_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.mismatched_orders(*read_tables(spark, data_dir, "raw_orders", "raw_order_items"))
 
 
+def reconcile_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose amount paid disagrees with their subtotal, discount, fee and tax."""
+    return audits.mischarged_orders(read_table(spark, data_dir, "raw_orders"))
+
+
+def menu_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant, the order lines that are not on its menu or not at its menu's price."""
+    return audits.menu_deviations(*read_tables(spark, data_dir, "raw_order_items", "raw_menu"))
+
+
+def load_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw table and load day, with the days flagged on which a load looks missed or doubled."""
+    return audits.load_volumes(read_raw_tables(spark, data_dir, STAMPED_FEEDS))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column of the raw tables."""
     return union_all(

@@ -13,6 +13,11 @@ def cuisine_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_cuisine(read_table(spark, data_dir, "raw_orders"))
 
 
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's orders, cancellations, sales and discounts divide over the payment methods."""
+    return sales.sales_by_payment_method(read_table(spark, data_dir, "raw_orders"))
+
+
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by age segment and income band, using the profile each customer had when ordering."""
     return sales.sales_by_segment(*read_tables(spark, data_dir, "raw_orders", "raw_users"))

@@ -1,10 +1,10 @@
 """Where the sales come from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.business import age_segment, delivered_sales, is_delivered, month_of
-from tiffinhouse.functions.numbers import total
+from tiffinhouse.functions.business import age_segment, delivered_sales, is_cancelled, is_delivered, month_of
+from tiffinhouse.functions.numbers import rounded_ratio, total
 from tiffinhouse.functions.text import city_name, comma_list
 from tiffinhouse.operators.joins import as_of_join
 from tiffinhouse.operators.versions import current_rows
@@ -19,9 +19,9 @@ def sales_by_restaurant(orders: DataFrame) -> DataFrame:
 
 def sales_by_month_and_city(orders: DataFrame) -> DataFrame:
     """Orders and delivered sales per month and city, counting each order once, in its current version."""
-    current = current_rows(orders, "order_id", columns=["order_date", "restaurant_city", "order_status", "sales_amount"])
     return (
-        current.where("order_date IS NOT NULL")
+        current_rows(orders, "order_id", columns=["order_date", "restaurant_city", "order_status", "sales_amount"])
+        .where("order_date IS NOT NULL")
         .groupBy(month_of("order_date").alias("month"), city_name("restaurant_city").alias("city"))
         .agg(F.count("*").alias("orders"), delivered_sales().alias("gmv"))
     )
@@ -45,6 +45,17 @@ def sales_by_cuisine(orders: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_payment_method(orders: DataFrame) -> DataFrame:
+    """Per month and payment method: orders, their share of the month, cancel rate, sales and discounts given."""
+    sums = orders.groupBy(month_of("order_date").alias("month"), "payment_method").agg(
+        F.count("*").alias("orders"),
+        rounded_ratio(F.count_if(is_cancelled()), F.count("*"), 4).alias("cancel_rate"),
+        delivered_sales().alias("gmv"),
+        total(F.when(is_delivered(), F.col("discount"))).alias("discounts"),
+    )
+    return sums.withColumn("order_share", F.col("orders") / F.sum("orders").over(Window.partitionBy("month")))
+
+
 def sales_by_segment(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders, customers and sales per age segment and income band, by the profile known at each order's load."""
     per_load = orders.groupBy("user_id", "loaded_at").agg(F.count("*").alias("orders"), delivered_sales().alias("gmv"))

@@ -3,7 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tiffinhouse.functions.business import wall_clock
+from tiffinhouse.functions.text import parse_as
 from tiffinhouse.sources import files
 from tiffinhouse.sources.schemas import FEEDS, TABLE_SCHEMAS
 from tiffinhouse.sources.tables import Table
@@ -12,10 +15,23 @@ from tiffinhouse.sources.tables import Table
 def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
     """An input table. The declared schema spares Spark a job; ``declared=False`` takes the files' own."""
     path = files.join(data_dir, f"{name}.parquet")
-    if not files.exists(spark, path):
-        return Table(spark, files.join(data_dir, name)).read()
-    reader = spark.read.schema(TABLE_SCHEMAS[name]) if declared else spark.read
-    return reader.parquet(files.literal(path))
+    if files.exists(spark, path):
+        reader = spark.read.schema(TABLE_SCHEMAS[name]) if declared else spark.read
+        return reader.parquet(files.literal(path))
+    return conform(Table(spark, files.join(data_dir, name)).read(), TABLE_SCHEMAS[name])
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """A raw table in its declared types, however the full loader stored it.
+
+    Columns that fell back to text are parsed, with null where a value does not fit. A full load has no
+    versions, so all its rows get the same ``loaded_at``.
+    """
+    stored = dict(rows.dtypes)
+    if "loaded_at" not in stored:
+        rows = rows.withColumn("loaded_at", wall_clock("1970-01-01"))
+    texts = [field for field in schema if stored.get(field.name) == "string"]
+    return rows.withColumns({field.name: parse_as(field.name, field.dataType) for field in texts}).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -72,6 +72,11 @@ class Table:
         """The values published along with the rows."""
         return dict(self._journal.state.get("notes", {}))
 
+    @property
+    def noted_folders(self) -> list[str]:
+        """The folders that were published together with the latest notes."""
+        return list(self._journal.state.get("noted_folders", []))
+
     def folders_by_month(self) -> dict[int, list[str]]:
         """The current folders of a monthly table, by ``month_key``."""
         months: dict[int, list[str]] = {}
@@ -104,7 +109,7 @@ class Table:
     def create(self, schema: StructType) -> "Table":
         """Make the table exist, without rows, unless it already does."""
         if not self.exists:
-            self._record(schema, [], {})
+            self._record(schema=schema.jsonValue())
         return self
 
     def replace(self, rows: DataFrame, **notes) -> "Table":
@@ -135,12 +140,19 @@ class Table:
         """In one step, add a draft's folders, stop listing others and record the notes."""
         schema = _widened(self.schema if keep_columns else StructType(), draft.schema)
         dropped = set(dropping)
-        self._record(schema, [folder for folder in self.folders if folder not in dropped] + draft.folders, notes)
+        folders = [folder for folder in self.folders if folder not in dropped] + draft.folders
+        noted = {"notes": self.notes | notes, "noted_folders": draft.folders} if notes else {}
+        self._record(schema=schema.jsonValue(), folders=folders, **noted)
         return self
 
+    def compact(self, small_bytes: int = 2**30) -> "Table":
+        """Merge the small folders that many appends leave behind. Larger folders, the rows and the notes stay."""
+        small = [name for name in self.folders if files.size(self.spark, files.join(self.path, name)) < small_bytes]
+        return self.rewrite(small, self.read(small).hint("rebalance")) if len(small) > 1 else self
+
     def unused_folders(self) -> list[str]:
         """Full paths of superseded and abandoned writes, for a retention job to expire once no reader needs them."""
-        current = set(self.folders)
+        current = {*self.folders, *self.noted_folders}
         partly_used = {folder.partition("/")[0] for folder in current} - current
         found = []
         for name in files.list_names(self.spark, self.path):
@@ -148,10 +160,8 @@ class Table:
             found += [files.join(name, month) for month in months] or [name]
         return [files.join(self.path, folder) for folder in found if folder not in current]
 
-    def _record(self, schema: StructType, folders: list[str], notes: dict) -> None:
-        self._journal.record(
-            {"schema": schema.jsonValue(), "month_of": self.month_of, "folders": folders, "notes": self.notes | notes}
-        )
+    def _record(self, **changes) -> None:
+        self._journal.record(self._journal.state | changes | {"month_of": self.month_of})
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

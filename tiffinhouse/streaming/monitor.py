@@ -30,13 +30,13 @@ def monitor_orders(orders: DataFrame, users: DataFrame, warehouse: Warehouse) ->
         report, seen = warehouse.table(REPORT_TABLE), warehouse.table(SEEN_TABLE)
         if not has_batch(seen, tag):
             ids = batch.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("load_day").alias("load_day"))
-            insert_new(seen, ids, "order_id", batch=tag)
+            insert_new(seen, ids, "order_id", batch_tag=tag)
         if not has_batch(report, tag):
             # Every row with an id counts as a repeat at first, and each id's first sighting takes one back.
-            first_sightings = seen.read(seen.folders[-1:]).selectExpr("load_day", "-1 AS repeated_ids")
-            counts = report.read().unionByName(_failures(batch, users))
-            counts = counts.unionByName(first_sightings, allowMissingColumns=True)
-            report.replace(counts.groupBy("load_day").agg(*(total(name).alias(name) for name in _COUNTS)), batch=tag)
+            first_sightings = seen.read(seen.noted_folders).selectExpr("load_day", "-1 AS repeated_ids")
+            changes = _failures(batch, users).unionByName(first_sightings, allowMissingColumns=True)
+            sums = [total(name).alias(name) for name in _COUNTS]
+            report.replace(report.read().unionByName(changes).groupBy("load_day").agg(*sums), batch_tag=tag)
 
     checked = orders.select("order_id", "user_id", "r_id", "order_status", F.to_date("loaded_at").alias("load_day"))
     return for_each_batch(checked, warehouse, REPORT_TABLE, update)

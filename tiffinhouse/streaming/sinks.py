@@ -27,8 +27,8 @@ def for_each_batch(
 
 
 def has_batch(table: Table, tag: str) -> bool:
-    """Whether the table's last change was published with ``batch=tag``."""
-    return table.notes.get("batch") == tag
+    """Whether the table's last change was published with ``batch_tag=tag``."""
+    return table.notes.get("batch_tag") == tag
 
 
 def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
@@ -41,7 +41,7 @@ def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamW
             # The rows are already stored, but stateful steps save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(batch, batch=tag)
+            table.append(batch, batch_tag=tag)
 
     return for_each_batch(stream, warehouse, name, append)
 
