@@ -22,7 +22,8 @@ COMMENTS = [
     "  ",
 ]
 TOPICS = ["delivery", "delivery", "food quality", "pricing", "other", "Delivery", "hygiene"]
-ISSUES = [None, None, "late", "Late ", "ÉCLAIR cold", "null", "NULL", "", " \t", "a b c d e f", "a b\nc d e\tf g", "x", "y"]
+ISSUES = [None, None, "late", "Late ", "ÉCLAIR cold", "null", "NULL", "", " \t"]
+ISSUES += ["a b c d e f", "a b\nc d e\tf g", "x", "y"]
 SCORES = [-1.0, -0.7, -0.0005, 0.0, 0.1234565, 0.55, 1.0, 1.0000001, 85.0, float("nan"), float("inf")]
 
 _GOOD = {"sentiment_label": "negative", "sentiment_score": -0.5, "topic": "delivery", "key_issue": 'so "late" é'}

@@ -176,7 +176,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, scale):
 def test_the_forecast_follows_the_weekday_and_ignores_later_orders(spark):
     start = date(2026, 6, 1)
     history = [(start - timedelta(ago), "Old", 600 if ago % 7 == 1 else 200) for ago in range(1, 85)]
-    days = spark.createDataFrame([*history, (start, "Old", 9000), (start, "New", 5)], "order_date date, c string, n int")
+    later = [(start, "Old", 9000), (start, "New", 5)]
+    days = spark.createDataFrame(history + later, "order_date date, c string, n int")
     orders = days.select("order_date", F.explode(F.array_repeat("c", "n")).alias("restaurant_city"))
     found = rows_of(forecast_orders(orders, start, horizon_days=7))
     assert [(city, actual) for city, _, actual, _ in found] == [("Old", 9000)] + [("Old", 0)] * 6

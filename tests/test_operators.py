@@ -60,14 +60,16 @@ def test_top_groups_break_ties_by_key_and_lose_a_place_to_the_null_key(spark, n,
 
 def test_an_event_gets_the_whole_latest_state_not_after_it(spark):
     events = spark.createDataFrame([(1, 0), (1, 1), (1, 2), (1, 9), (2, 9), (None, 9)], "k int, t int")
-    states = spark.createDataFrame([(1, 1, "x"), (1, 3, None), (1, None, "n"), (None, 1, "y")], "k int, t int, s string")
+    changes = [(1, 1, "x"), (1, 3, None), (1, None, "n"), (None, 1, "y")]
+    states = spark.createDataFrame(changes, "k int, t int, s string")
     expected = [(None, 9, None), (1, 0, None), (1, 1, "x"), (1, 2, "x"), (1, 9, None), (2, 9, None)]
     assert rows_of(as_of_join(events, states, "k", "t")) == expected
 
 
 def test_ranks_have_no_gaps_and_follow_the_counts(spark):
     rows = [(*row, item) for item, row in enumerate(random_rows(900, ["a", "a", "b"], [1, 1, 1, 2, 9], [1, 2]))]
-    ranked = rank_by_counts(spark.createDataFrame(rows, "k string, m int, n int, item int"), "k", ["m", "n"], "item", "r")
+    counts = spark.createDataFrame(rows, "k string, m int, n int, item int")
+    ranked = rank_by_counts(counts, "k", ["m", "n"], "item", "r")
     for key in "ab":
         in_order = rows_of(ranked.where(ranked.k == key), "r", "m", "n")
         expected = sorted((row[1:3] for row in rows if row[0] == key), reverse=True)

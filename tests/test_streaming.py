@@ -126,7 +126,7 @@ def test_revenue_counts_repeats_once_sets_late_rows_aside_and_forgets_closed_day
         (date(2025, 6, 1), 1, 0, 10),
     ]
     assert rows_of(warehouse.read(marts.SET_ASIDE_TABLE), "order_id") == [(4,), (5,), (6,)]
-    assert rows_in_state(totals) == 2
+    assert rows_in_state(totals) == 1
 
 
 def test_percentiles_cover_all_batches_while_the_state_holds_only_counts(orders, warehouse, crash_once_after):
@@ -156,10 +156,11 @@ def test_lines_pair_within_exactly_a_week_and_a_heartbeat_closes_the_rest(spark,
     orders.send(order(None, "2025-05-01"))
     query = run()
     expected = [(1, False), (2, True), (2, True), (3, False), (4, True), (4, True), (5, False)]
-    assert (rows_of(warehouse.read(facts.LINE_TABLE), "order_item_id", "matched"), rows_in_state(query)) == (expected, 0)
+    assert rows_of(warehouse.read(facts.LINE_TABLE), "order_item_id", "matched") == expected
+    assert rows_in_state(query) == 0
 
 
-def test_the_monitor_remembers_ids_for_good_and_counts_a_repeated_batch_once(spark, orders, warehouse, crash_once_after):
+def test_the_monitor_never_forgets_an_id_and_counts_a_repeated_batch_once(spark, orders, warehouse, crash_once_after):
     def writer():
         return monitor.monitor_orders(orders.stream, table(spark, "raw_users", *[{"user_id": 1}] * 2), warehouse)
 

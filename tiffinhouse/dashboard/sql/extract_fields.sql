@@ -3,7 +3,8 @@ WITH objects AS (
     UNION ALL
     SELECT 'delivery_sla', to_json(mart) FROM (${mart_delivery_sla}) AS mart
     UNION ALL
-    SELECT 'restaurant_performance', to_json(best) FROM (SELECT * EXCLUDE (revenue_rank) FROM (${top_restaurants})) AS best
+    SELECT 'restaurant_performance', to_json(best)
+    FROM (SELECT * EXCLUDE (revenue_rank) FROM (${top_restaurants})) AS best
     UNION ALL
     SELECT 'summary_stats', to_json(counts) FROM (${summary_stats}) AS counts
 ), fields AS (

@@ -1,15 +1,17 @@
 """Learning a review's labels from its comment, so that new reviews need no hosted model.
 
-Each label is a multinomial logistic regression on hashed words and word pairs. Training sums gradients
-over the partitions, and a model's size depends only on ``HASHED_TERMS`` and its classes.
+Each label is a multinomial logistic regression on words and word pairs. Training sums gradients
+over the partitions, and a model's size depends only on ``VOCABULARY_SIZE`` and its classes.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +27,19 @@ from tiffinhouse.enrichment.labels import (
     word_count,
 )
 from tiffinhouse.learning.store import draft_model, load_model, publish_model
+from tiffinhouse.operators.partitions import spread
 from tiffinhouse.session import map_concurrently
 from tiffinhouse.sources.scratch import materialized
 from tiffinhouse.sources.warehouse import Warehouse
 
-HASHED_TERMS = 2**13
+VOCABULARY_SIZE = 10_000
 ITERATIONS = 20
 # The ridge penalty on the summed loss, so that it fades as the examples grow in number.
 RIDGE = 1.0
 # A phrase must make up this share of the flagged reviews to be learnt, which allows for 200 at most.
 MIN_ISSUE_SHARE = 0.005
 
+_END_OF_CLAUSE = "[.;!?]| but | though "
 _NO_ISSUE = ""
 _RARE_ISSUE = "other complaint"
 
@@ -118,7 +122,7 @@ class LearntClassifier:
 
     def ask(self, questions: DataFrame) -> DataFrame:
         """Answer every question."""
-        labelled = questions
+        labelled = _with_terms(spread(questions, "review_id"))
         for predict in (predict_sentiment, predict_topic, predict_key_issue):
             labelled = predict(self.warehouse, labelled)
         return labelled.select(
@@ -128,23 +132,28 @@ class LearntClassifier:
         )
 
 
-def _with_features(reviews: DataFrame, size: int) -> DataFrame:
-    """Words and word pairs of the whole comment. Its first complete thought counts once more, being the main one."""
-    words = r"regexp_extract_all({}, r'[\p{{L}}\p{{M}}]+|\p{{So}}', 0)"
-    terms = (
-        reviews.withColumn("_text", F.expr("lower(coalesce(comment, ''))"))
-        .withColumn("_words", F.expr(words.format("_text")))
-        .withColumn("_opening", F.expr(words.format(r"split(_text, r'[.;!?]|\b(but|though)\b', 2)[0]")))
-        .selectExpr(
-            *reviews.columns,
-            """concat(
-                _words,
-                transform(_words, (word, place) -> concat_ws(' ', word, get(_words, place + 1), '')),
-                transform(_opening, word -> concat('^', word))
-            ) AS _terms""",
-        )
+def _with_terms(reviews: DataFrame) -> DataFrame:
+    """Add the words and word pairs of the whole comment, unless the rows have them already.
+
+    The words of the first clause count once more, since that is where a review makes its main point.
+    """
+    if "_terms" in reviews.columns:
+        return reviews
+    text = F.lower(F.coalesce("comment", F.lit("")))
+    spaced = reviews.withColumns(
+        {"_all": _spaced_words(text), "_opening": _spaced_words(F.split(text, _END_OF_CLAUSE, 2)[0])}
     )
-    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=size, binary=True).transform(terms)
+    terms = F.expr("""concat(
+        split(_all, ' '),
+        regexp_extract_all(concat(' ', _all), ' (?=([^ ]+ [^ ]+))'),
+        split(concat('^', replace(_opening, ' ', ' ^')), ' ')
+    )""")
+    return spaced.select(*reviews.columns, terms.alias("_terms"))
+
+
+def _spaced_words(text: Column) -> Column:
+    """The words and emoji of a text, with one space between them."""
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{So}]+", " "))
 
 
 def _train(warehouse: Warehouse, name: str, examples: DataFrame, target: Column, classes: Sequence[str]) -> None:
@@ -152,15 +161,24 @@ def _train(warehouse: Warehouse, name: str, examples: DataFrame, target: Column,
     known = examples.select("comment", label.alias("label")).where("label >= 0")
     # One blank comment per class smooths the priors, and keeps a class without examples in the model.
     priors = warehouse.spark.range(len(classes), numPartitions=1).selectExpr("'' AS comment", "id AS label")
-    with materialized(_with_features(known.unionByName(priors), HASHED_TERMS).select("features", "label")) as rows:
+    # Short comments repeat a great deal. Weighted, each is split into words and visited only once.
+    weighted = known.unionByName(priors).groupBy("comment", "label").agg(F.count("*").alias("weight"))
+    with materialized(_with_terms(weighted).drop("comment")) as rows:
+        size, distinct = rows.agg(F.sum("weight"), F.count("*")).first()
+        # The more comments there are, the likelier a term found in only a few of them is a typo.
+        min_comments = 1 + math.isqrt(distinct) // 50
+        vectorizer = CountVectorizer(
+            inputCol="_terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_comments, binary=True
+        )
         learner = LogisticRegression(
-            family="multinomial", regParam=RIDGE / rows.count(), standardization=False, maxIter=ITERATIONS
+            family="multinomial", weightCol="weight", regParam=RIDGE / size, standardization=False, maxIter=ITERATIONS
         )
-        publish_model(warehouse, name, draft_model(warehouse, name, learner.fit(rows)), classes=list(classes))
+        model = Pipeline(stages=[vectorizer, learner]).fit(rows)
+    publish_model(warehouse, name, draft_model(warehouse, name, model), classes=list(classes))
 
 
 def _predict(warehouse: Warehouse, name: str, reviews: DataFrame) -> DataFrame:
-    model, notes = load_model(warehouse, name, LogisticRegressionModel)
-    return model.transform(_with_features(reviews, model.numFeatures)).withColumns(
+    model, notes = load_model(warehouse, name, PipelineModel)
+    return model.transform(_with_terms(reviews)).withColumns(
         {"_class": F.lit(notes["classes"])[F.col("prediction").cast("int")], "_chances": vector_to_array("probability")}
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.business import is_delivered
 from tiffinhouse.functions.text import city_name
 from tiffinhouse.operators.joins import lookup_join
+from tiffinhouse.operators.partitions import spread
 from tiffinhouse.operators.ranking import rank_by_counts, top_per_group
 from tiffinhouse.sources.scratch import materialize
 
@@ -69,9 +70,9 @@ def _ranked_lists(visits: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _places_needed(customers: DataFrame, k: int) -> DataFrame:
     """One row per customer, list and place to look at. A customer who has tried very many is spread over tasks."""
+    stretches = customers.withColumn("first", F.expr(f"explode(sequence(1, tried + {k}, {_PLACES_PER_ROW}))"))
     return (
-        customers.withColumn("first", F.expr(f"explode(sequence(1, tried + {k}, {_PLACES_PER_ROW}))"))
-        .repartition("customer_id", "first")
+        spread(stretches, "customer_id", "first")
         .withColumn("list", F.explode(F.array("home", F.lit(_NATIONWIDE))))
         .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, tried + {k})))"))
         .select("customer_id", "list", "place")

@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
-    """The same rows, which Spark no longer knows to be partitioned by ``key``.
-
-    Adaptive execution splits a hot join key over many tasks only if both sides come straight from a
-    shuffle and the next step does not count on the join's partitioning. An aggregate on the join key,
-    before or after the join, breaks that. ``greatest(key, key)`` changes no value but brings the shuffle back.
-    """
-    return rows.withColumn(key, F.greatest(key, key))
+from tiffinhouse.operators.partitions import forget_partitioning
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

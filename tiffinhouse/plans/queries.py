@@ -31,10 +31,10 @@ CONTROL_TOTALS = {
 def build_core(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build every model in full, with failing checks as warnings. Report each one's rows and control total."""
     run = core.build_models(Warehouse(spark, warehouse_dir), read_raw_tables(spark, data_dir), gated=False)
-    parts = [
-        ((name, "view" if name in core.VIEWS else "table"), rows.selectExpr(f"{CONTROL_TOTALS.get(name, 'null')} total"))
-        for name, rows in run.built.items()
-    ]
+    parts = []
+    for name, rows in run.built.items():
+        kind = "view" if name in core.VIEWS else "table"
+        parts.append(((name, kind), rows.selectExpr(f"{CONTROL_TOTALS.get(name, 'null')} AS total")))
     return tally(parts, "model string, kind string", amount="total")
 
 

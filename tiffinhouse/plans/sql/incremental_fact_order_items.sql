@@ -1,5 +1,7 @@
 WITH pairs AS (
-    SELECT *, greatest(line_loaded_at, order_loaded_at) AS seen_at FROM (${line_versions}) WHERE order_item_id IS NOT NULL
+    SELECT *, greatest(line_loaded_at, order_loaded_at) AS seen_at
+    FROM (${line_versions})
+    WHERE order_item_id IS NOT NULL
 ), first_run AS (
     SELECT * FROM pairs WHERE seen_at < '2026-01-01'
 ), second_run AS (

@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT *, CAST(loaded_at AS DATE) AS load_day, min(CAST(loaded_at AS DATE)) OVER (PARTITION BY order_id) AS first_day
+    SELECT *, CAST(loaded_at AS DATE) AS load_day,
+           min(CAST(loaded_at AS DATE)) OVER (PARTITION BY order_id) AS first_day
     FROM raw_orders
     WHERE order_id IS NOT NULL
 ), days AS (

@@ -1,15 +1,17 @@
 """Live marts over a stream of raw orders."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tiffinhouse.functions.business import delivered_sales, is_cancelled
+from tiffinhouse.functions.business import is_cancelled, is_delivered
+from tiffinhouse.functions.numbers import total
 from tiffinhouse.functions.text import city_name
 from tiffinhouse.models.facts import order_fact
 from tiffinhouse.models.marts import delivery_minute_counts, delivery_percentiles
+from tiffinhouse.sources.tables import Table
 from tiffinhouse.sources.warehouse import Warehouse
-from tiffinhouse.streaming.sinks import append_to, event_time, for_each_batch
+from tiffinhouse.streaming.sinks import append_to, event_time, for_each_batch, update_once
 
 REVENUE_TABLE = "live_city_revenue"
 SET_ASIDE_TABLE = "live_orders_set_aside"
@@ -27,36 +29,29 @@ def track_city_revenue(
     the watermark, so how the rows fall into batches changes nothing. The watermark trails just beyond
     the allowed delay and serves only to drop the state of days that can no longer change.
     """
-    on_time = _is_on_time(max_delay_hours)
-    totals = (
+    in_range = f"order_timestamp BETWEEN loaded_at - INTERVAL {max_delay_hours} HOURS AND loaded_at"
+    on_time = F.expr(f"order_id IS NOT NULL AND ({in_range}) IS TRUE")
+    messages = (
         orders.where(on_time)
         .drop("loaded_at")
         .withColumn("placed", event_time("order_timestamp"))
         .withWatermark("placed", f"{max_delay_hours} hours 1 minute")
-        .dropDuplicates()
-        .groupBy(F.window("placed", "1 day"), city_name("restaurant_city").alias("city"))
-        .agg(
-            F.count("*").alias("orders"), F.count_if(is_cancelled()).alias("cancelled"), delivered_sales().alias("gmv")
-        )
-        .selectExpr(
-            "date_from_unix_date(int(unix_seconds(window.start) div 86400)) AS order_day",
-            "city",
-            "orders",
-            "cancelled",
-            "gmv",
-        )
     )
-    warehouse.table(REVENUE_TABLE).create(totals.schema)
+    increments = _first_sightings(messages).select(
+        F.to_date("order_timestamp").alias("order_day"),
+        city_name("restaurant_city").alias("city"),
+        F.lit(1).cast("bigint").alias("orders"),
+        is_cancelled().cast("bigint").alias("cancelled"),
+        F.when(is_delivered(), F.col("sales_amount")).alias("gmv"),
+    )
+    warehouse.table(REVENUE_TABLE).create(increments.schema)
 
-    def publish(changed: DataFrame, _tag: str) -> None:
-        # A day's order count only grows, so of two totals the one with more orders is the newer.
-        table = warehouse.table(REVENUE_TABLE)
-        newest = F.max(F.struct("orders", "cancelled", "gmv")).alias("newest")
-        merged = table.read().unionByName(changed).groupBy("order_day", "city").agg(newest)
-        table.replace(merged.select("order_day", "city", "newest.*"))
+    def add_up(table: Table, batch: DataFrame, **notes) -> Table:
+        sums = [total(name).alias(name) for name in ("orders", "cancelled", "gmv")]
+        return table.replace(table.read().unionByName(batch).groupBy("order_day", "city").agg(*sums), **notes)
 
     return (
-        for_each_batch(totals, warehouse, REVENUE_TABLE, publish).outputMode("update"),
+        update_once(increments, warehouse, REVENUE_TABLE, add_up).outputMode("update"),
         append_to(orders.where(~on_time), warehouse, SET_ASIDE_TABLE),
     )
 
@@ -75,6 +70,16 @@ def track_delivery_sla(orders: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return for_each_batch(counts, warehouse, SLA_TABLE, publish).outputMode("complete")
 
 
-def _is_on_time(max_delay_hours: int) -> Column:
-    in_range = f"order_timestamp BETWEEN loaded_at - INTERVAL {max_delay_hours} HOURS AND loaded_at"
-    return F.expr(f"order_id IS NOT NULL AND ({in_range}) IS TRUE")
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the 'update' output mode.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation combines copies first.
+    In a stream, the current timestamp is that of the batch and stays the same if the batch is repeated.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )

@@ -31,19 +31,24 @@ def has_batch(table: Table, tag: str) -> bool:
     return table.notes.get("batch_tag") == tag
 
 
-def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer that appends every batch to a table once, creating the table if absent."""
-    warehouse.table(name).create(stream.schema)
+def update_once(stream: DataFrame, warehouse: Warehouse, name: str, change: Callable[..., Table]) -> DataStreamWriter:
+    """A writer that calls ``change(table, batch, **notes)`` once per batch. The change must publish the notes."""
 
-    def append(batch: DataFrame, tag: str) -> None:
+    def unless_repeated(batch: DataFrame, tag: str) -> None:
         table = warehouse.table(name)
         if has_batch(table, tag):
-            # The rows are already stored, but stateful steps save their state only when the batch is read.
+            # The table is up to date, but stateful steps save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(batch, batch_tag=tag)
+            change(table, batch, batch_tag=tag)
+
+    return for_each_batch(stream, warehouse, name, unless_repeated)
 
-    return for_each_batch(stream, warehouse, name, append)
+
+def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
+    """A writer that appends every batch to a table once, creating the table if absent."""
+    warehouse.table(name).create(stream.schema)
+    return update_once(stream, warehouse, name, Table.append)
 
 
 def run_available(*writers: DataStreamWriter) -> list[StreamingQuery]:
