@@ -14,7 +14,7 @@ from tiffinhouse.enrichment.classifiers import KeywordClassifier
 from tiffinhouse.enrichment.job import LABEL_TABLE, read_calls
 from tiffinhouse.sources.schemas import TABLE_SCHEMAS
 from tiffinhouse.sources.tables import Table
-from tiffinhouse.streaming import facts, marts, monitor
+from tiffinhouse.streaming import facts, marts, monitor, sinks
 from tiffinhouse.streaming.ingest import ingest_feed
 from tiffinhouse.streaming.reviews import label_arrivals
 from tiffinhouse.streaming.sinks import run_available
@@ -91,6 +91,15 @@ def test_files_are_appended_once_and_a_bad_one_holds_back_all_later_ones(tmp_pat
     assert rows_of(warehouse.read("raw_orders"), "order_id") == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_a_stream_compacts_its_table_as_it_goes(orders, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY_BATCHES", 2)
+    for order_id in range(3):
+        orders.send(order(order_id, "2025-01-01"))
+        run_available(sinks.append_to(orders.stream, warehouse, "copy"))
+    assert rows_of(warehouse.read("copy"), "order_id") == [(0,), (1,), (2,)]
+    assert len(warehouse.table("copy").folders) == 2
+
+
 def test_a_tolerant_stream_skips_bad_records(tmp_path, warehouse):
     run_available(ingest_feed(warehouse, land(tmp_path, "a.csv", food=["d1,Soup,", "d2"]), "food", strict=False))
     assert rows_of(warehouse.read("raw_food")) == [("d1", "Soup", None)]
@@ -129,6 +138,12 @@ def test_revenue_counts_repeats_once_sets_late_rows_aside_and_forgets_closed_day
     assert rows_in_state(totals) == 1
 
 
+def test_event_times_keep_their_distance_across_a_clock_change(spark):
+    rows = table(spark, "raw_orders", *(order(1, f"2025-03-09 {hour:02}:30") for hour in (1, 2, 3)))
+    (first,), (second,), (third,) = rows_of(rows.select(sinks.event_time("loaded_at").cast("bigint")))
+    assert (second - first, third - second) == (3600, 3600)
+
+
 def test_percentiles_cover_all_batches_while_the_state_holds_only_counts(orders, warehouse, crash_once_after):
     orders.send(*(order(1, "2025-01-01", delivery_time_min=minutes) for minutes in (10, 45, None, None)))
     crash_once_after(marts.SLA_TABLE, marts.track_delivery_sla(orders.stream, warehouse))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.enrichment import job
-from tiffinhouse.enrichment.backlog import list_backlog, unlabelled_ids
+from tiffinhouse.enrichment.backlog import list_backlog, pending_comments
 from tiffinhouse.enrichment.classifiers import Classifier, KeywordClassifier, RecordedClassifier
 from tiffinhouse.enrichment.labels import LABEL_FIELDS, rule_breaches
 from tiffinhouse.enrichment.replies import judge_replies, split_replies
 from tiffinhouse.sources.raw import read_table, read_tables
+from tiffinhouse.sources.scratch import materialize
 from tiffinhouse.sources.tables import Table
 from tiffinhouse.sources.warehouse import Warehouse
 
@@ -31,9 +32,11 @@ def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.select("call_id", "review_id", *LABEL_FIELDS)
 
 
-def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded calls that failed or gave an unusable reply, with the reason for each."""
-    _, rejected = split_replies(judge_replies(read_table(spark, data_dir, "model_replies")))
+def split_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the usable recorded replies, parsed, and return the other calls with the reason for each."""
+    judged = materialize(judge_replies(read_table(spark, data_dir, "model_replies")))
+    usable, rejected = split_replies(judged)
+    Warehouse(spark, warehouse_dir).store("usable_replies", usable.select("call_id", "review_id", *LABEL_FIELDS))
     return rejected.select("call_id", "review_id", "reply", "reason")
 
 
@@ -64,7 +67,7 @@ def enrich_until_drained(spark: SparkSession, data_dir: str, warehouse_dir: str
     before = adopt_labels(warehouse, data_dir)
     job.drain_backlog(warehouse, reviews, RecordedClassifier(calls, in_turn=True), max_attempts=None)
     added = warehouse.table(job.LABEL_TABLE).read_since(before)
-    return job.backlog_outcomes(unlabelled_ids(reviews, before.read()), job.read_calls(warehouse), added)
+    return job.backlog_outcomes(pending_comments(reviews, before.read()), job.read_calls(warehouse), added)
 
 
 def adopt_labels(warehouse: Warehouse, data_dir: str) -> Table:

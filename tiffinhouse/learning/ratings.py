@@ -7,6 +7,8 @@ from tiffinhouse.operators.joins import lookup_join
 from tiffinhouse.sources.scratch import materialize
 
 SWEEPS = 10
+# The effects are stored this often, which bounds both the plan and the work that a lost executor undoes.
+SWEEPS_PER_CHECKPOINT = 3
 # Every restaurant and customer is taken to have this many more ratings that are exactly average.
 PRIOR_RATINGS = 5
 
@@ -34,7 +36,9 @@ def adjusted_ratings(orders: DataFrame, sweeps: int = SWEEPS, prior_ratings: int
         return lookup_join(pairs, effects.select(key, "effect"), key)
 
     restaurants = solve(pairs.withColumn("effect", F.lit(0.0)), "r_id")
-    for _ in range(sweeps - 1):
+    for done in range(1, sweeps):
+        if done % SWEEPS_PER_CHECKPOINT == 0:
+            restaurants = materialize(restaurants)
         customers = solve(given(restaurants, "r_id"), "user_id")
         restaurants = solve(given(customers, "user_id"), "r_id")
     return restaurants.select(

@@ -46,7 +46,8 @@ def dim_food(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
 
 def fct_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The order fact in full, late and repeated rows included."""
-    return Warehouse(spark, warehouse_dir).store("fct_orders", read_order_fact(spark, data_dir))
+    fact = Warehouse(spark, warehouse_dir).table("fct_orders")
+    return fact.replace(read_order_fact(spark, data_dir), in_time_order=True).read()
 
 
 def fact_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.operators.tally import union_all
-from tiffinhouse.sources.scratch import materialize
+from tiffinhouse.sources.scratch import materialize, materialized
 
 
 def frequent_sets(rows: DataFrame, basket: str, item: str, min_baskets: int, one_in: int, max_size: int) -> DataFrame:
@@ -17,22 +17,14 @@ def frequent_sets(rows: DataFrame, basket: str, item: str, min_baskets: int, one
     Returns the sorted ``items``, the number of ``baskets`` that hold them all, and ``lift``: how many
     times more often they meet than if they were chosen independently.
     """
-    contents = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
-    basket_count = contents.select("basket").distinct().count()
-    is_frequent = (F.col("baskets") >= min_baskets) & (F.col("baskets") * one_in >= basket_count)
-    singles = materialize(contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent))
-
-    # At most `one_in` times the mean basket size of items can be frequent, which bounds these lists however
-    # large one basket is. Baskets that are then equal become one weighted row.
-    baskets = (
-        contents.join(singles, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("baskets"))
-    )
-    stems = _extend(materialize(baskets).withColumn("items", F.slice("rest", 1, 0)))
+    memberships = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
+    with materialized(memberships) as contents:
+        basket_count = contents.select("basket").distinct().count()
+        is_frequent = (F.col("baskets") >= min_baskets) & (F.col("baskets") * one_in >= basket_count)
+        singles = materialize(contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent))
+        baskets = materialize(_distinct_baskets(contents.join(singles, "item", "left_semi")))
+
+    stems = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
     levels = []
     for _ in range(2, max_size + 1):
         grown = _extend(stems)
@@ -41,6 +33,21 @@ def frequent_sets(rows: DataFrame, basket: str, item: str, min_baskets: int, one
     return _with_lift(union_all(levels), singles, basket_count)
 
 
+def _distinct_baskets(frequent_contents: DataFrame) -> DataFrame:
+    """Each distinct basket as the sorted list ``rest``, with the number of ``baskets`` equal to it.
+
+    At most ``one_in`` times the mean basket size of items can be frequent, which bounds a list however
+    large its basket was.
+    """
+    return (
+        frequent_contents.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .where(F.size("rest") > 1)
+        .groupBy("rest")
+        .agg(F.count("*").alias("baskets"))
+    )
+
+
 def _extend(stems: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn to ``items``, leaving the items after it for the next step."""
     return stems.select("*", F.posexplode("rest").alias("place", "item")).select(

@@ -112,9 +112,9 @@ class Table:
             self._record(schema=schema.jsonValue())
         return self
 
-    def replace(self, rows: DataFrame, **notes) -> "Table":
+    def replace(self, rows: DataFrame, in_time_order: bool = False, **notes) -> "Table":
         """Swap all rows for new ones once those are complete."""
-        return self.publish(self.draft(rows), dropping=self.folders, keep_columns=False, **notes)
+        return self.publish(self.draft(rows, in_time_order), dropping=self.folders, keep_columns=False, **notes)
 
     def append(self, rows: DataFrame, **notes) -> "Table":
         """Add rows, all or none, creating the table if absent. New columns are null on the earlier rows."""
@@ -124,15 +124,19 @@ class Table:
         """Swap the rows of some folders for new ones and leave all other files as they are."""
         return self.publish(self.draft(rows), dropping=folders, **notes)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows where no reader finds them, to be published or discarded."""
+    def draft(self, rows: DataFrame, in_time_order: bool = False) -> Draft:
+        """Write rows where no reader finds them, to be published or discarded.
+
+        Rows for a monthly table are first rebalanced, which splits large months and packs small ones.
+        Rows that are roughly ``in_time_order``, as a raw table's are, need no such shuffle.
+        """
         location = files.OwnFolder(self.spark, self.path, "rows")
         if self.month_of is None:
             rows.write.parquet(location.path)
             return Draft(location, [location.name], rows.schema)
-        # The rebalance splits a large month over many tasks and packs small months together.
-        keyed = rows.withColumn(_MONTH_KEY, month_key(self.month_of)).hint("rebalance", _MONTH_KEY)
-        keyed.write.partitionBy(_MONTH_KEY).parquet(location.path)
+        keyed = rows.withColumn(_MONTH_KEY, month_key(self.month_of))
+        grouped = keyed if in_time_order else keyed.hint("rebalance", _MONTH_KEY)
+        grouped.write.partitionBy(_MONTH_KEY).parquet(location.path)
         months = files.list_names(self.spark, location.path)
         return Draft(location, [files.join(location.name, month) for month in months], rows.schema)
 

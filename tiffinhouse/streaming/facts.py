@@ -27,7 +27,7 @@ def maintain_order_fact(orders: DataFrame, warehouse: Warehouse) -> DataStreamWr
     def merge(batch: DataFrame, _tag: str) -> None:
         upsert(warehouse.table(ORDER_TABLE), current_rows(batch, "order_id"), "order_id", newest_by=BY_LOAD_TIME)
 
-    return for_each_batch(versions, warehouse, ORDER_TABLE, merge)
+    return for_each_batch(versions, warehouse, [ORDER_TABLE], merge)
 
 
 def match_order_lines(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, **options) -> DataStreamWriter:

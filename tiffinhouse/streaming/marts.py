@@ -67,7 +67,7 @@ def track_delivery_sla(orders: DataFrame, warehouse: Warehouse) -> DataStreamWri
     def publish(all_counts: DataFrame, _tag: str) -> None:
         warehouse.table(SLA_TABLE).replace(delivery_percentiles(all_counts))
 
-    return for_each_batch(counts, warehouse, SLA_TABLE, publish).outputMode("complete")
+    return for_each_batch(counts, warehouse, [SLA_TABLE], publish).outputMode("complete")
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:

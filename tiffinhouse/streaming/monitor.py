@@ -39,7 +39,7 @@ def monitor_orders(orders: DataFrame, users: DataFrame, warehouse: Warehouse) ->
             report.replace(report.read().unionByName(changes).groupBy("load_day").agg(*sums), batch_tag=tag)
 
     checked = orders.select("order_id", "user_id", "r_id", "order_status", F.to_date("loaded_at").alias("load_day"))
-    return for_each_batch(checked, warehouse, REPORT_TABLE, update)
+    return for_each_batch(checked, warehouse, [REPORT_TABLE, SEEN_TABLE], update)
 
 
 def _failures(batch: DataFrame, users: DataFrame) -> DataFrame:

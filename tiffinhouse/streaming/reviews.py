@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffinhouse.enrichment.classifiers import Classifier
-from tiffinhouse.enrichment.job import LABEL_TABLE, label_backlog
+from tiffinhouse.enrichment.job import CALL_TABLE, LABEL_TABLE, label_backlog
 from tiffinhouse.sources.warehouse import Warehouse
 from tiffinhouse.streaming.sinks import for_each_batch
 
@@ -19,6 +19,7 @@ def label_arrivals(
     """
 
     def label(batch: DataFrame, tag: str) -> None:
-        label_backlog(warehouse, batch, classifier, max_attempts=max_attempts, run_id=tag)
+        label_backlog(warehouse, batch, classifier, max_attempts=max_attempts, run_id=tag, few_reviews=True)
 
-    return for_each_batch(reviews.select("review_id", "comment", "loaded_at"), warehouse, LABEL_TABLE, label)
+    arrivals = reviews.select("review_id", "comment", "loaded_at")
+    return for_each_batch(arrivals, warehouse, [LABEL_TABLE, CALL_TABLE], label)

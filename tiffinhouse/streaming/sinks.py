@@ -1,6 +1,6 @@
 """Writing micro-batches to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +9,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tiffinhouse.sources.tables import Table
 from tiffinhouse.sources.warehouse import Warehouse
 
+COMPACT_EVERY_BATCHES = 100
+
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]
+    stream: DataFrame, warehouse: Warehouse, tables: Sequence[str], handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
     """A checkpointed writer that passes each micro-batch to ``handle``, along with a tag.
 
     Spark repeats the last batch if it stopped before noting its end. The tag is then the same, and it is
     never shared with a batch of another checkpoint, so a table that notes it can recognise the repeat.
+
+    ``tables`` are those that ``handle`` writes. The first names the checkpoint, and all are compacted now
+    and then, since each batch may add a small folder.
     """
 
     def tagged(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}/{batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
+            for name in tables:
+                warehouse.table(name).compact()
 
-    return stream.writeStream.option("checkpointLocation", warehouse.path("_checkpoints", name)).foreachBatch(tagged)
+    checkpoint = warehouse.path("_checkpoints", tables[0])
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(tagged)
 
 
 def has_batch(table: Table, tag: str) -> bool:
@@ -42,7 +51,7 @@ def update_once(stream: DataFrame, warehouse: Warehouse, name: str, change: Call
         else:
             change(table, batch, batch_tag=tag)
 
-    return for_each_batch(stream, warehouse, name, unless_repeated)
+    return for_each_batch(stream, warehouse, [name], unless_repeated)
 
 
 def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
@@ -67,4 +76,4 @@ def run_available(*writers: DataStreamWriter) -> list[StreamingQuery]:
 
 def event_time(wall_clock: str) -> Column:
     """A wall-clock column read as UTC, since watermarks need instants. The session's zone plays no part."""
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {wall_clock}))")
+    return F.expr(f"timestamp_seconds(bigint({wall_clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00'))")
