@@ -68,7 +68,7 @@ def test_a_stopped_run_resumes_and_a_full_refresh_picks_up_late_orders(landing,
                 raise SystemExit
 
         with pytest.raises(SystemExit):
-            refresh(run_id="second", on_stored=on_stored)
+            refresh(run_id="2026-07-04T02:00", on_stored=on_stored)
 
     assert refresh() == [9, 2, 1, 1]
     land(landing, "second.csv", **SECOND_DAY)
@@ -78,7 +78,7 @@ def test_a_stopped_run_resumes_and_a_full_refresh_picks_up_late_orders(landing,
     assert [warehouse.read(name).count() for name in ("fct_orders", "fact_order_items")] == [3, 2]
 
     redone = []
-    assert refresh(run_id="second", on_stored=redone.append) == [14, 3, 2, 2]
+    assert refresh(run_id="2026-07-04T02:00", on_stored=redone.append) == [14, 3, 2, 2]
     assert "raw_orders" not in redone
     assert rows_of(warehouse.read("fact_order_items"), "order_item_id") == [(10,), (20,), (40,)]
     assert refresh(full_refresh=True) == [14, 4, 2, 2]
@@ -104,6 +104,17 @@ def test_the_relationship_check_is_not_run_without_the_customer_dimension(spark,
     assert not warehouse.table("dim_customer").exists and spark.table("stg_users").count() == 2
 
 
+def test_a_second_full_build_changes_nothing_and_failing_checks_only_warn(spark, warehouse):
+    def stored() -> dict:
+        return {name: rows_of(warehouse.read(name)) for name in ("fct_orders", "dim_date", core.VERDICT_TABLE)}
+
+    raw = raw_tables(spark, orders=[{"order_id": 1}] * 2)
+    core.build_models(warehouse, raw, gated=False)
+    first = stored()
+    core.build_models(warehouse, raw, gated=False)
+    assert stored() == first and list(map(len, first.values())) == [2, 1096, 16]
+
+
 def test_an_added_check_gates_its_model_and_the_stored_table_stays(spark, warehouse):
     warehouse.store("dim_food", spark.range(5))
     suite = [*checks.WAREHOUSE_CHECKS, checks.accepted_values("stg_food", "veg_or_non_veg", ["Veg", "Non-veg"])]
@@ -123,7 +134,9 @@ def test_the_command_line_goes_from_csv_files_to_dashboard_extracts(spark, landi
     assert (best["restaurant_name"], best["revenue"]) == ("Inn", 200)
 
 
-def test_the_command_line_reports_a_failed_run_in_its_exit_status(spark, landing, warehouse, capsys):
+def test_the_command_line_reports_and_explains_a_failed_run(spark, landing, warehouse, capsys):
     land(landing, "damaged.csv", orders=["1,2"])
     assert cli.main(["refresh", "--landing", str(landing), "--warehouse", warehouse.folder]) == 1
     assert "damaged.csv" in capsys.readouterr().out
+    assert cli.main(["audit", "--landing", str(landing), "--warehouse", warehouse.folder]) == 0
+    assert "|orders|too_few_fields|1|" in capsys.readouterr().out.replace(" ", "")

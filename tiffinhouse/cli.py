@@ -17,7 +17,7 @@ from tiffinhouse.learning.comments import LearntClassifier
 from tiffinhouse.models import queries as models
 from tiffinhouse.plans import queries as plans
 from tiffinhouse.plans.daily import refresh_warehouse
-from tiffinhouse.plans.ingest import landed_files, replace_raw_tables
+from tiffinhouse.plans.ingest import audit_records, landed_files, replace_raw_tables
 from tiffinhouse.quality import queries as quality
 from tiffinhouse.reports import queries as reports
 from tiffinhouse.session import build_session
@@ -56,6 +56,13 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store the landed records that a load would reject, and count all records per feed and outcome."""
+    outcomes = audit_records(Warehouse(spark, args.warehouse), args.landing).groupBy("feed", "outcome").sum("records")
+    outcomes.toDF("feed", "outcome", "records").orderBy("feed", "outcome").show(100, truncate=False)
+    return 0
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one query, and show its first rows or write all of them."""
     function = named_queries()[args.name]
@@ -131,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", metavar="FOLDER", help="a new folder for the result")
     options.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
 
+    command(audit, "landing", "warehouse")
     command(export, "warehouse", "output")
     command(compact, "warehouse").add_argument("tables", nargs="+", metavar="TABLE")
     return parser

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.numbers import as_column, total
+from tiffinhouse.functions.columns import as_column
+from tiffinhouse.functions.numbers import total
 
 DELIVERED = "Delivered"
 CANCELLED = "Cancelled"

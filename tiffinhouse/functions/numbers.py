@@ -3,15 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.columns import as_column
+
 # Wide enough for any 64-bit integer, with six decimal places.
 EXACT = "decimal(25,6)"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def total(value: Column | str) -> Column:
     """The sum of the non-null values, and 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

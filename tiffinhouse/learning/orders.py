@@ -1,14 +1,15 @@
 """Predicting an order's delivery time and risk of cancellation from what is known when it is placed.
 
 Both models have two parts. A small MLlib model covers what orders have in common: city, hour, weekday,
-payment and size. A stored table then holds one correction per restaurant, because restaurants grow in
-number with the data and would not fit a coefficient vector. Corrections shrink towards 0 for restaurants
-with few orders, and an unseen restaurant gets none.
+payment and size. It is fitted to one weighted row per combination of those, so its iterations cost the
+same however many orders there are. A stored table then holds one correction per restaurant, because
+restaurants grow in number with the data and would not fit a coefficient vector. Corrections shrink towards
+0 for restaurants with few orders, and an unseen restaurant gets none.
 """
 
 from datetime import date
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -20,10 +21,10 @@ from tiffinhouse.functions.business import ORDER_STATUSES, is_cancelled, is_deli
 from tiffinhouse.functions.text import city_name
 from tiffinhouse.learning.store import draft_model, load_model, publish_model
 from tiffinhouse.operators.versions import current_rows
-from tiffinhouse.sources.scratch import materialize
+from tiffinhouse.sources.scratch import materialize, materialized
 from tiffinhouse.sources.warehouse import Warehouse
 
-MIN_MINUTES, MAX_MINUTES = 1, 180
+MIN_MINUTES, TYPICAL_MINUTES, MAX_MINUTES = 1, 30, 180
 HASHED_FEATURES = 2**12
 ITERATIONS = 20
 # How much evidence a restaurant needs before half of its own deviation is believed.
@@ -31,7 +32,7 @@ DELIVERY_SHRINKAGE = 2.0
 CANCELLATION_SHRINKAGE = 4.0
 
 _CATEGORIES = ("city", "hour", "weekday", "payment_method")
-_AMOUNTS = ("items", "log_subtotal")
+_CONTEXT = (*_CATEGORIES, "items", "price_band")
 
 
 def split_orders(orders: DataFrame, held_out_from: date) -> tuple[DataFrame, DataFrame]:
@@ -45,8 +46,9 @@ def split_orders(orders: DataFrame, held_out_from: date) -> tuple[DataFrame, Dat
 def train_delivery_time(warehouse: Warehouse, orders: DataFrame) -> None:
     """Learn and store delivery minutes from the delivered orders whose time is plausible."""
     usable = orders.where(is_delivered() & F.col("delivery_time_min").between(MIN_MINUTES, MAX_MINUTES))
-    examples = _examples(usable, F.col("delivery_time_min"), priors=[25, 35])
-    model = LinearRegression(solver="l-bfgs", regParam=0.001, maxIter=ITERATIONS).fit(examples)
+    examples = _examples(usable, F.col("delivery_time_min"), priors=[TYPICAL_MINUTES])
+    cells = examples.groupBy(*_CONTEXT).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    model = _fit(LinearRegression(solver="l-bfgs", regParam=0.001, maxIter=ITERATIONS, weightCol="weight"), cells)
     correction = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + DELIVERY_SHRINKAGE)
     _save(warehouse, "delivery_time", model, examples, correction)
 
@@ -61,7 +63,8 @@ def predict_delivery_minutes(warehouse: Warehouse, orders: DataFrame) -> DataFra
 def train_cancellation(warehouse: Warehouse, orders: DataFrame) -> None:
     """Learn and store the risk of cancellation from the orders whose status is a known one."""
     examples = _examples(orders.where(F.col("order_status").isin(*ORDER_STATUSES)), is_cancelled(), priors=[0, 1])
-    model = LogisticRegression(regParam=0.01, maxIter=ITERATIONS).fit(examples)
+    cells = examples.groupBy(*_CONTEXT, "label").agg(F.count("*").alias("weight"))
+    model = _fit(LogisticRegression(regParam=0.01, maxIter=ITERATIONS, weightCol="weight"), cells)
     # One Newton step on the restaurant's own log-odds.
     risk = vector_to_array("probability")[1]
     correction = F.sum(F.col("label") - risk) / (F.sum(risk * (1 - risk)) + CANCELLATION_SHRINKAGE)
@@ -75,36 +78,42 @@ def predict_cancel_risk(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return scored.select("order_id", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("cancel_risk"))
 
 
-def _with_features(orders: DataFrame, size: int) -> DataFrame:
-    inputs = orders.withColumns(
+def _with_context(orders: DataFrame) -> DataFrame:
+    # Sizes are clamped so that one absurd order cannot tilt the fit, and are 0 for a typical order, which is
+    # what a missing value counts as.
+    return orders.withColumns(
         {
             "city": city_name("restaurant_city"),
             "hour": F.hour("order_timestamp"),
             "weekday": F.weekday("order_timestamp"),
-            # Amounts are clamped so that one absurd order cannot tilt the fit, and scaled to be near 0 for a
-            # typical order, which is what a missing value counts as.
-            "items": F.expr("nvl2(items_count, least(greatest(items_count, 0), 50) - 2, null)"),
-            "log_subtotal": F.expr("nvl2(subtotal, ln(least(greatest(subtotal, 10), 100000) / 500d), null)"),
+            "items": F.expr("least(greatest(coalesce(items_count, 2), 0), 50) - 2"),
+            "price_band": F.expr("round(log2(least(greatest(coalesce(subtotal, 500), 10), 100000) / 500))"),
         }
     )
-    hasher = FeatureHasher(
-        inputCols=[*_CATEGORIES, *_AMOUNTS], categoricalCols=list(_CATEGORIES), outputCol="features", numFeatures=size
-    )
-    return hasher.transform(inputs)
+
+
+def _with_features(rows: DataFrame, size: int = HASHED_FEATURES) -> DataFrame:
+    hasher = FeatureHasher(inputCols=_CONTEXT, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=size)
+    return hasher.transform(rows)
 
 
 def _examples(orders: DataFrame, label: Column, priors: list[int]) -> DataFrame:
-    """The orders with features and label. A featureless row per prior keeps the fit defined on any input."""
+    """The orders with their context and label. A blank order per prior keeps the fit defined on any input."""
     anchors = orders.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(priors)).alias("label"))
-    labelled = orders.withColumn("label", label.cast("double")).unionByName(anchors, allowMissingColumns=True)
-    return _with_features(labelled, HASHED_FEATURES).select("r_id", "features", "label")
+    labelled = orders.withColumn("label", label.cast("double"))
+    return _with_context(labelled.unionByName(anchors, allowMissingColumns=True))
+
+
+def _fit(learner: Estimator, cells: DataFrame) -> Model:
+    with materialized(_with_features(cells).select("features", "label", "weight")) as rows:
+        return learner.fit(rows)
 
 
 def _save(warehouse: Warehouse, name: str, model: Model, examples: DataFrame, correction: Column) -> None:
     draft = draft_model(warehouse, name, model)
     # A freshly fitted model would drag its training summary, session and all, into every task.
     saved = type(model).load(draft.path)
-    corrections = saved.transform(examples).groupBy("r_id").agg(correction.alias("correction"))
+    corrections = saved.transform(_with_features(examples)).groupBy("r_id").agg(correction.alias("correction"))
     table = warehouse.table(f"{name}_corrections").replace(corrections.where("r_id IS NOT NULL"))
     publish_model(warehouse, name, draft, corrections=table.folders)
 
@@ -112,5 +121,5 @@ def _save(warehouse: Warehouse, name: str, model: Model, examples: DataFrame, co
 def _score(warehouse: Warehouse, name: str, model_class: type[Model], orders: DataFrame) -> DataFrame:
     model, notes = load_model(warehouse, name, model_class)
     corrections = warehouse.table(f"{name}_corrections").read(notes["corrections"])
-    scored = model.transform(_with_features(orders, model.numFeatures))
+    scored = model.transform(_with_features(_with_context(orders), model.numFeatures))
     return scored.join(corrections, "r_id", "left").fillna(0.0, ["correction"])

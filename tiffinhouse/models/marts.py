@@ -37,7 +37,8 @@ def city_revenue(fact: DataFrame, top_cities: int = TOP_CITIES) -> DataFrame:
 
 def delivery_sla(fact: DataFrame, top_cities: int = TOP_CITIES) -> DataFrame:
     """Exact median and 90th percentile of delivery minutes per hour of day, for the busiest cities."""
-    hourly = delivery_percentiles(delivery_minute_counts(fact))
+    # A city's counts are few, so one shuffle by city serves both the percentiles and the ranking.
+    hourly = delivery_percentiles(delivery_minute_counts(fact).repartition("city"))
     return keep_top_groups(hourly, "city", "delivered_orders", top_cities).orderBy("city", "order_hour")
 
 
@@ -50,12 +51,11 @@ def delivery_minute_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def delivery_percentiles(minute_counts: DataFrame) -> DataFrame:
+def delivery_percentiles(counts: DataFrame) -> DataFrame:
     """Deliveries, p50 and p90 per city and hour of day, from ``delivery_minute_counts``."""
     percents = {"p50": 50, "p90": 90}
-    return percentiles_from_counts(
-        minute_counts, ["city", "order_hour"], "delivery_time_min", "delivered_orders", percents
-    ).withColumns({name: F.round(name, 1) for name in percents})
+    exact = percentiles_from_counts(counts, ["city", "order_hour"], "delivery_time_min", "delivered_orders", percents)
+    return exact.withColumns({name: F.round(name, 1) for name in percents})
 
 
 def restaurant_performance(fact: DataFrame, restaurants: DataFrame) -> DataFrame:

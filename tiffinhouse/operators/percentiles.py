@@ -6,7 +6,7 @@ counts can be added up batch by batch. What is left to sort is a group's distinc
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,23 +23,20 @@ def percentiles_from_counts(
     Returns the keys, the sums of ``frequency`` and of ``also_sum``, and one column per entry of
     ``percents``, such as ``{"p90": 90}``. Null values count in the sums but not in the percentiles.
     """
-    group = Window.partitionBy(*keys).orderBy(value)
-    weight = F.when(F.col(value).isNotNull(), F.col(frequency))
-    placed = counts.withColumns(
-        {
-            "_through": F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_size": F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    return placed.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in (frequency, *also_sum)),
-        *(_percentile(value, percent).alias(name) for name, percent in percents.items()),
+    weight, group = f"nvl2({value}, {frequency}, null)", f"PARTITION BY {', '.join(keys)} ORDER BY {value}"
+    placed = counts.selectExpr(
+        "*",
+        f"sum({weight}) OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _through",
+        f"sum({weight}) OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _size",
     )
+    results = {name: f"sum({name})" for name in (frequency, *also_sum)}
+    results |= {name: _percentile(value, percent) for name, percent in percents.items()}
+    return placed.groupBy(*keys).agg(*(F.expr(f"{result} AS {name}") for name, result in results.items()))
 
 
-def _percentile(value: str, percent: int) -> Column:
+def _percentile(value: str, percent: int) -> str:
     # Positions count from 0 in hundredths, which keeps them whole numbers at any group size.
-    position = (F.col("_size") - 1) * percent
-    below = F.min(F.when(F.col("_through") * 100 > position, F.col(value))).cast("double")
-    above = F.min(F.when((F.col("_through") - 1) * 100 >= position, F.col(value))).cast("double")
-    return (below * 100 + (above - below) * F.max(position % 100)) / 100
+    position = f"(_size - 1) * {percent}"
+    below = f"double(min({value}) FILTER (WHERE _through * 100 > {position}))"
+    above = f"double(min({value}) FILTER (WHERE (_through - 1) * 100 >= {position}))"
+    return f"({below} * 100 + ({above} - {below}) * max({position} % 100)) / 100"

@@ -155,7 +155,7 @@ class Table:
         return self.rewrite(small, self.read(small).hint("rebalance")) if len(small) > 1 else self
 
     def unused_folders(self) -> list[str]:
-        """Full paths of superseded and abandoned writes, for a retention job to expire once no reader needs them."""
+        """Full paths of superseded and abandoned writes, for a retention job to expire once no job is using them."""
         current = {*self.folders, *self.noted_folders}
         partly_used = {folder.partition("/")[0] for folder in current} - current
         found = []

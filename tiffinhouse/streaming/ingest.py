@@ -22,7 +22,7 @@ def ingest_feed(warehouse: Warehouse, landing_dir: str, feed: str, strict: bool
     schema = FEED_SCHEMAS[feed]
     folder = files.make_folder(warehouse.spark, files.join(landing_dir, feed))
     fields = (
-        warehouse.spark.readStream.schema(csv_records.field_schema(len(schema)))
+        warehouse.spark.readStream.schema(csv_records.field_schema(schema.names))
         .options(**csv_records.DIALECT, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .csv(files.literal(folder))
     )
