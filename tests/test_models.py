@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import assert_same_rows, rows_of, table
-from tiffinhouse.dashboard import extracts, panels
+from tiffinhouse.dashboard import extracts, panels, queries
 from tiffinhouse.dashboard.selection import Selection
 from tiffinhouse.models import dimensions, facts, marts
+from tiffinhouse.reports.sales import sales_by_restaurant
 from tiffinhouse.sources.csv_records import as_text
 from tiffinhouse.sources.schemas import FEED_SCHEMAS
 
@@ -109,6 +110,11 @@ def test_restaurant_performance_keeps_unknown_restaurants_and_omits_idle_ones(pe
     ]
 
 
+def test_restaurant_sales_are_zero_without_a_paid_delivery(spark):
+    orders = [{"order_status": "Delivered"}, {"r_id": 7, "order_status": "Delivered", "sales_amount": 5}, {"r_id": 7}]
+    assert rows_of(sales_by_restaurant(table(spark, "raw_orders", *orders))) == [(None, 1, 0), (7, 2, 5)]
+
+
 def test_the_latest_month_is_compared_with_the_last_one_present(revenue):
     change = panels.latest_change(panels.monthly_kpis(revenue)).selectExpr("metric", "round(pct_change, 1)", "trend")
     expected = [("aov", 249.4, "up"), ("cancel_pct", -100.0, "up"), ("gmv", 16.5, "up"), ("orders", -50.0, "down")]
@@ -146,6 +152,12 @@ def test_restaurants_are_selected_by_their_bare_city(revenue, performance):
     assert rows_of(shares, "revenue_rank", "restaurant_id", "share_pct") == [(3, 11, 50.1), (4, 10, 49.9)]
 
 
+def test_panels_need_only_the_stored_marts(spark, warehouse, revenue, sla):
+    warehouse.store("mart_city_revenue", revenue)
+    warehouse.store("mart_delivery_sla", sla)
+    assert rows_of(queries.city_delivery_speed(spark, warehouse.folder)) == [("Alpha", 22.5, 1)]
+
+
 def test_extracts_are_ordered_json_arrays_that_give_the_same_figures(spark, tmp_path, fact, revenue, sla, performance):
     folder, inputs = tmp_path / "new", (revenue, sla, performance, panels.headline_counts(fact, fact, fact, fact))
     rows, expected = extracts.build_extracts(*inputs), panels.all_figures(*inputs).collect()

@@ -97,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("the hosted classifier needs --model-url and --model-name")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tiffinhouse").setLevel(logging.INFO)
-    return args.run(build_session(args.master), args)
+    return args.run(build_session(args.master, dict(args.conf)), args)
 
 
 def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
@@ -109,6 +109,7 @@ def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffinhouse", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *folders: str) -> argparse.ArgumentParser:

@@ -1,5 +1,9 @@
-"""Entry points that compute a dashboard panel, or the extracts behind them, from a data folder."""
+"""Entry points that compute a dashboard panel, or the extracts behind them, from a data folder.
 
+Where that folder is a warehouse with stored marts, the panels read those and never touch the orders.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +14,7 @@ from tiffinhouse.models import marts
 from tiffinhouse.models.queries import read_order_fact, read_restaurant_dimension
 from tiffinhouse.sources import scratch
 from tiffinhouse.sources.raw import read_tables
+from tiffinhouse.sources.warehouse import Warehouse
 
 # The view that the filtered panels show unless given another.
 DEFAULT_VIEW = Selection(except_cities=("Ombrisal",), first_month=date(2025, 1, 1), last_month=date(2025, 12, 1))
@@ -85,12 +90,18 @@ def read_extract_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 
 def _revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.city_revenue(read_order_fact(spark, data_dir))
+    return _mart(spark, data_dir, "mart_city_revenue", marts.city_revenue, read_order_fact)
 
 
 def _sla(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.delivery_sla(read_order_fact(spark, data_dir))
+    return _mart(spark, data_dir, "mart_delivery_sla", marts.delivery_sla, read_order_fact)
 
 
 def _performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.restaurant_performance(read_order_fact(spark, data_dir), read_restaurant_dimension(spark, data_dir))
+    inputs = (read_order_fact, read_restaurant_dimension)
+    return _mart(spark, data_dir, "mart_restaurant_performance", marts.restaurant_performance, *inputs)
+
+
+def _mart(spark: SparkSession, data_dir: str, name: str, build: Callable, *inputs: Callable) -> DataFrame:
+    stored = Warehouse(spark, data_dir).table(name)
+    return stored.read() if stored.exists else build(*(read(spark, data_dir) for read in inputs))

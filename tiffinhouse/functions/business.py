@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.columns import as_column
 from tiffinhouse.functions.numbers import total
 
+# The statuses an order can have, spelt as the orders feed spells them.
 DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
 REFUNDED = "Refunded"
