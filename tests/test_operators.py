@@ -7,10 +7,10 @@ from itertools import combinations
 import numpy
 import pytest
 
-from tests.helpers import assert_same_rows, nulls_first, rows_of
+from tests.helpers import assert_same_rows, nulls_first, rows_of, settings
 from tiffinhouse.functions.numbers import rounded_ratio
 from tiffinhouse.operators.itemsets import frequent_sets
-from tiffinhouse.operators.joins import as_of_join
+from tiffinhouse.operators.joins import as_of_join, salted_join
 from tiffinhouse.operators.percentiles import percentiles_from_counts
 from tiffinhouse.operators.ranking import keep_top_groups, rank_by_counts
 from tiffinhouse.operators.tally import tally
@@ -58,6 +58,19 @@ def test_top_groups_break_ties_by_key_and_lose_a_place_to_the_null_key(spark, n,
     assert "".join(key for key, _ in rows_of(top)) == kept
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_salted_join_has_the_rows_of_a_plain_one(spark, how, key_type):
+    def side(keys: list, name: str):
+        rows = spark.createDataFrame([(key, place % 2) for place, key in enumerate(keys)], f"k int, {name} int")
+        return rows.withColumn("k", rows.k.cast(key_type))
+
+    left = side([None, 1, 3, -7] * 30 + list(range(900)), "a")
+    right = side([None, 2, 3, -8] * 30 + list(range(1, 1800, 2)), "b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(salted_join(left, right, "k", how)) == rows_of(left.join(right, "k", how))
+
+
 def test_an_event_gets_the_whole_latest_state_not_after_it(spark):
     events = spark.createDataFrame([(1, 0), (1, 1), (1, 2), (1, 9), (2, 9), (None, 9)], "k int, t int")
     changes = [(1, 1, "x"), (1, 3, None), (1, None, "n"), (None, 1, "y")]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tiffinhouse.functions.business import is_delivered
+from tiffinhouse.operators.joins import salted_join
 
 ORDER_FACT_COLUMNS = (
     "order_id",
@@ -54,8 +55,8 @@ def order_fact(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def line_fact(lines: DataFrame, orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Each line with its order's time, date and city, followed by the line's columns in ``extra``.
 
-    Lines without an order drop out. The restaurant is the line's own. Both sides reach the join straight
-    from a shuffle, so adaptive execution can split an order that has very many lines.
+    Lines without an order drop out. The restaurant is the line's own.
     """
     headers = orders.selectExpr("order_id", "order_timestamp AS order_ts", "order_date", "restaurant_city AS city")
-    return lines.withColumnRenamed("r_id", "restaurant_id").join(headers, "order_id").select(*LINE_FACT_COLUMNS, *extra)
+    pairs = salted_join(lines.withColumnRenamed("r_id", "restaurant_id"), headers, "order_id")
+    return pairs.select(*LINE_FACT_COLUMNS, *extra)

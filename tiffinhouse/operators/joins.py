@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffinhouse.operators.partitions import forget_partitioning
+from tiffinhouse.operators.partitions import forget_partitioning, shuffle_partitions, will_be_broadcast
+from tiffinhouse.operators.sketches import heavy_hitters
+
+# A key with this share of a table's rows is hot. The sketch that finds such keys returns about 400 at most.
+HOT_SHARE = 0.005
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -14,6 +18,34 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.join(forget_partitioning(lookup, key), key, how)
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join of raw rows that finds their hot keys and spreads them over many tasks.
+
+    Adaptive execution judges skew by compressed bytes, and so underrates a key whose rows are all copies.
+    Here one pass over the key column finds the hot keys. Their rows are salted by input partition, which
+    is the same when a task is retried, and their partners are copied to every salt. If a side is
+    small enough to broadcast, nothing is shuffled and that pass is skipped.
+    """
+    inner = how == "inner"
+    if will_be_broadcast(other) or (inner and will_be_broadcast(rows)):
+        return rows.join(other, key, how)
+    lanes = shuffle_partitions(rows)
+    # Only an inner join can afford copies of ``rows``: the others would report each copy that found no partner.
+    here, there = _hot_key_counts(rows, key), _hot_key_counts(other, key) if inner else {}
+    hot_here = {value for value, count in here.items() if count >= there.get(value, 0)}
+    hot_there = set(there) - hot_here
+
+    def salted(side: DataFrame, own_hot: set, partners_hot: set) -> DataFrame:
+        salts = (
+            F.when(F.col(key).isNull() | F.col(key).isin(own_hot), F.array(F.spark_partition_id() % lanes))
+            .when(F.col(key).isin(partners_hot), F.sequence(F.lit(0), F.lit(lanes - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
+        return side.withColumn("_salt", F.explode(salts))
+
+    return salted(rows, hot_here, hot_there).join(salted(other, hot_there, hot_here), [key, "_salt"], how).drop("_salt")
+
+
 def distinct_keys(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """The distinct non-null values of a column, under ``name`` if given."""
     return rows.where(F.col(column).isNotNull()).select(F.col(column).alias(name or column)).distinct()
@@ -22,7 +54,7 @@ def distinct_keys(rows: DataFrame, column: str, name: str | None = None) -> Data
 def flag_known(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
     """Add ``flag``: whether a row's value occurs in the parent table. Repeats there multiply nothing."""
     known = distinct_keys(parent, parent_column, column).withColumn(flag, F.lit(True))
-    return lookup_join(rows, known, column, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return salted_join(rows, known, column, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
@@ -41,3 +73,7 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> Dat
         .where("_event")
         .select(*events.columns, "_state.*")
     )
+
+
+def _hot_key_counts(rows: DataFrame, key: str) -> dict:
+    return {value: count for value, count, _ in heavy_hitters(rows, key, HOT_SHARE, HOT_SHARE / 2).collect()}

@@ -1,16 +1,26 @@
-"""Two corrections to how Spark partitions rows, for the cases that its size estimates get wrong."""
+"""Corrections to how Spark partitions rows, for the cases that its size estimates get wrong."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. No job is run."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Deal the rows out by ``keys`` ahead of a step that costs far more than their bytes suggest.
 
-    Adaptive execution packs few bytes into few tasks unless it is given a number, by default the
-    session's number of shuffle partitions.
+    Adaptive execution packs few bytes into few tasks unless it is given a number.
     """
-    return rows.repartition(tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(tasks or shuffle_partitions(rows), *keys)
 
 
 def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:

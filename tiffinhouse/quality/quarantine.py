@@ -24,7 +24,7 @@ def judge_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
 
     Only an order's current row can be clean, and its failure does not bring an older row back.
     """
-    flagged = flag_known(flag_current(orders, "order_id", "_current"), "user_id", users, "user_id", "_known")
+    flagged = flag_current(flag_known(orders, "user_id", users, "user_id", "_known"), "order_id", "_current")
     reason = (
         F.when(F.col("order_id").isNull(), "null_order_id")
         .when(~F.col("_current"), "superseded")
