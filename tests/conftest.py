@@ -11,9 +11,9 @@ from tiffinhouse.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with summer time, since no result may depend on the zone."""
+    """A local session that retries a task once, in a zone with summer time, since no result may depend on the zone."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

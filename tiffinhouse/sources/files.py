@@ -3,6 +3,7 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -25,12 +26,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files of a folder."""
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files of a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def sizes(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """The bytes in each file, by its full path. Spark lists them in parallel and opens none."""
+    listing = spark.read.format("binaryFile").load([literal(path) for path in paths])
+    return dict(listing.select("path", "length").collect())
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is absent, and return it."""
     file_system, location = _locate(spark, folder)

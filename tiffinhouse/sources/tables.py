@@ -151,7 +151,8 @@ class Table:
 
     def compact(self, small_bytes: int = 2**30) -> "Table":
         """Merge the small folders that many appends leave behind. Larger folders, the rows and the notes stay."""
-        small = [name for name in self.folders if files.size(self.spark, files.join(self.path, name)) < small_bytes]
+        sizes = {folder: files.folder_size(self.spark, files.join(self.path, folder)) for folder in self.folders}
+        small = [folder for folder, size in sizes.items() if size < small_bytes]
         return self.rewrite(small, self.read(small).hint("rebalance")) if len(small) > 1 else self
 
     def unused_folders(self) -> list[str]:

@@ -26,7 +26,7 @@ def ingest_feed(warehouse: Warehouse, landing_dir: str, feed: str, strict: bool
         .options(**csv_records.DIALECT, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .csv(files.literal(folder))
     )
-    records = csv_records.judge_records(fields, schema)
+    records = csv_records.judge_records(csv_records.with_file(fields), schema)
     if strict:
         failure = F.raise_error(F.format_string("bad record (%s) in %s", OUTCOME, FILE))
         records = records.withColumn(OUTCOME, F.when(F.col(OUTCOME) == OK, OK).otherwise(failure))
