@@ -134,6 +134,13 @@ def test_the_command_line_goes_from_csv_files_to_dashboard_extracts(spark, landi
     assert (best["restaurant_name"], best["revenue"]) == ("Inn", 200)
 
 
+def test_the_daily_job_carries_on_from_a_full_load(spark, tmp_path, warehouse):
+    history = land(tmp_path / "history", "all.csv", **FIRST_DAY | {"restaurants": FIRST_DAY["restaurants"][:1]})
+    assert cli.main(["load", "--csv", history, "--warehouse", warehouse.folder]) == 0
+    results = refresh_warehouse(spark, land(tmp_path / "new", "second.csv", **SECOND_DAY), warehouse.folder)
+    assert [result.row_count for result in results] == [14, 4, 2, 2]
+
+
 def test_the_command_line_reports_and_explains_a_failed_run(spark, landing, warehouse, capsys):
     land(landing, "damaged.csv", orders=["1,2"])
     assert cli.main(["refresh", "--landing", str(landing), "--warehouse", warehouse.folder]) == 1

@@ -138,6 +138,15 @@ def test_revenue_counts_repeats_once_sets_late_rows_aside_and_forgets_closed_day
     assert rows_in_state(totals) == 1
 
 
+def test_revenue_survives_a_crash_between_its_table_and_its_checkpoint(orders, warehouse, crash_once_after):
+    first, second = (order(order_id, "2025-03-10", "2025-03-09", sales_amount=10) for order_id in (1, 2))
+    orders.send(first)
+    crash_once_after(marts.REVENUE_TABLE, marts.track_city_revenue(orders.stream, warehouse)[0])
+    orders.send(first, second, second)
+    run_available(*marts.track_city_revenue(orders.stream, warehouse))
+    assert rows_of(warehouse.read(marts.REVENUE_TABLE), "orders", "gmv") == [(2, 20)]
+
+
 def test_event_times_keep_their_distance_across_a_clock_change(spark):
     rows = table(spark, "raw_orders", *(order(1, f"2025-03-09 {hour:02}:30") for hour in (1, 2, 3)))
     (first,), (second,), (third,) = rows_of(rows.select(sinks.event_time("loaded_at").cast("bigint")))

@@ -22,7 +22,7 @@ from tiffinhouse.quality import queries as quality
 from tiffinhouse.reports import queries as reports
 from tiffinhouse.session import build_session
 from tiffinhouse.sources import files
-from tiffinhouse.sources.schemas import FEEDS
+from tiffinhouse.sources.schemas import FEEDS, STAMPED_FEEDS
 from tiffinhouse.sources.warehouse import Warehouse
 
 
@@ -52,7 +52,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the raw tables from <feed>.csv files or <feed>/ folders."""
     manifest = {feed: [files.join(args.csv, f"{feed}.csv"), *landed_files(spark, args.csv, feed)] for feed in FEEDS}
     manifest |= {name: [files.join(args.csv, file)] for name, file in args.table}
-    replace_raw_tables(Warehouse(spark, args.warehouse), manifest).show(len(manifest), truncate=False)
+    report = replace_raw_tables(Warehouse(spark, args.warehouse), manifest, stamped=STAMPED_FEEDS)
+    report.show(len(manifest), truncate=False)
     return 0
 
 

@@ -24,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """A raw table in its declared types, however the full loader stored it.
 
-    Columns that fell back to text are parsed, with null where a value does not fit. A full load has no
-    versions, so all its rows get the same ``loaded_at``.
+    Columns that fell back to text are parsed, with null where a value does not fit. A table loaded without
+    ``loaded_at`` has no versions, so all its rows get the same one.
     """
     stored = dict(rows.dtypes)
     if "loaded_at" not in stored:
