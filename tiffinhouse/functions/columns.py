@@ -1,5 +1,8 @@
 """Helpers for naming and placing column expressions."""
 
+from collections.abc import Iterable
+from itertools import count
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(columns: Iterable[str], stem: str) -> str:
+    """A name for a working column that none of ``columns`` has."""
+    taken = {name.lower() for name in columns}
+    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
+
+
 def computed_once(value: Column) -> Column:
     """The same value for ``withColumn``, but one whose costly expression Catalyst cannot copy into later filters."""
     return F.explode(F.array(value))

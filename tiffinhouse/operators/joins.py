@@ -1,13 +1,17 @@
 """Joins that keep working when one key holds a large part of the rows."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.columns import unused_name
 from tiffinhouse.operators.partitions import forget_partitioning, shuffle_partitions, will_be_broadcast
 from tiffinhouse.operators.sketches import heavy_hitters
 
-# A key with this share of a table's rows is hot. The sketch that finds such keys returns about 400 at most.
-HOT_SHARE = 0.005
+# Bounds the sketch and the list of hot keys, however many partitions there are. Lesser keys are joined unsalted.
+MAX_HOT_KEYS = 10_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -18,32 +22,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.join(forget_partitioning(lookup, key), key, how)
 
 
-def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner", unique: bool = False) -> DataFrame:
     """An inner, left, semi or anti join of raw rows that finds their hot keys and spreads them over many tasks.
 
     Adaptive execution judges skew by compressed bytes, and so underrates a key whose rows are all copies.
-    Here one pass over the key column finds the hot keys. Their rows are salted by input partition, which
-    is the same when a task is retried, and their partners are copied to every salt. If a side is
-    small enough to broadcast, nothing is shuffled and that pass is skipped.
+    Here one pass over the key column finds the keys that would fill a shuffle partition alone. Their rows are
+    salted by input partition, which is the same when a task is retried, with more salts the more rows there are,
+    and their partners are copied to each salt. That pass is skipped for ``other`` if its keys are declared
+    ``unique``, and for both sides if one is small enough to broadcast.
     """
     inner = how == "inner"
     if will_be_broadcast(other) or (inner and will_be_broadcast(rows)):
         return rows.join(other, key, how)
-    lanes = shuffle_partitions(rows)
     # Only an inner join can afford copies of ``rows``: the others would report each copy that found no partner.
-    here, there = _hot_key_counts(rows, key), _hot_key_counts(other, key) if inner else {}
-    hot_here = {value for value, count in here.items() if count >= there.get(value, 0)}
-    hot_there = set(there) - hot_here
+    here, there = _hot_keys(rows, key), _hot_keys(other, key) if inner and not unique else {}
+    hot_here = {value: hot.salts for value, hot in here.items() if value not in there or hot.rows >= there[value].rows}
+    hot_there = {value: hot.salts for value, hot in there.items() if value not in hot_here}
+    salt = unused_name([*rows.columns, *other.columns], "salt")
 
-    def salted(side: DataFrame, own_hot: set, partners_hot: set) -> DataFrame:
-        salts = (
-            F.when(F.col(key).isNull() | F.col(key).isin(own_hot), F.array(F.spark_partition_id() % lanes))
-            .when(F.col(key).isin(partners_hot), F.sequence(F.lit(0), F.lit(lanes - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
-        return side.withColumn("_salt", F.explode(salts))
+    def salted(side: DataFrame, own_hot: dict, partners_hot: dict) -> DataFrame:
+        own_salts = F.when(F.col(key).isNull(), shuffle_partitions(side)).otherwise(_salts(key, own_hot))
+        first = F.spark_partition_id() % own_salts
+        return side.withColumn(salt, F.explode(F.sequence(first, first + _salts(key, partners_hot) - 1)))
 
-    return salted(rows, hot_here, hot_there).join(salted(other, hot_there, hot_here), [key, "_salt"], how).drop("_salt")
+    return salted(rows, hot_here, hot_there).join(salted(other, hot_there, hot_here), [key, salt], how).drop(salt)
 
 
 def distinct_keys(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
@@ -75,5 +77,21 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> Dat
     )
 
 
-def _hot_key_counts(rows: DataFrame, key: str) -> dict:
-    return {value: count for value, count, _ in heavy_hitters(rows, key, HOT_SHARE, HOT_SHARE / 2).collect()}
+class _HotKey(NamedTuple):
+    rows: int
+    salts: int
+
+
+def _hot_keys(rows: DataFrame, key: str) -> dict[object, _HotKey]:
+    """At most two keys per shuffle partition, each with a power of two of salts that leaves half a partition each."""
+    partitions = min(max(shuffle_partitions(rows), 2), MAX_HOT_KEYS // 2)
+    found = heavy_hitters(rows, key, 1 / partitions, 0.5 / partitions).collect()
+    return {value: _HotKey(count, 2 << (count * partitions // total).bit_length()) for value, count, total in found}
+
+
+def _salts(key: str, hot: Mapping[object, int]) -> Column:
+    """The number of salts of a row's key: one unless it is hot."""
+    choice = F.lit(1)
+    for number in sorted(set(hot.values())):
+        choice = F.when(F.col(key).isin([value for value in hot if hot[value] == number]), number).otherwise(choice)
+    return choice
