@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, sample_dir, settings
 from tests.llm.corpus import NO_BROADCAST, ODD_TEXTS, frame, prose, sample_rows, with_clashes, words_of

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tests.helpers import assert_same_rows, sample_dir
 from tests.llm.corpus import frame, sample_rows, with_clashes
