@@ -8,6 +8,7 @@ import time
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from http.client import HTTPException
 from urllib.error import HTTPError
 
 from pyspark import cloudpickle
@@ -26,6 +27,8 @@ INSTRUCTIONS = (
 
 # HTTP statuses that ask the client to come back later.
 TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
+# HTTP statuses that refuse this one comment. All others are about the address, the key or the provider.
+REFUSAL_STATUSES = (400, 413, 422)
 
 
 def send_over_http(request: urllib.request.Request, timeout: float) -> bytes:
@@ -39,7 +42,8 @@ class ChatEndpoint:
     """Asks a hosted model about one comment, retrying transient failures with growing, jittered pauses.
 
     The API key is read on the executor from the environment variable named by ``key_variable``, so it
-    never appears in a plan, a log or a stored table.
+    never appears in a plan, a log or a stored table. Faults of the set-up or the network raise ``OSError``, and
+    faults of the comment ``ValueError``.
     """
 
     url: str
@@ -50,16 +54,30 @@ class ChatEndpoint:
     pause_seconds: float = 1
     send: Callable[[urllib.request.Request, float], bytes] = send_over_http
 
+    def __post_init__(self):
+        if not self.url.startswith(("https://", "http://")):
+            raise ValueError("the model's address must start with https:// or http://")
+
     def __call__(self, comment: str | None) -> str:
         if comment is None or not comment.strip():
             raise ValueError("the review has no comment")
-        return json.loads(self._send_patiently(self._request(comment)))["choices"][0]["message"]["content"]
+        try:
+            return json.loads(self._send_patiently(self._request(comment)))["choices"][0]["message"]["content"]
+        except HTTPError as error:
+            if error.code in REFUSAL_STATUSES:
+                raise ValueError(f"the model refused the comment with status {error.code}") from error
+            raise
+        except (HTTPException, LookupError, TypeError, ValueError) as error:
+            # Only the kind is kept, since the message about a malformed header would quote the key.
+            raise ConnectionError(f"no chat completion came back ({type(error).__name__})") from None
 
     def _request(self, comment: str) -> urllib.request.Request:
         messages = [{"role": "system", "content": INSTRUCTIONS}, {"role": "user", "content": comment}]
         body = json.dumps({"model": self.model, "temperature": 0, "messages": messages}).encode()
         request = urllib.request.Request(self.url, body, {"Content-Type": "application/json"})
         if self.key_variable:
+            if self.key_variable not in os.environ:
+                raise PermissionError(f"the variable {self.key_variable} is not set on the executor")
             request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable].strip()}")
         return request
 
@@ -74,9 +92,11 @@ class ChatEndpoint:
         return self.send(request, self.timeout_seconds)
 
 
-def hosted_classifier(endpoint: ChatEndpoint, tasks: int = 4, threads: int = 8) -> FunctionClassifier:
+def hosted_classifier(
+    endpoint: ChatEndpoint, tasks: int = 4, threads: int = 8, chunk_size: int = 10_000
+) -> FunctionClassifier:
     """A classifier that keeps at most ``tasks * threads`` requests to the endpoint in flight."""
-    return FunctionClassifier(endpoint.model, endpoint, tasks, threads)
+    return FunctionClassifier(endpoint.model, endpoint, tasks, threads, chunk_size)
 
 
 # The endpoint travels to the executors with its code, so they need no copy of this package.

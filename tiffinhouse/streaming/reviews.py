@@ -10,12 +10,12 @@ from tiffinhouse.streaming.sinks import for_each_batch
 
 
 def label_arrivals(
-    reviews: DataFrame, warehouse: Warehouse, classifier: Classifier, max_attempts: int = 1
+    reviews: DataFrame, warehouse: Warehouse, classifier: Classifier, max_attempts: int | None = None
 ) -> DataStreamWriter:
     """Run the labelling job on each micro-batch.
 
     The label table and the call log are the only state. A review that is sent again is never labelled
-    twice, and after a rejected reply it is asked about again only while it has attempts left.
+    twice. One that is still unlabelled is asked about again, by default however often it has failed.
     """
 
     def label(batch: DataFrame, tag: str) -> None:
