@@ -4,41 +4,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.business import ORDER_STATUSES
-from tiffinhouse.operators.joins import flag_known
+from tiffinhouse.operators.joins import distinct_keys, salted_join
 from tiffinhouse.operators.versions import flag_current
+from tiffinhouse.quality.checks import repeated_values
 from tiffinhouse.session import map_concurrently
-from tiffinhouse.sources.scratch import materialized
+from tiffinhouse.sources.scratch import materialize, materialized
 from tiffinhouse.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "orders_clean"
 QUARANTINE_TABLE = "orders_quarantine"
 
+_MARKS = ("_stranger", "_repeated")
+
 
 def has_bad_status() -> Column:
     """Whether ``order_status`` is filled in but not one of the known ones."""
     return F.col("order_status").isNotNull() & ~F.col("order_status").isin(*ORDER_STATUSES)
 
 
-def judge_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Every order row with the first ``reason`` to quarantine it, or null if it is clean.
+def mark_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``_stranger`` and ``_repeated``, true if a row's customer is unknown or its id is on other rows, else null.
+
+    Both are found on the key columns alone, so whole rows are joined only with two short lists of offending keys.
+    """
+    strangers = distinct_keys(orders, "user_id").join(distinct_keys(users, "user_id"), "user_id", "left_anti")
+    repeated = repeated_values(orders, "order_id").selectExpr("unique_field AS order_id", "true AS _repeated")
+    marked = salted_join(orders, materialize(strangers.withColumn("_stranger", F.lit(True))), "user_id", "left")
+    return salted_join(marked, materialize(repeated), "order_id", "left").select(*orders.columns, *_MARKS)
+
+
+def judge_orders(marked: DataFrame) -> DataFrame:
+    """Every row of a stored ``mark_orders`` with the first ``reason`` to quarantine it, or null if it is clean.
 
-    Only an order's current row can be clean, and its failure does not bring an older row back.
+    Only an order's current row can be clean, and its failure does not bring an older row back. Only the rows of
+    repeated ids are ranked.
     """
-    flagged = flag_current(flag_known(orders, "user_id", users, "user_id", "_known"), "order_id", "_current")
+    rivals = flag_current(marked.where("_repeated"), "order_id", "_current")
     reason = (
         F.when(F.col("order_id").isNull(), "null_order_id")
         .when(~F.col("_current"), "superseded")
         .when(F.col("user_id").isNull(), "null_user_id")
         .when(F.col("r_id").isNull(), "null_r_id")
-        .when(~F.col("_known"), "unknown_customer")
+        .when(F.col("_stranger"), "unknown_customer")
         .when(has_bad_status(), "bad_status")
     )
-    return flagged.select(*orders.columns, reason.alias("reason"))
+    flagged = rivals.union(marked.where("_repeated IS NULL").withColumn("_current", F.lit(True)))
+    return flagged.withColumn("reason", reason).drop("_current", *_MARKS)
 
 
 def split_orders(orders: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
-    """Store the clean orders and the quarantine. Both come from one judging, so they add up to the input."""
-    with materialized(judge_orders(orders, users)) as judged:
+    """Store the clean orders and the quarantine. Both come from one reading, so they add up to the input."""
+    with materialized(mark_orders(orders, users)) as marked:
+        judged = judge_orders(marked)
         parts = {
             CLEAN_TABLE: judged.where("reason IS NULL").drop("reason"),
             QUARANTINE_TABLE: judged.where("reason IS NOT NULL"),
