@@ -184,6 +184,17 @@ def test_lines_pair_within_exactly_a_week_and_a_heartbeat_closes_the_rest(spark,
     assert rows_in_state(query) == 0
 
 
+def test_only_a_hot_order_is_held_more_than_once(spark, tmp_path, orders, warehouse):
+    sent = [{"order_item_id": n, "order_id": 1 if n < 300 else n, "loaded_at": "2025-03-12"} for n in range(600)]
+    hot = facts.find_hot_orders(table(spark, "raw_order_items", *sent))
+    lines = Inbox(spark, tmp_path, "raw_order_items")
+    lines.send(*sent)
+    orders.send(*(order(order_id, "2025-03-12") for order_id in (1, *range(300, 600))))
+    (query,) = run_available(facts.match_order_lines(lines.stream, orders.stream, warehouse, hot_orders=hot, lanes=8))
+    assert hot == [1] and rows_in_state(query) == 600 + 300 + 8
+    assert warehouse.read(facts.LINE_TABLE).where("matched").count() == 600
+
+
 def test_the_monitor_never_forgets_an_id_and_counts_a_repeated_batch_once(spark, orders, warehouse, crash_once_after):
     def writer():
         return monitor.monitor_orders(orders.stream, table(spark, "raw_users", *[{"user_id": 1}] * 2), warehouse)
@@ -192,21 +203,24 @@ def test_the_monitor_never_forgets_an_id_and_counts_a_repeated_batch_once(spark,
     orders.send(order(1, "2024-01-02", **sound), order(1, "2024-01-01", **sound))
     run_available(writer())
     orders.send(order(2, "2024-01-02", user_id=404, order_status="Pending"), order(1, "2026-01-01", **sound))
-    crash_once_after(monitor.SEEN_TABLE, writer())
     crash_once_after(monitor.REPORT_TABLE, writer())
     run_available(writer())
+    orders.send(*[order(2, "2026-01-01", **sound)] * 3)
+    (query,) = run_available(writer())
+    assert (rows_in_state(query), query.lastProgress.stateOperators[0].numRowsUpdated) == (2, 1)
     assert rows_of(warehouse.read(monitor.REPORT_TABLE)) == [
         (date(2024, 1, 1), 1, 0, 0, 0, 0),
         (date(2024, 1, 2), 2, 1, 1, 1, 1),
-        (date(2026, 1, 1), 1, 0, 0, 0, 1),
+        (date(2026, 1, 1), 4, 0, 0, 0, 4),
     ]
 
 
-def test_a_review_sent_again_is_asked_about_once(spark, tmp_path, warehouse, crash_once_after):
+def test_a_review_sent_again_is_asked_about_only_if_unlabelled(spark, tmp_path, warehouse, crash_once_after):
     reviews = Inbox(spark, tmp_path, "raw_reviews")
     reviews.send({"review_id": "a", "comment": "late"}, {"review_id": "b"}, {"comment": "tasty"})
     crash_once_after(LABEL_TABLE, label_arrivals(reviews.stream, warehouse, KeywordClassifier()))
     reviews.send(*({"review_id": key, "comment": "cheap"} for key in "abcc"))
     run_available(label_arrivals(reviews.stream, warehouse, KeywordClassifier()))
-    assert rows_of(warehouse.read(LABEL_TABLE), "review_id", "topic") == [("a", "delivery"), ("c", "pricing")]
-    assert rows_of(read_calls(warehouse), "review_id", "reason") == [("a", None), ("b", "call_failed"), ("c", None)]
+    labelled = [("a", "delivery"), ("b", "pricing"), ("c", "pricing")]
+    assert rows_of(warehouse.read(LABEL_TABLE), "review_id", "topic") == labelled
+    assert rows_of(read_calls(warehouse), "review_id", "attempt") == [("a", 1), ("b", 1), ("b", 2), ("c", 1)]

@@ -1,5 +1,6 @@
 """Stored tables, their journal and the shared working space."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tiffinhouse.sources import files, scratch
 from tiffinhouse.sources.journal import Journal
 from tiffinhouse.sources.tables import Table
+from tiffinhouse.sources.upkeep import compact, unused_folders
 
 
 def test_a_failed_replace_leaves_the_old_rows_and_does_not_disturb_the_next(spark, warehouse):
@@ -52,24 +54,27 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, w
     assert rows_of(warehouse.read("numbers")) == [(0,)]
 
 
-def test_a_monthly_table_keeps_null_dates_before_all_months(spark, tmp_path):
-    days = [(date(2024, 1, 31),), (date(2024, 2, 1),), (None,)]
-    path = str(tmp_path / "by [month]")
-    Table(spark, path, "day").replace(spark.createDataFrame(days, "day date"))
-    table = Table(spark, path)
-    months = table.folders_by_month()
-    assert [rows_of(table.read(months[month])) for month in sorted(months)] == [[days[2]], [days[0]], [days[1]]]
+def test_a_filter_on_the_partition_column_prunes_across_writes(spark, tmp_path):
+    rows = [(date(2024, 1, 31), 1), (date(2024, 2, 1), 2), (None, 3)]
+    path = str(tmp_path / "by [day]")
+    for _ in range(2):
+        Table(spark, path, "day").append(spark.createDataFrame(rows, "day date, n int"))
+    stored = Table(spark, path).read()
+    assert rows_of(stored.where("day IS NULL")) == [rows[2]] * 2
+    assert rows_of(stored.where("day > '2024-01-31'")) == [rows[1]] * 2
+    assert re.search(r"PartitionFilters: \[[^]]*2024-01-31", plan_of(stored.where("day > '2024-01-31'")))
+    assert len(compact(Table(spark, path)).folders) == 3 and Table(spark, path, version=1).read().count() == 3
 
 
 def test_compaction_keeps_rows_and_notes_and_removes_no_file(spark, warehouse):
     table = warehouse.table("numbers")
     for start in range(3):
         table.append(spark.range(start, start + 1), last=start)
-    assert table.compact(small_bytes=1).version == 3
-    table.compact()
+    assert compact(table, small_bytes=1).version == 3
+    compact(table)
     assert (rows_of(table.read()), len(table.folders), table.notes) == ([(0,), (1,), (2,)], 1, {"last": 2})
     assert rows_of(table.read(table.noted_folders)) == [(2,)]
-    assert [Path(path).exists() for path in table.unused_folders()] == [True, True]
+    assert [Path(path).exists() for path in unused_folders(table)] == [True, True]
 
 
 def test_a_journal_always_reopens_at_its_last_entry(spark, tmp_path):

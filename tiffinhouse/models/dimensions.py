@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType, LongType
 from tiffinhouse.functions.business import age_segment, is_weekend
 from tiffinhouse.functions.text import city_name, first_number, parse_as
 
-CALENDAR_START = date(2024, 1, 1)
-CALENDAR_END = date(2026, 12, 31)
+# The first and last day of the date dimension, unless a build is given others. No fact is cut to them.
+CALENDAR = (date(2024, 1, 1), date(2026, 12, 31))
 
 
 def customer_dimension(users: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +69,7 @@ def food_dimension(food: DataFrame) -> DataFrame:
     return food.selectExpr("f_id", "item AS food_name", "veg_or_non_veg")
 
 
-def date_dimension(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+def date_dimension(spark: SparkSession, start: date = CALENDAR[0], end: date = CALENDAR[1]) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
     days = spark.range((end - start).days + 1, numPartitions=1)
     return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day")).select(

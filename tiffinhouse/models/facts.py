@@ -52,11 +52,12 @@ def order_fact(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def line_fact(lines: DataFrame, orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def line_fact(lines: DataFrame, orders: DataFrame, extra: Sequence[str] = (), unique_orders: bool = False) -> DataFrame:
     """Each line with its order's time, date and city, followed by the line's columns in ``extra``.
 
-    Lines without an order drop out. The restaurant is the line's own.
+    Lines without an order drop out. The restaurant is the line's own. Declaring ``unique_orders`` saves
+    the search for order ids with very many rows.
     """
     headers = orders.selectExpr("order_id", "order_timestamp AS order_ts", "order_date", "restaurant_city AS city")
-    pairs = salted_join(lines.withColumnRenamed("r_id", "restaurant_id"), headers, "order_id")
+    pairs = salted_join(lines.withColumnRenamed("r_id", "restaurant_id"), headers, "order_id", unique=unique_orders)
     return pairs.select(*LINE_FACT_COLUMNS, *extra)

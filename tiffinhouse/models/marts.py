@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.business import delivered_sales, is_cancelled, is_weekend, month_of
 from tiffinhouse.functions.numbers import EXACT, rounded_ratio
 from tiffinhouse.functions.text import city_name
-from tiffinhouse.models.dimensions import CALENDAR_END, CALENDAR_START
 from tiffinhouse.operators.percentiles import percentiles_from_counts
 from tiffinhouse.operators.ranking import keep_top_groups
 
@@ -122,8 +121,13 @@ def review_insights(labels: DataFrame, reviews: DataFrame, restaurants: DataFram
     )
 
 
-def daily_revenue(fact: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """Orders and sales for every city and every day of the calendar, with a seven-day total."""
+def daily_revenue(fact: DataFrame, calendar: tuple[date, date] | None = None) -> DataFrame:
+    """Orders and sales for every city and every day of the calendar, with a seven-day total.
+
+    ``calendar`` is the first and the last day. By default it spans all orders.
+    """
+    bounds = calendar or fact.agg(F.min("order_date").cast("string"), F.max("order_date").cast("string")).first()
+    start, end = (F.lit(day).cast("date") for day in bounds)
     measures = ("orders", "delivered_orders", "gmv")
     trading_days = (
         fact.where(F.col("city").isNotNull() & F.col("order_date").between(start, end))
@@ -137,7 +141,7 @@ def daily_revenue(fact: DataFrame, start: date = CALENDAR_START, end: date = CAL
     # Each trading day also stands for the quiet days after it, and the first one for those before it.
     in_turn = Window.partitionBy("city").orderBy("order_date")
     first = F.when(F.row_number().over(in_turn) == 1, start).otherwise(F.col("order_date"))
-    last = F.coalesce(F.date_sub(F.lead("order_date").over(in_turn), 1), F.lit(end))
+    last = F.coalesce(F.date_sub(F.lead("order_date").over(in_turn), 1), end)
     traded = F.col("date_day") == F.col("order_date")
     every_day = (
         trading_days.withColumn("days", F.sequence(first, last))

@@ -4,6 +4,8 @@ Each stores its table in ``warehouse_dir``, by default a new folder in the share
 returns the stored rows. Readers keep the earlier table until the new one is complete.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.models import dimensions, facts, marts
@@ -46,8 +48,7 @@ def dim_food(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
 
 def fct_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The order fact in full, late and repeated rows included."""
-    fact = Warehouse(spark, warehouse_dir).table("fct_orders")
-    return fact.replace(read_order_fact(spark, data_dir), in_time_order=True).read()
+    return Warehouse(spark, warehouse_dir).store("fct_orders", read_order_fact(spark, data_dir))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -81,9 +82,11 @@ def mart_review_insights(spark: SparkSession, data_dir: str, warehouse_dir: str
     return Warehouse(spark, warehouse_dir).store("mart_review_insights", mart)
 
 
-def daily_city_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Orders and sales of every city on every calendar day, with a seven-day total."""
-    mart = marts.daily_revenue(read_order_fact(spark, data_dir))
+def daily_city_revenue(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, calendar: tuple[date, date] | None = None
+) -> DataFrame:
+    """Orders and sales of every city on every calendar day, with a seven-day total. By default all days."""
+    mart = marts.daily_revenue(read_order_fact(spark, data_dir), calendar)
     return Warehouse(spark, warehouse_dir).store("daily_city_revenue", mart)
 
 

@@ -27,6 +27,18 @@ def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks or shuffle_partitions(rows), *keys)
 
 
+def gather_for_writing(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of a partition column together, with a large one split over several tasks.
+
+    Rebalancing goes by bytes, and so would leave the many tiny files of a small table to a single task. Where all
+    the input fits into one task no value needs splitting, and the values are dealt out instead. The files are the same.
+    """
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+    is_small = input_bytes <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+    return spread(rows, column) if is_small else rows.hint("rebalance", column)
+
+
 def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, which Spark no longer knows to be partitioned by ``key``.
 

@@ -31,7 +31,7 @@ def quality_report(
     models = {f"stg_{feed}": read_table(spark, data_dir, f"raw_{feed}") for feed in FEEDS}
     models["fct_orders"] = order_fact(models["stg_orders"])
     models["dim_customer"] = customer_dimension(models["stg_users"])
-    return checks.run_checks(models, suite)
+    return checks.run_checks(models, suite).drop("error")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
-import posixpath
 import re
 import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -32,12 +30,6 @@ def folder_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def sizes(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
-    """The bytes in each file, by its full path. Spark lists them in parallel and opens none."""
-    listing = spark.read.format("binaryFile").load([literal(path) for path in paths])
-    return dict(listing.select("path", "length").collect())
-
-
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is absent, and return it."""
     file_system, location = _locate(spark, folder)
@@ -54,14 +46,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def list_tree(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted relative paths of the visible files at any depth of a folder, found by Spark's parallel listing."""
+def tree(spark: SparkSession, folder: str) -> DataFrame:
+    """``name``: the relative path of each visible file at any depth of a folder. No file is opened."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return []
-    root = file_system.makeQualified(location).toUri().getPath()
-    found = spark.read.format("binaryFile").load(literal(folder), recursiveFileLookup=True).inputFiles()
-    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in found)
+        return spark.range(0).selectExpr("'' AS name")
+    root = file_system.makeQualified(location).toString().rstrip("/")
+    listing = spark.read.format("binaryFile").load(literal(folder), recursiveFileLookup=True)
+    return listing.select(F.substr("path", F.lit(len(root) + 2)).alias("name"))
+
+
+def list_tree(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``tree``, sorted."""
+    return sorted(name for (name,) in tree(spark, folder).collect())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -74,10 +71,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Write a small UTF-8 file, creating its folder if absent."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new, small UTF-8 file, creating its folder if absent."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, overwrite)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
@@ -94,6 +91,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file in another's place by renaming, so that a reader never finds a part of either."""
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, target)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(_locate(spark, source)[1], location, overwrite)
+
+
 class OwnFolder:
     """A folder under a fresh random name. It is the only kind of path that the library ever removes."""
 

@@ -17,10 +17,10 @@ class Journal:
     whose number was taken since it opened the journal gets ``FileExistsError`` instead of undoing that entry.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self._spark = spark
         self._folder = folder
-        self.version = self._count_entries()
+        self.version = self._count_entries() if version is None else version
         self.state: dict = json.loads(files.read_text(spark, self._entry(self.version))) if self.version else {}
 
     def record(self, state: dict) -> None:

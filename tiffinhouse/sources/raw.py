@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tiffinhouse.functions.business import wall_clock
 from tiffinhouse.functions.text import parse_as
@@ -24,14 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """A raw table in its declared types, however the full loader stored it.
 
-    Columns that fell back to text are parsed, with null where a value does not fit. A table loaded without
+    Names may differ in case and have spaces for underscores. Columns that fell back to text are parsed, and
+    those of another inferred type are cast, with null where a value does not fit. A table loaded without
     ``loaded_at`` has no versions, so all its rows get the same one.
     """
-    stored = dict(rows.dtypes)
-    if "loaded_at" not in stored:
+    rows = rows.toDF(*("_".join(name.lower().split()) for name in rows.columns))
+    if "loaded_at" not in rows.columns:
         rows = rows.withColumn("loaded_at", wall_clock("1970-01-01"))
-    texts = [field for field in schema if stored.get(field.name) == "string"]
-    return rows.withColumns({field.name: parse_as(field.name, field.dataType) for field in texts}).select(*schema.names)
+    stored = dict(rows.dtypes)
+
+    def declared(name: str, data_type: DataType) -> Column:
+        return parse_as(name, data_type) if stored.get(name) == "string" else F.col(name).try_cast(data_type)
+
+    return rows.select([declared(field.name, field.dataType).alias(field.name) for field in schema])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

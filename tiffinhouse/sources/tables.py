@@ -1,27 +1,24 @@
 """Parquet tables that readers only ever see complete.
 
 A plain overwrite deletes the old rows before the new ones exist, and a plain append can stop half-way.
-Here Spark writes every change to a new folder, and the change counts once the table's journal lists that
+Here Spark writes every change to a new folder, and the change counts once the table's journal points to that
 folder. Published folders are never altered, so a reader keeps its rows whatever is written meanwhile.
 """
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from tiffinhouse.functions.columns import quoted
+from tiffinhouse.operators.partitions import gather_for_writing
 from tiffinhouse.sources import files
 from tiffinhouse.sources.journal import Journal
 
-_MONTH_KEY = "month_key"
-_NO_MONTH = -(2**31) + 1
-
-
-def month_key(column: str) -> Column:
-    """The number of the folder that a date or time belongs in, such as 202401. Null sorts before all months."""
-    return F.coalesce(F.year(column) * 100 + F.month(column), F.lit(_NO_MONTH))
+# Named like a partition, so that Spark reads the partitions of many writes as one table.
+_WRITE_PREFIX = "table_write=rows"
 
 
 @dataclass(frozen=True)
@@ -34,18 +31,18 @@ class Draft:
 
 
 class Table:
-    """A stored table, as it was when opened plus the changes made through this object.
+    """A stored table, as it was when opened, or at an earlier ``version``, plus the changes made through this object.
 
-    With ``month_of``, rows are kept in one folder per month of that column, so that a merge or a
-    refresh rewrites only the months it touches. ``notes`` are small values, such as the names of loaded
-    files, that are published in the same step as the rows they describe and kept until set again.
+    With ``partition_by``, Spark partitions it by that column: filters on it prune, and a merge rewrites only
+    the partitions it touches. ``notes`` are small values that are published in the same step as the rows
+    they describe and kept until set again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month_of: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, version: int | None = None):
         self.spark = spark
         self.path = str(path)
-        self._journal = Journal(spark, files.join(self.path, "_journal"))
-        self.month_of = self._journal.state.get("month_of", month_of)
+        self._journal = Journal(spark, files.join(self.path, "_journal"), version)
+        self.partition_by = self._journal.state.get("partition_by") if self.exists else partition_by
 
     @property
     def exists(self) -> bool:
@@ -77,25 +74,24 @@ class Table:
         """The folders that were published together with the latest notes."""
         return list(self._journal.state.get("noted_folders", []))
 
-    def folders_by_month(self) -> dict[int, list[str]]:
-        """The current folders of a monthly table, by ``month_key``."""
-        months: dict[int, list[str]] = {}
-        for folder in self.folders:
-            months.setdefault(int(folder.rpartition("=")[2]), []).append(folder)
-        return months
-
-    def folder_of_row(self) -> Column:
-        """For rows straight from ``read``, the entry of ``folders`` that each comes from."""
-        depth = 2 if self.month_of else 1
-        return F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
-
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or only those in some of its folders."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         chosen = self.folders if folders is None else folders
-        paths = [files.literal(files.join(self.path, folder)) for folder in chosen]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        if not (paths := [files.literal(files.join(self.path, folder)) for folder in chosen]):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if not self.partition_by:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.path).parquet(*paths).select(*map(quoted, self.schema.names))
+
+    def read_with_folder(self, *columns: str) -> DataFrame:
+        """Some columns of all rows, and ``folder``: the entry of ``folders`` that each row lies in."""
+        depth = 2 if self.partition_by else 1
+        path = F.col("_metadata.file_path") if self.folders else F.lit("")
+        folder = F.substring_index(F.substring_index(path, "/", -depth - 1), "/", depth)
+        return self.read().select(*columns, folder.alias("folder"))
 
     def read_since(self, earlier: "Table") -> DataFrame:
         """The rows written after the state that ``earlier`` holds. For an append-only table, the new rows."""
@@ -112,9 +108,9 @@ class Table:
             self._record(schema=schema.jsonValue())
         return self
 
-    def replace(self, rows: DataFrame, in_time_order: bool = False, **notes) -> "Table":
+    def replace(self, rows: DataFrame, **notes) -> "Table":
         """Swap all rows for new ones once those are complete."""
-        return self.publish(self.draft(rows, in_time_order), dropping=self.folders, keep_columns=False, **notes)
+        return self.publish(self.draft(rows), dropping=self.folders, keep_columns=False, **notes)
 
     def append(self, rows: DataFrame, **notes) -> "Table":
         """Add rows, all or none, creating the table if absent. New columns are null on the earlier rows."""
@@ -124,21 +120,20 @@ class Table:
         """Swap the rows of some folders for new ones and leave all other files as they are."""
         return self.publish(self.draft(rows), dropping=folders, **notes)
 
-    def draft(self, rows: DataFrame, in_time_order: bool = False) -> Draft:
+    def draft(self, rows: DataFrame) -> Draft:
         """Write rows where no reader finds them, to be published or discarded.
 
-        Rows for a monthly table are first rebalanced, which splits large months and packs small ones.
-        Rows that are roughly ``in_time_order``, as a raw table's are, need no such shuffle.
+        Rows for a partitioned table are first rebalanced, which splits large partitions and packs small ones,
+        and sorted by their first column, the key, so that a search for keys can skip row groups.
         """
-        location = files.OwnFolder(self.spark, self.path, "rows")
-        if self.month_of is None:
+        location = files.OwnFolder(self.spark, self.path, _WRITE_PREFIX)
+        if not self.partition_by:
             rows.write.parquet(location.path)
             return Draft(location, [location.name], rows.schema)
-        keyed = rows.withColumn(_MONTH_KEY, month_key(self.month_of))
-        grouped = keyed if in_time_order else keyed.hint("rebalance", _MONTH_KEY)
-        grouped.write.partitionBy(_MONTH_KEY).parquet(location.path)
-        months = files.list_names(self.spark, location.path)
-        return Draft(location, [files.join(location.name, month) for month in months], rows.schema)
+        ordered = gather_for_writing(rows, self.partition_by).sortWithinPartitions(self.partition_by, rows[0])
+        ordered.write.partitionBy(self.partition_by).parquet(location.path)
+        partitions = files.list_names(self.spark, location.path)
+        return Draft(location, [files.join(location.name, name) for name in partitions], rows.schema)
 
     def publish(self, draft: Draft, dropping: Collection[str] = (), keep_columns: bool = True, **notes) -> "Table":
         """In one step, add a draft's folders, stop listing others and record the notes."""
@@ -149,24 +144,8 @@ class Table:
         self._record(schema=schema.jsonValue(), folders=folders, **noted)
         return self
 
-    def compact(self, small_bytes: int = 2**30) -> "Table":
-        """Merge the small folders that many appends leave behind. Larger folders, the rows and the notes stay."""
-        sizes = {folder: files.folder_size(self.spark, files.join(self.path, folder)) for folder in self.folders}
-        small = [folder for folder, size in sizes.items() if size < small_bytes]
-        return self.rewrite(small, self.read(small).hint("rebalance")) if len(small) > 1 else self
-
-    def unused_folders(self) -> list[str]:
-        """Full paths of superseded and abandoned writes, for a retention job to expire once no job is using them."""
-        current = {*self.folders, *self.noted_folders}
-        partly_used = {folder.partition("/")[0] for folder in current} - current
-        found = []
-        for name in files.list_names(self.spark, self.path):
-            months = files.list_names(self.spark, files.join(self.path, name)) if name in partly_used else []
-            found += [files.join(name, month) for month in months] or [name]
-        return [files.join(self.path, folder) for folder in found if folder not in current]
-
     def _record(self, **changes) -> None:
-        self._journal.record(self._journal.state | changes | {"month_of": self.month_of})
+        self._journal.record(self._journal.state | changes | {"partition_by": self.partition_by})
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -174,12 +153,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
+def folders_of(rows: DataFrame) -> list[str]:
+    """The distinct folders of some rows from ``Table.read_with_folder``."""
+    return [folder for (folder,) in rows.select("folder").distinct().collect()]
+
+
 def _widened(stored: StructType, added: StructType) -> StructType:
-    types = {field.name: field.dataType for field in stored}
+    fields = {field.name: field for field in stored}
     for field in added:
-        if types.setdefault(field.name, field.dataType).simpleString() != field.dataType.simpleString():
-            raise ValueError(
-                f"column {field.name} is stored as {types[field.name].simpleString()}, "
-                f"not {field.dataType.simpleString()}"
-            )
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+        kept, offered = fields.setdefault(field.name, field).dataType.simpleString(), field.dataType.simpleString()
+        if kept != offered:
+            raise ValueError(f"column {field.name} is stored as {kept}, not {offered}")
+    return StructType(list(fields.values())).toNullable()

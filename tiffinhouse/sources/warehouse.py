@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinhouse.sources import files, scratch
 from tiffinhouse.sources.tables import Table
 
-# Tables that are kept month by month, with the column that decides the month.
-MONTHLY_TABLES = {
-    "fct_orders": "order_timestamp",
-    "fact_order_items": "order_ts",
+# The partitioned tables, each with its partition column.
+PARTITION_COLUMNS = {
+    "fct_orders": "order_date",
+    "fact_order_items": "order_date",
+    "live_orders": "order_date",
     "monthly_city_sales": "month",
-    "live_orders": "order_timestamp",
 }
 
 
@@ -25,9 +25,9 @@ class Warehouse:
         """A path inside the warehouse."""
         return files.join(self.folder, *names)
 
-    def table(self, name: str) -> Table:
-        """Open a table in its current state. It need not exist yet."""
-        return Table(self.spark, self.path(name), MONTHLY_TABLES.get(name))
+    def table(self, name: str, version: int | None = None) -> Table:
+        """Open a table, by default in its current state. It need not exist yet."""
+        return Table(self.spark, self.path(name), PARTITION_COLUMNS.get(name), version)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

@@ -1,11 +1,14 @@
 """Keeping the facts current from streams of raw orders and order lines."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffinhouse.models.facts import order_fact
 from tiffinhouse.operators.merge import upsert
+from tiffinhouse.operators.sketches import heavy_hitters
 from tiffinhouse.operators.versions import BY_LOAD_TIME, current_rows
 from tiffinhouse.sources.warehouse import Warehouse
 from tiffinhouse.streaming.sinks import append_to, event_time, for_each_batch
@@ -19,7 +22,7 @@ def maintain_order_fact(orders: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Hold the current version of every order, in whatever order the versions arrive.
 
     The stored fact is the only state. A row replaces the stored one only if it is newer, so no row is too
-    late and a repeated batch changes nothing.
+    late and a repeated batch changes nothing. New orders are appended, and a correction rewrites only its day.
     """
     versions = order_fact(orders, extra=BY_LOAD_TIME)
     warehouse.table(ORDER_TABLE).create(versions.schema)
@@ -35,8 +38,18 @@ def match_order_lines(lines: DataFrame, orders: DataFrame, warehouse: Warehouse,
     return append_to(pair_lines(lines, orders, **options), warehouse, LINE_TABLE)
 
 
+def find_hot_orders(lines: DataFrame, min_share: float = 0.01) -> list[int]:
+    """The ids, at most ``2 / min_share``, that have a large share of some past lines, for ``pair_lines``."""
+    return sorted(order_id for order_id, *_ in heavy_hitters(lines, "order_id", min_share, min_share / 2).collect())
+
+
 def pair_lines(
-    lines: DataFrame, orders: DataFrame, within_hours: int = 168, lateness: str = "1 hour", lanes: int = 4
+    lines: DataFrame,
+    orders: DataFrame,
+    within_hours: int = 168,
+    lateness: str = "1 hour",
+    hot_orders: Collection[int] = (),
+    lanes: int = 256,
 ) -> DataFrame:
     """Each line with every row of its order loaded up to ``within_hours`` before or after it.
 
@@ -45,13 +58,14 @@ def pair_lines(
     in ``loaded_at`` order, give or take ``lateness``. A quiet stream can move time on with rows whose
     optional ``heartbeat`` column is true; only their ``loaded_at`` counts.
 
-    Streaming joins are not split adaptively, so an order's lines are spread over ``lanes`` state
-    partitions and its rows are copied to each. Raise it, with a new checkpoint, if single orders are huge.
+    Streaming joins are not split adaptively. So the lines of ``hot_orders`` are spread over ``lanes`` state keys,
+    and only those orders' rows are copied to each; every other row is held once. Both belong to the checkpoint.
     """
     spread = F.hash("order_item_id", F.spark_partition_id())
+    n_lanes = F.when(F.col("order_id").isin(list(hot_orders)), lanes).otherwise(1)
     # A line without an order id takes a negative lane, where no order ever is.
-    line_lane = F.when(F.col("order_id").isNull(), -1 - F.pmod(spread, 2**20)).otherwise(F.pmod(spread, lanes))
-    order_lanes = F.when(F.col("order_id").isNotNull(), F.sequence(F.lit(0), F.lit(lanes - 1)))
+    line_lane = F.when(F.col("order_id").isNull(), -1 - F.pmod(spread, 2**20)).otherwise(F.pmod(spread, n_lanes))
+    order_lanes = F.when(F.col("order_id").isNotNull(), F.sequence(F.lit(0), n_lanes - 1))
     left = _in_lanes(lines, F.array(line_lane), lateness, "order_item_id", "order_id", "r_id", "f_id", "line_amount")
     right = _in_lanes(orders, order_lanes, lateness, "order_timestamp", "restaurant_city")
     # The wall-clock times decide what pairs. The range on the instants only tells Spark when to drop state,

@@ -13,20 +13,21 @@ from tiffinhouse.streaming.sinks import append_to
 _ANY_AGE = "36500d"
 
 
-def ingest_feed(warehouse: Warehouse, landing_dir: str, feed: str, strict: bool = True) -> DataStreamWriter:
+def ingest_feed(warehouse: Warehouse, landing_dir: str, feed: str, strict: bool = True, **options) -> DataStreamWriter:
     """Append each new file of a feed to its raw table exactly once.
 
     When ``strict``, a bad record fails its batch. Nothing of that batch or of later ones is stored until
     the file is corrected, because every restart begins with the same batch. Otherwise bad records are skipped.
+    ``options`` are those of ``csv_records.read_fields``; ``multiLine=False`` lets large files be split.
     """
     schema = FEED_SCHEMAS[feed]
     folder = files.make_folder(warehouse.spark, files.join(landing_dir, feed))
     fields = (
         warehouse.spark.readStream.schema(csv_records.field_schema(schema.names))
-        .options(**csv_records.DIALECT, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+        .options(**csv_records.dialect(**options), maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .csv(files.literal(folder))
     )
-    records = csv_records.judge_records(csv_records.with_file(fields), schema)
+    records = csv_records.judge_records(csv_records.with_file(fields), schema, options.get("sep", ","))
     if strict:
         failure = F.raise_error(F.format_string("bad record (%s) in %s", OUTCOME, FILE))
         records = records.withColumn(OUTCOME, F.when(F.col(OUTCOME) == OK, OK).otherwise(failure))

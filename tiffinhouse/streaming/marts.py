@@ -11,7 +11,7 @@ from tiffinhouse.models.facts import order_fact
 from tiffinhouse.models.marts import delivery_minute_counts, delivery_percentiles
 from tiffinhouse.sources.tables import Table
 from tiffinhouse.sources.warehouse import Warehouse
-from tiffinhouse.streaming.sinks import append_to, event_time, for_each_batch, update_once
+from tiffinhouse.streaming.sinks import append_to, event_time, first_sightings, for_each_batch, update_once
 
 REVENUE_TABLE = "live_city_revenue"
 SET_ASIDE_TABLE = "live_orders_set_aside"
@@ -37,7 +37,7 @@ def track_city_revenue(
         .withColumn("placed", event_time("order_timestamp"))
         .withWatermark("placed", f"{max_delay_hours} hours 1 minute")
     )
-    increments = _first_sightings(messages).select(
+    increments = first_sightings(messages).select(
         F.to_date("order_timestamp").alias("order_day"),
         city_name("restaurant_city").alias("city"),
         F.lit(1).cast("bigint").alias("orders"),
@@ -68,18 +68,3 @@ def track_delivery_sla(orders: DataFrame, warehouse: Warehouse) -> DataStreamWri
         warehouse.table(SLA_TABLE).replace(delivery_percentiles(all_counts))
 
     return for_each_batch(counts, warehouse, [SLA_TABLE], publish).outputMode("complete")
-
-
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the 'update' output mode.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation combines copies first.
-    In a stream, the current timestamp is that of the batch and stays the same if the batch is repeated.
-    """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tiffinhouse.functions.numbers import total
 from tiffinhouse.operators.joins import flag_known
-from tiffinhouse.operators.merge import insert_new
 from tiffinhouse.quality.quarantine import has_bad_status
 from tiffinhouse.sources.schemas import DAY, WHOLE, columns
+from tiffinhouse.sources.scratch import materialized
+from tiffinhouse.sources.tables import Table
 from tiffinhouse.sources.warehouse import Warehouse
-from tiffinhouse.streaming.sinks import for_each_batch, has_batch
+from tiffinhouse.streaming.sinks import first_sightings, update_once
 
 REPORT_TABLE = "live_order_quality"
-SEEN_TABLE = "live_order_ids"
 
 _COUNTS = ("row_count", "null_keys", "bad_status", "unknown_customers", "repeated_ids")
 
@@ -21,25 +21,24 @@ _COUNTS = ("row_count", "null_keys", "bad_status", "unknown_customers", "repeate
 def monitor_orders(orders: DataFrame, users: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count the failures of the order checks per load day. Rows must arrive in ``loaded_at`` order.
 
-    A repeated id counts however long ago its original came, so no watermark could bound that state. The
-    ids are therefore kept in a narrow stored table, of which a batch reads only its own id range.
+    A repeated id counts however long ago its original came, so no watermark could bound that state. The ids are
+    kept in Spark's state store, where a batch looks up only its own; use RocksDB, as ``build_session`` does.
     """
     warehouse.table(REPORT_TABLE).create(columns(load_day=DAY, **dict.fromkeys(_COUNTS, WHOLE)))
 
-    def update(batch: DataFrame, tag: str) -> None:
-        report, seen = warehouse.table(REPORT_TABLE), warehouse.table(SEEN_TABLE)
-        if not has_batch(seen, tag):
-            ids = batch.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("load_day").alias("load_day"))
-            insert_new(seen, ids, "order_id", batch_tag=tag)
-        if not has_batch(report, tag):
+    def add_up(report: Table, batch: DataFrame, **notes) -> Table:
+        with materialized(batch) as batch:
             # Every row with an id counts as a repeat at first, and each id's first sighting takes one back.
-            first_sightings = seen.read(seen.noted_folders).selectExpr("load_day", "-1 AS repeated_ids")
-            changes = _failures(batch, users).unionByName(first_sightings, allowMissingColumns=True)
+            ids = batch.groupBy("order_id").agg(F.min("load_day").alias("load_day"), F.max("is_new").alias("is_new"))
+            firsts = ids.where("is_new").selectExpr("load_day", "-1 AS repeated_ids")
+            changes = _failures(batch.where("is_new IS NULL"), users).unionByName(firsts, allowMissingColumns=True)
             sums = [total(name).alias(name) for name in _COUNTS]
-            report.replace(report.read().unionByName(changes).groupBy("load_day").agg(*sums), batch_tag=tag)
+            return report.replace(report.read().unionByName(changes).groupBy("load_day").agg(*sums), **notes)
 
     checked = orders.select("order_id", "user_id", "r_id", "order_status", F.to_date("loaded_at").alias("load_day"))
-    return for_each_batch(checked, warehouse, [REPORT_TABLE, SEEN_TABLE], update)
+    new_ids = first_sightings(orders.select("order_id").dropna()).withColumn("is_new", F.lit(True))
+    rows_and_new_ids = checked.unionByName(new_ids, allowMissingColumns=True)
+    return update_once(rows_and_new_ids, warehouse, REPORT_TABLE, add_up).outputMode("update")
 
 
 def _failures(batch: DataFrame, users: DataFrame) -> DataFrame:

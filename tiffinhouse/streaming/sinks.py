@@ -1,5 +1,6 @@
 """Writing micro-batches to stored tables exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiffinhouse.sources.tables import Table
+from tiffinhouse.sources.upkeep import compact
 from tiffinhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 COMPACT_EVERY_BATCHES = 100
 
 
@@ -29,7 +33,7 @@ def for_each_batch(
         handle(batch, f"{query_id}/{batch_id}")
         if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
             for name in tables:
-                warehouse.table(name).compact()
+                compact(warehouse.table(name))
 
     checkpoint = warehouse.path("_checkpoints", tables[0])
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(tagged)
@@ -61,13 +65,19 @@ def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamW
 
 
 def run_available(*writers: DataStreamWriter) -> list[StreamingQuery]:
-    """Run writers side by side until they have taken in all that has arrived, then stop them."""
+    """Run writers side by side until they have taken in all that has arrived, then stop them.
+
+    Rows that a stateful step dropped for being behind its watermark are counted in a warning.
+    """
     queries = []
     try:
         for writer in writers:
             queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
+            steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+            if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+                log.warning("stream %s dropped %d row(s) that came later than its lateness allows", query.id, dropped)
     finally:
         for query in queries:
             query.stop()
@@ -77,3 +87,18 @@ def run_available(*writers: DataStreamWriter) -> list[StreamingQuery]:
 def event_time(wall_clock: str) -> Column:
     """A wall-clock column read as UTC, since watermarks need instants. The session's zone plays no part."""
     return F.expr(f"timestamp_seconds(bigint({wall_clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00'))")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the 'update' output mode.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation combines copies first.
+    In a stream, the current timestamp is that of the batch and stays the same if the batch is repeated.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )
