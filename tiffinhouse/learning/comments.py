@@ -1,17 +1,17 @@
 """Learning a review's labels from its comment, so that new reviews need no hosted model.
 
-Each label is a multinomial logistic regression on words and word pairs. Training sums gradients
-over the partitions, and a model's size depends only on ``VOCABULARY_SIZE`` and its classes.
+Sentiment, topic and whether there is a complaint are logistic regressions on all words and word pairs, hashed into
+``TERM_BUCKETS``. Training sums gradients over the partitions, and a model's size does not depend on the data. The
+complaint itself is named by ``phrases``.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +26,21 @@ from tiffinhouse.enrichment.labels import (
     tidy_issue,
     word_count,
 )
+from tiffinhouse.learning.phrases import elect_issues, learn_votes
 from tiffinhouse.learning.store import draft_model, load_model, publish_model
+from tiffinhouse.learning.terms import with_terms
+from tiffinhouse.operators.joins import salted_join
 from tiffinhouse.operators.partitions import spread
 from tiffinhouse.session import map_concurrently
-from tiffinhouse.sources.scratch import materialized
+from tiffinhouse.sources.scratch import materialize, materialized
 from tiffinhouse.sources.warehouse import Warehouse
 
-VOCABULARY_SIZE = 10_000
+VOTES_TABLE = "key_issue_votes"
+
+TERM_BUCKETS = 2**16
 ITERATIONS = 20
 # The ridge penalty on the summed loss, so that it fades as the examples grow in number.
 RIDGE = 1.0
-# A phrase must make up this share of the flagged reviews to be learnt, which allows for 200 at most.
-MIN_ISSUE_SHARE = 0.005
-
-_END_OF_CLAUSE = "[.;!?]| but | though "
-_NO_ISSUE = ""
-_RARE_ISSUE = "other complaint"
 
 
 def review_examples(reviews: DataFrame, labels: DataFrame, held_out_from: date = date.max) -> DataFrame:
@@ -83,27 +82,20 @@ def predict_topic(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
 
 
 def train_key_issue(warehouse: Warehouse, examples: DataFrame) -> None:
-    """Learn and store the common complaints, 'other complaint' for all rare ones, and having none."""
+    """Learn and store whether a comment complains, and the votes for every labelled phrase of a valid length."""
     labelled = examples.where("sentiment_label IS NOT NULL OR key_issue IS NOT NULL")
-    issue = F.col("issue")
     with materialized(labelled.select("comment", tidy_issue("key_issue").alias("issue"))) as issues:
-        flagged = issues.where(issue.isNotNull())
-        common = (
-            flagged.where(word_count(issue).between(1, MAX_ISSUE_WORDS))
-            .groupBy("issue")
-            .count()
-            .where(F.col("count") >= max(2, MIN_ISSUE_SHARE * flagged.count()))
-        )
-        phrases = sorted({row.issue for row in common.collect()} | {_RARE_ISSUE})
-        target = F.when(issue.isNull(), _NO_ISSUE).when(issue.isin(phrases), issue).otherwise(_RARE_ISSUE)
-        _train(warehouse, "key_issue", issues, target, [_NO_ISSUE, *phrases])
+        warehouse.store(VOTES_TABLE, learn_votes(issues.where(word_count("issue").between(1, MAX_ISSUE_WORDS))))
+        _train(warehouse, "complains", issues, F.col("issue").isNotNull(), [False, True])
 
 
 def predict_key_issue(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
-    """Add ``key_issue``: the likeliest complaint, or null if having none is likelier."""
-    return _predict(warehouse, "key_issue", reviews).select(
-        *reviews.columns, F.when(F.col("_class") != _NO_ISSUE, F.col("_class")).alias("key_issue")
-    )
+    """Add ``key_issue``: the phrase that a complaining comment's terms vote for, else null."""
+    key = F.when(F.col("_class"), F.sha2("comment", 256)).alias("key")
+    keyed = materialize(_predict(warehouse, "complains", reviews).select(*reviews.columns, key))
+    complaints = materialize(keyed.where("key IS NOT NULL").select("key", "comment").distinct())
+    issues = materialize(elect_issues(complaints, warehouse.read(VOTES_TABLE)))
+    return salted_join(keyed, issues, "key", "left").select(*reviews.columns, F.col("issue").alias("key_issue"))
 
 
 def train_all(warehouse: Warehouse, examples: DataFrame) -> None:
@@ -119,10 +111,11 @@ class LearntClassifier:
 
     warehouse: Warehouse
     name: str = "learnt"
+    chunk_size: int | None = None
 
     def ask(self, questions: DataFrame) -> DataFrame:
         """Answer every question."""
-        labelled = _with_terms(spread(questions, "review_id"))
+        labelled = with_terms(spread(questions, "review_id"))
         for predict in (predict_sentiment, predict_topic, predict_key_issue):
             labelled = predict(self.warehouse, labelled)
         return labelled.select(
@@ -132,44 +125,16 @@ class LearntClassifier:
         )
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Add the words and word pairs of the whole comment, unless the rows have them already.
-
-    The words of the first clause count once more, since that is where a review makes its main point.
-    """
-    if "_terms" in reviews.columns:
-        return reviews
-    text = F.lower(F.coalesce("comment", F.lit("")))
-    spaced = reviews.withColumns(
-        {"_all": _spaced_words(text), "_opening": _spaced_words(F.split(text, _END_OF_CLAUSE, 2)[0])}
-    )
-    terms = F.expr("""concat(
-        split(_all, ' '),
-        regexp_extract_all(concat(' ', _all), ' (?=([^ ]+ [^ ]+))'),
-        split(concat('^', replace(_opening, ' ', ' ^')), ' ')
-    )""")
-    return spaced.select(*reviews.columns, terms.alias("_terms"))
-
-
-def _spaced_words(text: Column) -> Column:
-    """The words and emoji of a text, with one space between them."""
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{So}]+", " "))
-
-
-def _train(warehouse: Warehouse, name: str, examples: DataFrame, target: Column, classes: Sequence[str]) -> None:
+def _train(warehouse: Warehouse, name: str, examples: DataFrame, target: Column, classes: Sequence) -> None:
     label = F.array_position(F.lit(list(classes)), target) - 1
     known = examples.select("comment", label.alias("label")).where("label >= 0")
     # One blank comment per class smooths the priors, and keeps a class without examples in the model.
     priors = warehouse.spark.range(len(classes), numPartitions=1).selectExpr("'' AS comment", "id AS label")
     # Short comments repeat a great deal. Weighted, each is split into words and visited only once.
     weighted = known.unionByName(priors).groupBy("comment", "label").agg(F.count("*").alias("weight"))
-    with materialized(_with_terms(weighted).drop("comment")) as rows:
-        size, distinct = rows.agg(F.sum("weight"), F.count("*")).first()
-        # The more comments there are, the likelier a term found in only a few of them is a typo.
-        min_comments = 1 + math.isqrt(distinct) // 50
-        vectorizer = CountVectorizer(
-            inputCol="_terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_comments, binary=True
-        )
+    with materialized(with_terms(weighted).drop("comment")) as rows:
+        (size,) = rows.agg(F.sum("weight")).first()
+        vectorizer = HashingTF(inputCol="_terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
         learner = LogisticRegression(
             family="multinomial", weightCol="weight", regParam=RIDGE / size, standardization=False, maxIter=ITERATIONS
         )
@@ -179,6 +144,6 @@ def _train(warehouse: Warehouse, name: str, examples: DataFrame, target: Column,
 
 def _predict(warehouse: Warehouse, name: str, reviews: DataFrame) -> DataFrame:
     model, notes = load_model(warehouse, name, PipelineModel)
-    return model.transform(_with_terms(reviews)).withColumns(
+    return model.transform(with_terms(reviews)).withColumns(
         {"_class": F.lit(notes["classes"])[F.col("prediction").cast("int")], "_chances": vector_to_array("probability")}
     )

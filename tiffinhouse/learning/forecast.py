@@ -18,7 +18,8 @@ from tiffinhouse.functions.text import city_name
 from tiffinhouse.sources.scratch import materialize, materialized
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 3 * 365
+# Days without any order count as zeros, unless more than this many follow one another: then nobody was trading.
+LONGEST_LULL = 56
 # The ages in days at which a day counts half: for the shape of the total, and for a city's share of it.
 SHAPE_HALF_LIFE = 365
 SHARE_HALF_LIFE = 56
@@ -36,7 +37,7 @@ def forecast_orders(orders: DataFrame, start: date, horizon_days: int = HORIZON_
         .agg(F.count("*").alias("orders"))
         .where(day < horizon_days)
     )
-    totals = daily.where(day.between(-HISTORY_DAYS, -1)).groupBy("day").agg(F.sum("orders").alias("orders"))
+    totals = daily.where(day < 0).groupBy("day").agg(F.sum("orders").alias("orders"))
     return (
         _city_shares(daily.where(day < 0))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
@@ -50,8 +51,8 @@ def forecast_orders(orders: DataFrame, start: date, horizon_days: int = HORIZON_
     )
 
 
-def _weight(half_life: int) -> Column:
-    return F.pow(F.lit(2), F.col("day") / half_life)
+def _weight(half_life: int, last_day: int = 0) -> Column:
+    return F.pow(F.lit(2), (F.col("day") - last_day) / half_life)
 
 
 def _city_shares(history: DataFrame) -> DataFrame:
@@ -65,19 +66,23 @@ def _city_shares(history: DataFrame) -> DataFrame:
 
 def _fit_daily_total(totals: DataFrame) -> Column:
     """The expected orders of all cities on ``day``, as an expression."""
-    first_day, volume = totals.agg(F.min("day"), F.sum("orders")).first()
-    if first_day is None:
+    last_day, volume = totals.agg(F.max("day"), F.sum("orders")).first()
+    if last_day is None:
         return F.lit(0.0)
     years = F.col("day") / 365.25
-    terms = [years, years * years, F.sin(years * math.tau), F.cos(years * math.tau)]
+    # The trend levels off in the distant past, so that a stray ancient date has no leverage.
+    trend = 8 * F.tanh(years / 8)
+    terms = [trend, trend * trend, F.sin(years * math.tau), F.cos(years * math.tau)]
     terms += [(F.pmod("day", 7) == weekday).cast("double") for weekday in range(7)]
 
-    every_day = totals.sparkSession.range(first_day, 0, numPartitions=1).toDF("day")
+    lull = F.lead("day", default=0).over(Window.orderBy("day")) - F.col("day") - 1
+    stretches = totals.select("day", F.when(lull <= LONGEST_LULL, lull).otherwise(0).alias("lull"))
+    every_day = stretches.select(F.explode(F.sequence("day", F.col("day") + F.col("lull"))).alias("day"))
     examples = (
         totals.unionByName(every_day, allowMissingColumns=True)
         .groupBy("day")
         .agg(total("orders").alias("label"))
-        .withColumns({"features": array_to_vector(F.array(*terms)), "weight": _weight(SHAPE_HALF_LIFE)})
+        .withColumns({"features": array_to_vector(F.array(*terms)), "weight": _weight(SHAPE_HALF_LIFE, last_day)})
     )
     # The penalty keeps the curve flat where the history is too short, or the orders too few, to show a shape.
     learner = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.0005 + 10 / volume)

@@ -6,12 +6,12 @@ city gets one ranked list, and a nationwide list fills up where that runs out. A
 with the order history and never with customers times restaurants.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.business import is_delivered
 from tiffinhouse.functions.text import city_name
-from tiffinhouse.operators.joins import lookup_join
+from tiffinhouse.operators.joins import lookup_join, salted_join
 from tiffinhouse.operators.partitions import spread
 from tiffinhouse.operators.ranking import rank_by_counts, top_per_group
 from tiffinhouse.sources.scratch import materialize
@@ -20,7 +20,7 @@ SUGGESTIONS = 10
 
 # No city's name has a comma in it.
 _NATIONWIDE = ","
-_PLACES_PER_ROW = 10_000
+_PLACES_PER_PAGE = 16
 
 
 def suggest_restaurants(history: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
@@ -32,9 +32,20 @@ def suggest_restaurants(history: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.max(F.lower(city_name("restaurant_city"))).alias("city"))
     )
     customers = materialize(_home_cities(visits))
+    lists = materialize(_ranked_lists(visits, customers))
+    # A home list holds all that its customers have tried, so its length tells who needs the nationwide one too.
+    lengths = materialize(lists.groupBy(F.col("list").alias("home")).agg(F.count("*").alias("length")))
+    sources = F.when(F.col("length") - F.col("tried") < k, F.array("home", F.lit(_NATIONWIDE)))
+    pages = materialize(
+        salted_join(customers, lengths, "home", unique=True)
+        .withColumn("list", F.explode(sources.otherwise(F.array("home"))))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("tried") + k, F.lit(_PLACES_PER_PAGE))))
+        .select("customer_id", "tried", _page("first"))
+    )
+    heads = materialize(lists.select("*", _page("place")).join(pages.select("page").distinct(), "page", "left_semi"))
     candidates = (
-        _places_needed(customers, k)
-        .join(materialize(_ranked_lists(visits, customers)), ["list", "place"])
+        salted_join(spread(pages, "customer_id", "page"), heads, "page", unique=True)
+        .where(F.col("place") <= F.col("tried") + k)
         .join(visits, ["customer_id", "restaurant_id"], "left_anti")
         .groupBy("customer_id", "restaurant_id")
         .agg(
@@ -68,12 +79,6 @@ def _ranked_lists(visits: DataFrame, customers: DataFrame) -> DataFrame:
     return ranked.select("list", "place", "restaurant_id")
 
 
-def _places_needed(customers: DataFrame, k: int) -> DataFrame:
-    """One row per customer, list and place to look at. A customer who has tried very many is spread over tasks."""
-    stretches = customers.withColumn("first", F.expr(f"explode(sequence(1, tried + {k}, {_PLACES_PER_ROW}))"))
-    return (
-        spread(stretches, "customer_id", "first")
-        .withColumn("list", F.explode(F.array("home", F.lit(_NATIONWIDE))))
-        .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, tried + {k})))"))
-        .select("customer_id", "list", "place")
-    )
+def _page(place: str) -> Column:
+    """The stretch of a list that a place lies in. Only pages that a customer needs are joined, and salted if hot."""
+    return F.concat_ws(":", F.expr(f"({place} - 1) DIV {_PLACES_PER_PAGE}"), "list").alias("page")

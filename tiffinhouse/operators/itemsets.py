@@ -1,15 +1,21 @@
 """Frequent item sets of bounded size, grown one item at a time.
 
 MLlib's FP-growth has no size limit: three orders that share 40 dishes would make it list 2^40 sets.
-Here a set is extended only while it is frequent, only by frequent items, and only up to the size wanted.
+Here a set is extended only while it is frequent, only along frequent pairs, and only up to the size wanted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.columns import computed_once
+from tiffinhouse.operators.joins import salted_join
+from tiffinhouse.operators.partitions import spread
 from tiffinhouse.operators.tally import union_all
 from tiffinhouse.sources.scratch import materialize, materialized
 
+# A basket is expanded by one task for each so many of its items.
+_ITEMS_PER_STRIPE = 32
+
 
 def frequent_sets(rows: DataFrame, basket: str, item: str, min_baskets: int, one_in: int, max_size: int) -> DataFrame:
     """Sets of 2 to ``max_size`` items that lie in at least ``min_baskets`` baskets and one of every ``one_in``.
@@ -24,15 +30,30 @@ def frequent_sets(rows: DataFrame, basket: str, item: str, min_baskets: int, one
         singles = materialize(contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent))
         baskets = materialize(_distinct_baskets(contents.join(singles, "item", "left_semi")))
 
-    stems = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
-    levels = []
-    for _ in range(2, max_size + 1):
-        grown = _extend(stems)
-        levels.append(materialize(grown.groupBy("items").agg(F.sum("baskets").alias("baskets")).where(is_frequent)))
-        stems = grown.join(levels[-1], "items", "left_semi")
+    def frequent_extensions(stems: DataFrame) -> DataFrame:
+        grown = stems.withColumn("item", F.explode("rest"))
+        counts = grown.groupBy("items", "item").agg(F.sum("baskets").alias("baskets")).where(is_frequent)
+        return materialize(counts.select(F.array_append("items", F.col("item")).alias("items"), "baskets"))
+
+    stems = first_stems(baskets)
+    levels = [frequent_extensions(stems)]
+    pairs = levels[0].selectExpr("items[0] AS last", "items[1] AS partner")
+    partners = materialize(pairs.groupBy("last").agg(F.collect_list("partner").alias("partners")))
+    stems = _along_pairs(stems, partners)
+    for _ in range(3, max_size + 1):
+        stems = _along_pairs(_extend(spread(stems, "items", "rest")), partners).join(levels[-1], "items", "left_semi")
+        levels.append(frequent_extensions(stems))
     return _with_lift(union_all(levels), singles, basket_count)
 
 
+def first_stems(baskets: DataFrame) -> DataFrame:
+    """Each item of each basket as ``items``, with the ``rest`` after it. A large basket is spread over many tasks."""
+    stripes = baskets.withColumn("start", F.expr(f"explode(sequence(1, size(rest) - 1, {_ITEMS_PER_STRIPE}))"))
+    places = F.expr(f"explode(sequence(start, least(start + {_ITEMS_PER_STRIPE}, size(rest)) - 1))")
+    placed = spread(stripes, "rest", "start").withColumn("place", places)
+    return placed.selectExpr("slice(rest, place, 1) AS items", "slice(rest, place + 1, size(rest)) AS rest", "baskets")
+
+
 def _distinct_baskets(frequent_contents: DataFrame) -> DataFrame:
     """Each distinct basket as the sorted list ``rest``, with the number of ``baskets`` equal to it.
 
@@ -57,6 +78,13 @@ def _extend(stems: DataFrame) -> DataFrame:
     )
 
 
+def _along_pairs(stems: DataFrame, partners: DataFrame) -> DataFrame:
+    """Store the stems with their ``rest`` cut to the items that are frequent with their last, if any are left."""
+    joined = salted_join(stems.withColumn("last", F.element_at("items", -1)), partners, "last", unique=True)
+    narrowed = joined.select("items", computed_once(F.array_intersect("rest", "partners")).alias("rest"), "baskets")
+    return materialize(narrowed.where(F.size("rest") > 0))
+
+
 def _with_lift(sets: DataFrame, singles: DataFrame, basket_count: int) -> DataFrame:
     # Multiplying in sorted order keeps the last digits the same from run to run.
     shares = F.sort_array(F.collect_list(F.try_divide("item_baskets", F.lit(basket_count))))
