@@ -2,17 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow
+import pytest
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tiffinhouse import presets
+from tiffinhouse.cli import named_queries
 from tiffinhouse.sources.schemas import TABLE_SCHEMAS
 
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "timestamp": datetime.fromisoformat}
@@ -21,10 +24,17 @@ _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of sample tables of one size, such as 'sf0.01'."""
+    """The folder of sample tables of one size, such as 'sf0.01'. Without them, the test is skipped."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def sample_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name, with the preset options where it has some."""
+    return {name: getattr(presets, name, query) for name, query in named_queries().items()}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pyarrow.Table:
     """An input table from the given values. Dates and times may be ISO text; other columns are null."""
     schema = TABLE_SCHEMAS[name]

@@ -5,13 +5,17 @@ import os
 
 import pytest
 
-from tests.helpers import rows_of, table
+from tests.helpers import rows_of, table, write_data_dir
 from tests.landing import FIRST_DAY, SECOND_DAY, land, order_record
 from tiffinhouse import cli
-from tiffinhouse.plans import core, ingest
+from tiffinhouse.models.facts import order_fact
+from tiffinhouse.plans import core, ingest, repair
 from tiffinhouse.plans.daily import refresh_warehouse
+from tiffinhouse.plans.queries import rebuild_selected_marts
 from tiffinhouse.quality import checks
 from tiffinhouse.sources.schemas import FEEDS
+from tiffinhouse.sources.tables import Table
+from tiffinhouse.sources.upkeep import unused_folders
 
 
 @pytest.fixture
@@ -50,7 +54,7 @@ def test_a_failed_feed_stays_new_and_holds_back_only_later_feeds(landing, wareho
     assert [load.status for load in loads] == ["loaded"] * 5 + ["failed", "skipped"]
     assert (loads[0].rows_rejected, loads[5].offending_file.rpartition("/")[2]) == (1, "damaged.csv")
     for name in ("raw_order_items", "raw_reviews"):
-        assert (warehouse.read(name).count(), warehouse.table(name).unused_folders()) == (0, [])
+        assert (warehouse.read(name).count(), unused_folders(warehouse.table(name))) == (0, [])
 
     ingest.audit_records(warehouse, str(landing))
     assert rows_of(warehouse.read(ingest.REJECTS_TABLE), "feed", "outcome", "record") == [
@@ -147,3 +151,75 @@ def test_the_command_line_reports_and_explains_a_failed_run(spark, landing, ware
     assert "damaged.csv" in capsys.readouterr().out
     assert cli.main(["audit", "--landing", str(landing), "--warehouse", warehouse.folder]) == 0
     assert "|orders|too_few_fields|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_refresh_after_a_load_of_the_same_folder_adds_only_later_files(landing, warehouse):
+    def added() -> int:
+        return sum(load.rows_added for load in ingest.append_new_files(warehouse, str(landing)))
+
+    land(landing, "first.csv", restaurants=FIRST_DAY["restaurants"][:1])
+    assert cli.main(["load", "--csv", str(landing), "--warehouse", warehouse.folder]) == 0
+    assert added() == 0
+    land(landing, "second.csv", **SECOND_DAY)
+    assert (added(), added(), warehouse.read("raw_orders").count()) == (5, 0, 4)
+    assert "first.csv" not in str(warehouse.table("raw_orders").notes)
+
+
+def test_a_full_load_reports_the_records_that_it_left_out(landing, warehouse, caplog):
+    land(landing, "first.csv", food=["d1,Soup,Veg,extra", "d2,Tea,Veg,extra"])
+    report = ingest.replace_raw_tables(warehouse, {"food": [str(landing / "food" / "first.csv")]})
+    assert rows_of(report, "row_count", "left_out") == [(0, 2)] and "left out 2" in caplog.text
+
+
+def test_a_rebuild_goes_by_the_headers_and_keeps_a_table_whose_files_are_missing(landing, warehouse, tmp_path):
+    def rebuild(folder, *options: str) -> None:
+        folders = ["--csv", str(folder), "--warehouse", warehouse.folder, "--output", str(tmp_path / "site")]
+        assert cli.main(["rebuild", *folders, *options]) == 0
+
+    rebuild(landing)
+    (tmp_path / "restaurants.csv").write_text("Lic No;cuisine;cost;rating_count;rating;city;Name;id\n1;;;;4;B;New;7\n")
+    rebuild(tmp_path, "--separator", ";", "--one-record-per", "lf")
+    (best,) = json.loads((tmp_path / "site" / "restaurant_performance.json").read_text())
+    assert (best["restaurant_name"], best["revenue"]) == ("New", 200)
+
+
+def test_a_mart_is_rebuilt_alone_and_from_the_stored_fact(spark, tmp_path, warehouse):
+    def order(order_id, placed, loaded_at):
+        sale = {"restaurant_city": "Alpha", "order_status": "Delivered", "sales_amount": 5, "delivery_time_min": 30}
+        return {"order_id": order_id, "order_timestamp": placed, "order_date": placed, "loaded_at": loaded_at} | sale
+
+    late = order(3, "2024-12-01", "2025-02-02")
+    orders = [order(1, "2025-01-01", "2025-01-02"), order(2, "2025-02-01", "2025-02-02"), late]
+    data_dir = write_data_dir(tmp_path, raw_orders=orders)
+    report = rebuild_selected_marts(spark, data_dir, warehouse.folder, ["2025-02-01"])
+    assert [counted for *_, counted, _ in rows_of(report)] == [1, 2, 1, 2, 2, 1, 2, 2, 2]
+    assert [row[2:] for row in rows_of(report)[-3:]] == [(2, 2, 10.0), (1, 2, 30.0), (1, 2, 10.0)]
+    assert cli.main(["marts", "mart_delivery_sla", "--warehouse", warehouse.folder]) == 0
+    assert [warehouse.table(name).version for name in core.ORDER_MARTS] == [2, 3, 2]
+
+
+def test_rebuilding_marts_changes_nothing_if_a_name_or_an_input_is_missing(spark, warehouse):
+    warehouse.store("fct_orders", order_fact(table(spark, "raw_orders")))
+    with pytest.raises(ValueError, match="mart_typo"):
+        core.rebuild_marts(warehouse, ["mart_city_revenue", "mart_typo"])
+    with pytest.raises(FileNotFoundError, match="dim_restaurants"):
+        core.rebuild_marts(warehouse)
+    assert not warehouse.table("mart_city_revenue").exists
+
+
+def test_a_repair_sets_resent_orders_aside_once_even_if_it_is_stopped(landing, warehouse, refresh, monkeypatch):
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    ingest.append_new_files(warehouse, str(landing))
+    land(landing, "again.csv", orders=[order_record(2, 9), order_record(3, 4), order_record(3, 5)])
+    assert refresh()[1] == "failed"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop)
+        repair.remove_resent_orders(warehouse)
+    for _ in range(2):
+        assert cli.main(["repair", "--warehouse", warehouse.folder]) == 0
+    kept, removed = (warehouse.read(name) for name in ("raw_orders", repair.RESENT_TABLE))
+    assert rows_of(kept.selectExpr("order_id", "day(order_date)")) == [(1, 1), (2, 3), (3, 5)]
+    assert rows_of(removed.selectExpr("order_id", "day(order_date)")) == [(2, 9), (3, 4)]
+    assert removed.columns == kept.columns and refresh() == [10, 3, 1, 1]

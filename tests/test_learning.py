@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import numpy
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, sample_dir, sql_over, table, write_data_dir
 from tests.odd_rows import odd_tables
+from tiffinhouse import presets
 from tiffinhouse.enrichment.labels import SENTIMENTS, TOPICS, rule_breaches
 from tiffinhouse.enrichment.queries import pending_reviews
 from tiffinhouse.learning import comments, queries
@@ -36,7 +38,7 @@ def visits(data_dir: str) -> tuple[dict, dict]:
 
 def suggestions(spark, data_dir: str) -> dict[int, list[int]]:
     found = defaultdict(list)
-    for customer, rank, restaurant in rows_of(queries.recommend_restaurants(spark, data_dir)):
+    for customer, rank, restaurant in rows_of(presets.recommend_restaurants(spark, data_dir)):
         found[customer].append(restaurant)
         assert rank == len(found[customer])
     return found
@@ -45,7 +47,7 @@ def suggestions(spark, data_dir: str) -> dict[int, list[int]]:
 def test_sentiment_is_learnt(spark):
     rows = measure(
         spark,
-        queries.learn_review_sentiment,
+        presets.learn_review_sentiment,
         f"""SELECT known.sentiment_label, predicted.sentiment_label, predicted.sentiment_score FROM predicted
             JOIN (${{current_labels}}) AS known USING (review_id) WHERE known.sentiment_label IN {SENTIMENTS}""",
     )
@@ -57,7 +59,7 @@ def test_sentiment_is_learnt(spark):
 def test_topics_are_learnt_and_confidence_is_honest(spark):
     ((accuracy, confidence),) = measure(
         spark,
-        queries.learn_review_topic,
+        presets.learn_review_topic,
         f"""SELECT avg((known.topic = predicted.topic)::INT), avg(confidence) FROM predicted
             JOIN (${{current_labels}}) AS known USING (review_id) WHERE known.topic IN {TOPICS}""",
     )
@@ -67,7 +69,7 @@ def test_topics_are_learnt_and_confidence_is_honest(spark):
 def test_key_issues_are_learnt_and_so_is_having_none(spark):
     accuracy = measure(
         spark,
-        queries.learn_key_issue,
+        presets.learn_key_issue,
         """SELECT known IS NULL, avg((known IS NOT DISTINCT FROM key_issue)::INT) FROM predicted
            JOIN (SELECT review_id, nullif(nullif(lower(trim(key_issue)), ''), 'null') AS known FROM (${current_labels}))
            USING (review_id) GROUP BY ALL""",
@@ -75,6 +77,18 @@ def test_key_issues_are_learnt_and_so_is_having_none(spark):
     assert dict(accuracy)[True] > 0.95 and dict(accuracy)[False] > 0.7
 
 
+def test_four_hundred_equally_rare_phrases_are_all_recovered(spark, warehouse):
+    grid = product(["very", "quite", "too", "so"], [f"bad{n}" for n in range(10)], [f"dish{n}" for n in range(10)])
+    phrases = list(map(" ".join, grid))
+    examples = [(f"On day {day} we got {phrase} again", "negative", phrase) for phrase in phrases for day in range(10)]
+    examples += [(f"On day {day} all was lovely", "positive", None) for day in range(2000)]
+    schema = "comment string, sentiment_label string, key_issue string"
+    comments.train_key_issue(warehouse, spark.createDataFrame(examples, schema))
+    expected = {f"We got {phrase} again, sadly.": phrase for phrase in phrases} | {"All was lovely!": None}
+    found = comments.predict_key_issue(warehouse, spark.createDataFrame(list(zip(expected)), "comment string"))
+    assert dict(found.collect()) == expected
+
+
 def test_the_learnt_models_give_the_whole_backlog_valid_labels(spark, odd_dir):
     labels = queries.enrich_reviews_learnt(spark, odd_dir)
     assert rows_of(labels, "review_id") == rows_of(pending_reviews(spark, odd_dir), "review_id")
@@ -87,7 +101,7 @@ def test_held_out_labels_teach_nothing_and_blank_comments_get_an_answer(spark, t
     labels = [{"review_id": key, "sentiment_label": "positive" if key == "old" else "negative"} for key in days]
     blank = {"review_id": "blank", "review_date": "2026-02-01"}
     data_dir = write_data_dir(tmp_path, raw_reviews=[*reviews, blank], review_enriched=labels)
-    found = {key: answer for key, *answer in rows_of(queries.learn_review_sentiment(spark, data_dir))}
+    found = {key: answer for key, *answer in rows_of(presets.learn_review_sentiment(spark, data_dir))}
     assert set(found) == {"blank", "edited", "new"} and None not in found["blank"]
     assert found["edited"] == found["new"] and found["new"][0] == "positive"
 
@@ -100,7 +114,7 @@ def test_predicting_needs_a_stored_model(spark, warehouse):
 def test_delivery_times_beat_the_median(spark):
     ((error, median_error),) = measure(
         spark,
-        queries.predict_delivery_time,
+        presets.predict_delivery_time,
         """WITH usable AS (SELECT order_id, delivery_time_min AS minutes FROM (${current_orders})
                            WHERE order_status = 'Delivered' AND delivery_time_min BETWEEN 1 AND 180)
            SELECT avg(abs(minutes - predicted_minutes)), avg(abs(minutes - (SELECT median(minutes) FROM usable)))
@@ -112,7 +126,7 @@ def test_delivery_times_beat_the_median(spark):
 def test_cancelled_orders_score_higher(spark):
     rows = measure(
         spark,
-        queries.predict_cancellation,
+        presets.predict_cancellation,
         """SELECT order_status = 'Cancelled', list(cancel_risk) FROM predicted JOIN (${current_orders}) USING (order_id)
            WHERE order_status IN ('Cancelled', 'Delivered', 'Refunded') GROUP BY ALL""",
     )
@@ -120,7 +134,7 @@ def test_cancelled_orders_score_higher(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "low", "high"), [(queries.predict_delivery_time, 1, 180), (queries.predict_cancellation, 0, 1)]
+    ("query", "low", "high"), [(presets.predict_delivery_time, 1, 180), (presets.predict_cancellation, 0, 1)]
 )
 def test_every_recent_order_gets_a_prediction_that_ignores_its_outcome(spark, tmp_path, query, low, high):
     orders = [row | {"order_id": number} for number, row in enumerate(odd_tables()["raw_orders"])]
@@ -133,7 +147,7 @@ def test_every_recent_order_gets_a_prediction_that_ignores_its_outcome(spark, tm
     assert again == pytest.approx(found, rel=1e-4)
 
 
-@pytest.mark.parametrize("query", [queries.predict_delivery_time, queries.predict_cancellation])
+@pytest.mark.parametrize("query", [presets.predict_delivery_time, presets.predict_cancellation])
 def test_a_first_order_gets_a_prediction_without_any_history(spark, tmp_path, query):
     data_dir = write_data_dir(tmp_path, raw_orders=[{"order_id": 1, "order_timestamp": "2026-02-01"}])
     ((_, value),) = rows_of(query(spark, data_dir))
@@ -160,7 +174,7 @@ def test_every_customer_gets_ten_untried_restaurants_or_all_there_are(spark, odd
 def test_the_forecast_beats_repeating_the_last_week(spark, scale):
     ((error, repeat_error, miscounted),) = measure(
         spark,
-        queries.forecast_city_orders,
+        presets.forecast_city_orders,
         """WITH days AS (SELECT city, order_date AS day, count(*) AS orders FROM (${city_orders}) GROUP BY ALL)
            SELECT sum((actual_orders - forecast_orders) ^ 2), sum((actual_orders - ifnull(earlier.orders, 0)) ^ 2),
                   count(*) FILTER (actual_orders <> ifnull(actual.orders, 0))
@@ -188,3 +202,17 @@ def test_the_forecast_follows_the_weekday_and_ignores_later_orders(spark):
 def test_a_single_order_is_enough_for_a_finite_forecast(spark, day):
     found = forecast_orders(table(spark, "raw_orders", {"order_date": day, "restaurant_city": ""}), date(2026, 6, 1))
     assert found.where("forecast_orders BETWEEN 0 AND 2").count() == 28
+
+
+def test_old_days_count_in_the_forecast_but_a_stray_ancient_date_does_not_spoil_it(spark):
+    start = date(2026, 6, 1)
+
+    def first_forecast(history: list[tuple]) -> float:
+        days = spark.createDataFrame(history, "order_date date, n int")
+        orders = days.select("order_date", F.explode(F.array_repeat(F.lit("Old"), "n")).alias("restaurant_city"))
+        return rows_of(forecast_orders(orders, start, horizon_days=1), "forecast_orders")[0][0]
+
+    recent = [(start - timedelta(ago), 50) for ago in range(1, 1101)]
+    busy_past = [(start - timedelta(ago), 2000) for ago in range(1101, 1300)]
+    assert first_forecast(recent + busy_past) != pytest.approx(50, rel=0.05)
+    assert first_forecast([*recent[:200], (date(1800, 1, 1), 1), (date(2024, 1, 1), 1)]) == pytest.approx(50, rel=0.05)

@@ -1,18 +1,22 @@
 """Dimensions, marts and dashboard panels on a handful of orders whose figures can be worked out by hand."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of, table
+from tests.helpers import assert_same_rows, rows_of, table, write_data_dir
+from tiffinhouse import cli
 from tiffinhouse.dashboard import extracts, panels, queries
-from tiffinhouse.dashboard.selection import Selection
+from tiffinhouse.dashboard.selection import Selection, Selections
 from tiffinhouse.models import dimensions, facts, marts
 from tiffinhouse.reports.sales import sales_by_restaurant
 from tiffinhouse.sources.csv_records import as_text
 from tiffinhouse.sources.schemas import FEED_SCHEMAS
+from tiffinhouse.sources.scratch import materialize
 
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
 
@@ -152,10 +156,39 @@ def test_restaurants_are_selected_by_their_bare_city(revenue, performance):
     assert rows_of(shares, "revenue_rank", "restaurant_id", "share_pct") == [(3, 11, 50.1), (4, 10, 49.9)]
 
 
-def test_panels_need_only_the_stored_marts(spark, warehouse, revenue, sla):
+def test_panels_read_the_stored_marts_only_when_asked_to(spark, warehouse, revenue, sla, capsys):
     warehouse.store("mart_city_revenue", revenue)
     warehouse.store("mart_delivery_sla", sla)
-    assert rows_of(queries.city_delivery_speed(spark, warehouse.folder)) == [("Alpha", 22.5, 1)]
+    assert rows_of(queries.city_delivery_speed(spark, warehouse.folder, stored=True)) == [("Alpha", 22.5, 1)]
+    with pytest.raises(FileNotFoundError, match="raw_orders"):
+        queries.city_delivery_speed(spark, warehouse.folder)
+
+    command = ["query", "slice_mart", "--data", warehouse.folder, "--stored"]
+    assert cli.main([*command, "--city", "Beta", "--first-month", "2024-02"]) == 0
+    assert re.findall(r"\|(\d{4}-\d\d)-01\| *(\w+)", capsys.readouterr().out) == [("2024-03", "Beta")]
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--held-out-from", "2024-01-01"])
+
+
+def test_selections_computed_together_equal_those_computed_alone(spark, fact, revenue, sla, performance):
+    inputs = [materialize(rows) for rows in (revenue, sla, performance, panels.headline_counts(fact, fact, fact, fact))]
+
+    def figures(selection):
+        return panels.all_figures(*inputs, selection).union(panels.change_figures(inputs[0], selection)).collect()
+
+    members = [Selection(), Selection([]), Selection({"Beta"}, last_month=JANUARY), Selection(None, ["Beta"], MARCH)]
+    expected = [(number, *row) for number, selection in enumerate(members) for row in figures(selection)]
+    assert_same_rows(figures(Selections(members)), expected)
+
+
+def test_the_dashboard_is_computed_for_every_city_and_year(spark, tmp_path):
+    orders = [dict(zip(FIELDS, row), order_date=row[0][:10]) for row in [*ORDERS, ("2025-01-01 10:00", *ORDERS[0][1:])]]
+    found = rows_of(queries.dashboard_selections(spark, write_data_dir(tmp_path, raw_orders=orders)))
+    values = {row[:-1]: row[-1] for row in found}
+    assert {row[:2] for row in found} == set(product([None, "Alpha", "Beta"], [None, 2024, 2025]))
+    assert {row[2] for row in found if row[:2] == ("Beta", 2025)} == {"totals", "hours"}
+    assert (values[None, 2024, "change", "", "orders"], values["Alpha", 2025, "change", "", "gmv"]) == (-50.0, None)
+    assert (values[None, None, "period", "", "gmv"], values["Alpha", 2024, "period", "", "gmv"]) == (100.0, 700.0)
 
 
 def test_extracts_are_ordered_json_arrays_that_give_the_same_figures(spark, tmp_path, fact, revenue, sla, performance):
@@ -171,9 +204,12 @@ def test_extracts_are_ordered_json_arrays_that_give_the_same_figures(spark, tmp_
     assert [row["revenue"] for row in restaurants] == [800, 700, 301, 300]
 
 
-def test_a_missing_or_oversized_extract_fails_clearly(spark, tmp_path):
+def test_a_missing_extract_fails_clearly_and_a_failed_export_leaves_the_earlier_files(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="city_revenue"):
         extracts.figures_from_extracts(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="2 rows at most"):
-        extracts.to_json_array(spark.range(3), max_rows=2)
-    assert extracts.to_json_array(spark.range(0)) == "[]"
+    extracts.write_extracts(spark, {"many": spark.range(250_000), "none": spark.range(0)}, str(tmp_path))
+    doomed = spark.range(1).selectExpr("IF(id = 0, raise_error('disk full'), id) AS id")
+    with pytest.raises(Exception, match="disk full"):
+        extracts.write_extracts(spark, {"many": spark.range(1), "none": doomed}, str(tmp_path))
+    written = {path.name: json.loads(path.read_text()) for path in tmp_path.glob("[!.]*")}
+    assert written == {"many.json": [{"id": number} for number in range(250_000)], "none.json": []}

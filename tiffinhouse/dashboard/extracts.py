@@ -14,9 +14,6 @@ from tiffinhouse.sources import files
 from tiffinhouse.sources.schemas import DAY, REAL, SMALL_WHOLE, TEXT, WHOLE, columns
 from tiffinhouse.sources.warehouse import Warehouse
 
-# An extract holds 15 cities by month or hour, or 20 restaurants. Anything near this size is a mistake.
-MAX_EXTRACT_ROWS = 200_000
-
 EXTRACT_SCHEMAS = {
     "city_revenue": columns(
         month=DAY, city=TEXT, orders=WHOLE, delivered_orders=WHOLE, cancel_rate=REAL, gmv=WHOLE, aov=REAL
@@ -56,17 +53,30 @@ def export_marts(warehouse: Warehouse, folder: str) -> None:
 
 
 def write_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], folder: str) -> None:
-    """Write ``<name>.json`` for each extract. No earlier file is replaced until all are computed."""
-    for name, document in zip(extracts, map_concurrently(spark, to_json_array, extracts.values())):
-        files.write_text(spark, _extract_path(folder, name), document, overwrite=True)
+    """Write ``<name>.json`` for each extract. Once all are complete, each is renamed over its earlier file."""
+    drafts = files.OwnFolder(spark, folder, "_drafts")
+
+    def write(name: str) -> str:
+        path = files.join(drafts.path, name)
+        to_json_array(extracts[name]).write.text(path)
+        (part,) = files.list_names(spark, path)
+        return files.join(path, part)
+
+    try:
+        for name, draft in zip(extracts, map_concurrently(spark, write, extracts)):
+            files.move_over(spark, draft, _extract_path(folder, name))
+    finally:
+        drafts.discard()
+
 
+def to_json_array(rows: DataFrame) -> DataFrame:
+    """One row with the JSON array of an extract's rows, in their order and with nulls spelt out.
 
-def to_json_array(rows: DataFrame, max_rows: int = MAX_EXTRACT_ROWS) -> str:
-    """A small result as one JSON array, with nulls spelt out. More than ``max_rows`` rows is an error."""
-    objects = rows.limit(max_rows + 1).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
-    if len(objects) > max_rows:
-        raise ValueError(f"an extract may have {max_rows} rows at most; write larger results with DataFrame.write")
-    return "[" + ",\n".join(text for (text,) in objects) + "]"
+    An extract holds the top cities by month or hour, or the top restaurants, so it does not grow with the orders.
+    """
+    objects = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    numbered = rows.select(F.struct(F.monotonically_increasing_id(), objects.alias("object")).alias("row"))
+    return numbered.select(F.format_string("[%s]", F.array_join(F.sort_array(F.collect_list("row"))["object"], ",\n")))
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,5 +125,4 @@ def _read_document(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = _extract_path(folder, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"the dashboard extract {name} is missing: {path}")
-    # The file is a single row. Saying so spares every later step its shuffle.
-    return spark.read.text(files.literal(path), wholetext=True).limit(1)
+    return spark.read.text(files.literal(path), wholetext=True)

@@ -4,10 +4,13 @@ Apart from ``headline_counts`` and ``best_restaurants``, the inputs are marts al
 cities or restaurants. Their size does not grow with the orders, so windows over a whole input are safe here.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffinhouse.dashboard.selection import EVERYTHING, Selection
+from tiffinhouse.dashboard.selection import EVERYTHING, AnySelection
 from tiffinhouse.functions.numbers import exact_ratio, rounded_ratio, total
 from tiffinhouse.functions.text import city_name
 from tiffinhouse.operators.ranking import top_rows
@@ -32,12 +35,12 @@ def best_restaurants(performance: DataFrame, k: int = TOP_RESTAURANTS) -> DataFr
     return top_rows(performance, [F.desc_nulls_last("revenue"), *ties], k, "revenue_rank")
 
 
-def monthly_kpis(revenue: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+def monthly_kpis(revenue: DataFrame, selection: AnySelection = EVERYTHING) -> DataFrame:
     """The selected cities rolled up per month. The ratios are re-weighted by orders, not averaged."""
     cancelled = F.sum(F.col("cancel_rate").cast("decimal(5,4)") * F.col("orders"))
     return (
         selection.apply(revenue)
-        .groupBy("month")
+        .groupBy(*selection.keys, "month")
         .agg(
             F.sum("orders").alias("orders"),
             total("gmv").alias("gmv"),
@@ -47,13 +50,13 @@ def monthly_kpis(revenue: DataFrame, selection: Selection = EVERYTHING) -> DataF
     )
 
 
-def latest_change(kpis: DataFrame) -> DataFrame:
-    """Each metric of the latest month against the month present before it.
+def latest_change(kpis: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each metric of the latest month against the month present before it, apart for each value of ``keys``.
 
     ``trend`` is 'up' for good news and 'down' for bad, so a falling cancel rate is 'up'.
     """
-    values = kpis.unpivot("month", [F.col(name).cast("double") for name in METRICS], "metric", "current_value")
-    latest_first = Window.partitionBy("metric").orderBy(F.desc("month"))
+    values = kpis.unpivot([*keys, "month"], [F.col(name).cast("double") for name in METRICS], "metric", "current_value")
+    latest_first = Window.partitionBy(*keys, "metric").orderBy(F.desc("month"))
     change = F.try_divide((F.col("current_value") - F.col("previous_value")) * 100, "previous_value")
     gain = F.when(F.col("metric") == "cancel_pct", -change).otherwise(change)
     trend = F.when(F.abs(change) < FLAT_BELOW_PCT, "flat").when(gain > 0, "up").when(gain < 0, "down")
@@ -61,7 +64,7 @@ def latest_change(kpis: DataFrame) -> DataFrame:
         values.withColumn("previous_value", F.lead("current_value").over(latest_first))
         .withColumn("recency", F.row_number().over(latest_first))
         .where("recency = 1")
-        .select("metric", "current_value", "previous_value", change.alias("pct_change"), trend.alias("trend"))
+        .select(*keys, "metric", "current_value", "previous_value", change.alias("pct_change"), trend.alias("trend"))
     )
 
 
@@ -71,56 +74,59 @@ def rank_cities(revenue: DataFrame) -> DataFrame:
     return sales.withColumn("city_rank", _sales_rank())
 
 
-def sales_series(revenue: DataFrame, selection: Selection = EVERYTHING, k: int = SERIES_CITIES) -> DataFrame:
+def sales_series(revenue: DataFrame, selection: AnySelection = EVERYTHING, k: int = SERIES_CITIES) -> DataFrame:
     """Monthly sales of the ``k`` selected cities with the most all-time sales.
 
     Every series covers the months that any selected city has in range, with 0 where its own city has none.
     """
     in_range = F.when(selection.has_month(), F.struct("month", "gmv"))
-    all_months = F.array_distinct(F.flatten(F.collect_list(F.map_keys("by_month")).over(Window.partitionBy())))
+    keys = selection.keys
+    all_months = F.array_distinct(F.flatten(F.collect_list(F.map_keys("by_month")).over(Window.partitionBy(*keys))))
     return (
-        revenue.where(selection.has_city())
-        .groupBy("city")
+        selection.offer(revenue)
+        .where(selection.has_city())
+        .groupBy(*keys, "city")
         .agg(total("gmv").alias("gmv"), F.map_from_entries(F.collect_list(in_range)).alias("by_month"))
-        .withColumns({"months": all_months, "city_rank": _sales_rank()})
+        .withColumns({"months": all_months, "city_rank": _sales_rank(keys)})
         .where(F.col("city_rank") <= k)
         .withColumn("month", F.explode("months"))
-        .select("city", "month", F.coalesce(F.try_element_at("by_month", "month"), F.lit(0)).alias("gmv"))
+        .select(*keys, "city", "month", F.coalesce(F.try_element_at("by_month", "month"), F.lit(0)).alias("gmv"))
     )
 
 
-def restaurant_shares(best: DataFrame, revenue: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+def restaurant_shares(best: DataFrame, revenue: DataFrame, selection: AnySelection = EVERYTHING) -> DataFrame:
     """The best restaurants that lie in a selected city, each with its percentage of their joint revenue."""
     shown = _in_selected_cities(best, city_name("city"), revenue, selection)
     own = F.coalesce("revenue", F.lit(0))
-    share = rounded_ratio(own * 100, F.sum(own).over(Window.partitionBy()), 1)
-    return shown.select("revenue_rank", "restaurant_id", "restaurant_name", "city", "revenue", share.alias("share_pct"))
+    share = rounded_ratio(own * 100, F.sum(own).over(Window.partitionBy(*selection.keys)), 1).alias("share_pct")
+    return shown.select(*selection.keys, "revenue_rank", "restaurant_id", "restaurant_name", "city", "revenue", share)
 
 
-def delivery_speeds(sla: DataFrame, revenue: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+def delivery_speeds(sla: DataFrame, revenue: DataFrame, selection: AnySelection = EVERYTHING) -> DataFrame:
     """Typical minutes per selected city, fastest first: the delivery-weighted mean of its hourly medians."""
     weighted = total(F.col("p50").cast("decimal(20,1)") * F.col("delivered_orders"))
     sums = (
         _in_selected_cities(sla, F.col("city"), revenue, selection)
-        .groupBy("city")
+        .groupBy(*selection.keys, "city")
         .agg(weighted.alias("weighted"), F.sum("delivered_orders").alias("deliveries"))
     )
-    fastest_first = Window.orderBy(exact_ratio("weighted", "deliveries"), "city")
+    fastest_first = Window.partitionBy(*selection.keys).orderBy(exact_ratio("weighted", "deliveries"), "city")
     return sums.select(
+        *selection.keys,
         "city",
         rounded_ratio("weighted", "deliveries", 1).alias("minutes"),
         F.row_number().over(fastest_first).alias("speed_rank"),
     )
 
 
-def hourly_deliveries(sla: DataFrame, revenue: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+def hourly_deliveries(sla: DataFrame, revenue: DataFrame, selection: AnySelection = EVERYTHING) -> DataFrame:
     """Deliveries in the selected cities for each of the 24 hours of the day."""
     every_hour = sla.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS order_hour")
     return (
         _in_selected_cities(sla, F.col("city"), revenue, selection)
         .where(F.col("order_hour").isNotNull())
-        .unionByName(every_hour, allowMissingColumns=True)
-        .groupBy("order_hour")
+        .unionByName(selection.offer(every_hour), allowMissingColumns=True)
+        .groupBy(*selection.keys, "order_hour")
         .agg(total("delivered_orders").alias("delivered_orders"))
     )
 
@@ -137,35 +143,44 @@ def filter_options(revenue: DataFrame) -> DataFrame:
 
 
 def all_figures(
-    revenue: DataFrame, sla: DataFrame, performance: DataFrame, counts: DataFrame, selection: Selection = EVERYTHING
+    revenue: DataFrame, sla: DataFrame, performance: DataFrame, counts: DataFrame, selection: AnySelection = EVERYTHING
 ) -> DataFrame:
-    """Every number on the dashboard, as rows of panel, series, label and value."""
-    latest = monthly_kpis(revenue, selection).orderBy(F.desc("month")).limit(1).select(*METRICS)
+    """Every number on the dashboard but the changes, as rows of panel, series, label and value."""
+    figures = partial(_panel, selection.keys)
+    totals = selection.offer(counts.unpivot([], counts.columns, "label", "value"))
+    latest = latest_change(monthly_kpis(revenue, selection), selection.keys)
     shares = restaurant_shares(best_restaurants(performance), revenue, selection)
     return union_all(
         [
-            _panel("totals", counts.unpivot([], counts.columns, "label", "value"), "label", "value"),
-            _panel("period", latest.unpivot([], latest.columns, "label", "value"), "label", "value"),
-            _panel("revenue", sales_series(revenue, selection), "month", "gmv", series="city"),
-            _panel("restaurants", shares, "revenue_rank", "share_pct"),
-            _panel("speed", delivery_speeds(sla, revenue, selection), "city", "minutes"),
-            _panel("hours", hourly_deliveries(sla, revenue, selection), "order_hour", "delivered_orders"),
+            figures("totals", totals, "label", "value"),
+            figures("period", latest, "metric", "current_value"),
+            figures("revenue", sales_series(revenue, selection), "month", "gmv", series="city"),
+            figures("restaurants", shares, "revenue_rank", "share_pct"),
+            figures("speed", delivery_speeds(sla, revenue, selection), "city", "minutes"),
+            figures("hours", hourly_deliveries(sla, revenue, selection), "order_hour", "delivered_orders"),
         ]
     )
 
 
-def _sales_rank() -> Column:
-    return F.row_number().over(Window.orderBy(F.desc("gmv"), "city"))
+def change_figures(revenue: DataFrame, selection: AnySelection = EVERYTHING) -> DataFrame:
+    """The latest month's changes in per cent, in the form of ``all_figures``."""
+    changes = latest_change(monthly_kpis(revenue, selection), selection.keys)
+    return _panel(selection.keys, "change", changes, "metric", "pct_change")
+
+
+def _sales_rank(keys: Sequence[str] = ()) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("gmv"), "city"))
 
 
-def _in_selected_cities(rows: DataFrame, city: Column, revenue: DataFrame, selection: Selection) -> DataFrame:
+def _in_selected_cities(rows: DataFrame, city: Column, revenue: DataFrame, selection: AnySelection) -> DataFrame:
     """The filter offers only the cities of the revenue mart, so other cities are never selected."""
-    selected = revenue.where(selection.has_city()).selectExpr("city AS selected_city").distinct()
-    return rows.join(selected, city == F.col("selected_city"), "left_semi")
+    selected = selection.apply(revenue.select("city")).distinct().withColumnRenamed("city", "selected_city")
+    return rows.join(selected, city == F.col("selected_city")).drop("selected_city")
 
 
-def _panel(name: str, rows: DataFrame, label: str, value: str, series: str | None = None) -> DataFrame:
+def _panel(keys: Sequence[str], name: str, rows: DataFrame, label: str, value: str, series: str = "") -> DataFrame:
     return rows.select(
+        *keys,
         F.lit(name).alias("panel"),
         (F.col(series) if series else F.lit("")).alias("series"),
         F.col(label).cast("string").alias("label"),

@@ -1,24 +1,24 @@
 """Entry points that compute a dashboard panel, or the extracts behind them, from a data folder.
 
-Where that folder is a warehouse with stored marts, the panels read those and never touch the orders.
+By default the panels show everything and start from the raw tables. With ``stored``, the folder must be a warehouse;
+they then read its marts as the last build left them, and never touch the orders.
 """
 
-from collections.abc import Callable
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffinhouse.dashboard import extracts, panels
-from tiffinhouse.dashboard.selection import Selection
+from tiffinhouse.dashboard.selection import EVERYTHING, Selection, Selections
 from tiffinhouse.models import marts
 from tiffinhouse.models.queries import read_order_fact, read_restaurant_dimension
+from tiffinhouse.session import map_concurrently
 from tiffinhouse.sources import scratch
 from tiffinhouse.sources.raw import read_tables
 from tiffinhouse.sources.warehouse import Warehouse
 
-# The view that the filtered panels show unless given another.
-DEFAULT_VIEW = Selection(except_cities=("Ombrisal",), first_month=date(2025, 1, 1), last_month=date(2025, 12, 1))
-
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts of reviews, restaurants, orders and users."""
@@ -26,82 +26,122 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.headline_counts(*tables)
 
 
-def top_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_restaurants(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """The 20 restaurants with the most delivered revenue."""
-    return panels.best_restaurants(_performance(spark, data_dir))
+    return panels.best_restaurants(_performance(spark, data_dir, stored))
 
 
-def slice_mart(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+def slice_mart(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, stored: bool = False
+) -> DataFrame:
     """The revenue mart's rows for the selected cities and months."""
-    return selection.apply(_revenue(spark, data_dir))
+    return selection.apply(_revenue(spark, data_dir, stored))
 
 
-def period_kpis(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+def period_kpis(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, stored: bool = False
+) -> DataFrame:
     """Monthly orders, sales, average order value and cancel percentage of the selection."""
-    return panels.monthly_kpis(_revenue(spark, data_dir), selection)
+    return panels.monthly_kpis(_revenue(spark, data_dir, stored), selection)
 
 
-def period_change(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+def period_change(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, stored: bool = False
+) -> DataFrame:
     """The latest selected month against the one before it."""
-    return panels.latest_change(period_kpis(spark, data_dir, selection))
+    return panels.latest_change(period_kpis(spark, data_dir, selection, stored))
 
 
-def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_ranking(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """The revenue mart's cities by all-time sales."""
-    return panels.rank_cities(_revenue(spark, data_dir))
+    return panels.rank_cities(_revenue(spark, data_dir, stored))
 
 
-def revenue_series(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+def revenue_series(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, stored: bool = False
+) -> DataFrame:
     """Zero-filled monthly sales of the six best selected cities."""
-    return panels.sales_series(_revenue(spark, data_dir), selection)
+    return panels.sales_series(_revenue(spark, data_dir, stored), selection)
 
 
-def restaurant_share(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+def restaurant_share(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, stored: bool = False
+) -> DataFrame:
     """Each top restaurant in a selected city, with its percentage of the revenue on show."""
-    return panels.restaurant_shares(top_restaurants(spark, data_dir), _revenue(spark, data_dir), selection)
+    best = top_restaurants(spark, data_dir, stored)
+    return panels.restaurant_shares(best, _revenue(spark, data_dir, stored), selection)
 
 
-def city_delivery_speed(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+def city_delivery_speed(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, stored: bool = False
+) -> DataFrame:
     """Typical delivery minutes of each selected city."""
-    return panels.delivery_speeds(_sla(spark, data_dir), _revenue(spark, data_dir), selection)
+    return panels.delivery_speeds(_sla(spark, data_dir, stored), _revenue(spark, data_dir, stored), selection)
 
 
-def orders_by_hour(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+def orders_by_hour(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, stored: bool = False
+) -> DataFrame:
     """Deliveries per hour of day across the selected cities."""
-    return panels.hourly_deliveries(_sla(spark, data_dir), _revenue(spark, data_dir), selection)
+    return panels.hourly_deliveries(_sla(spark, data_dir, stored), _revenue(spark, data_dir, stored), selection)
 
 
-def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_domain(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """The months and the number of cities that the filters offer."""
-    return panels.filter_options(_revenue(spark, data_dir))
-
-
-def export_dashboard_data(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    return panels.filter_options(_revenue(spark, data_dir, stored))
+
+
+def dashboard_selections(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """Every figure of the dashboard for each city and each year on offer, where null stands for all of them."""
+    revenue, *others = map_concurrently(spark, scratch.materialize, _marts(spark, data_dir, stored))
+    cities, years = revenue.agg(F.collect_set("city"), F.collect_set(F.year("month"))).first()
+    pairings = list(product([None, *cities], [None, *years]))
+    selections = Selections(
+        [
+            Selection(None if city is None else [city], (), year and date(year, 1, 1), year and date(year, 12, 1))
+            for city, year in pairings
+        ]
+    )
+    figures = panels.all_figures(revenue, *others, summary_stats(spark, data_dir), selections)
+    city, year = (F.lit(list(values))[F.col("selection_no")] for values in zip(*pairings))
+    return (
+        figures.union(panels.change_figures(revenue, selections))
+        .select(city.cast("string").alias("selected_city"), year.cast("int").alias("selected_year"), "*")
+        .drop("selection_no")
+    )
+
+
+def export_dashboard_data(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, stored: bool = False
+) -> DataFrame:
     """Write the four JSON extracts and report what the written files hold, field by field."""
     folder = export_dir or scratch.new_folder(spark, "extracts").path
-    extracts.write_extracts(spark, read_extract_rows(spark, data_dir), folder)
+    extracts.write_extracts(spark, read_extract_rows(spark, data_dir, stored), folder)
     return extracts.describe_extracts(spark, folder)
 
 
-def read_extract_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_extract_rows(spark: SparkSession, data_dir: str, stored: bool = False) -> dict[str, DataFrame]:
     """The rows of the four extracts, by name."""
-    parts = (_revenue, _sla, _performance, summary_stats)
-    return extracts.build_extracts(*(part(spark, data_dir) for part in parts))
+    return extracts.build_extracts(*_marts(spark, data_dir, stored), summary_stats(spark, data_dir))
 
 
-def _revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _mart(spark, data_dir, "mart_city_revenue", marts.city_revenue, read_order_fact)
+def _marts(spark: SparkSession, data_dir: str, stored: bool) -> list[DataFrame]:
+    return [read(spark, data_dir, stored) for read in (_revenue, _sla, _performance)]
 
 
-def _sla(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _mart(spark, data_dir, "mart_delivery_sla", marts.delivery_sla, read_order_fact)
+def _revenue(spark: SparkSession, data_dir: str, stored: bool) -> DataFrame:
+    if stored:
+        return Warehouse(spark, data_dir).read("mart_city_revenue")
+    return marts.city_revenue(read_order_fact(spark, data_dir))
 
 
-def _performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = (read_order_fact, read_restaurant_dimension)
-    return _mart(spark, data_dir, "mart_restaurant_performance", marts.restaurant_performance, *inputs)
+def _sla(spark: SparkSession, data_dir: str, stored: bool) -> DataFrame:
+    if stored:
+        return Warehouse(spark, data_dir).read("mart_delivery_sla")
+    return marts.delivery_sla(read_order_fact(spark, data_dir))
 
 
-def _mart(spark: SparkSession, data_dir: str, name: str, build: Callable, *inputs: Callable) -> DataFrame:
-    stored = Warehouse(spark, data_dir).table(name)
-    return stored.read() if stored.exists else build(*(read(spark, data_dir) for read in inputs))
+def _performance(spark: SparkSession, data_dir: str, stored: bool) -> DataFrame:
+    if stored:
+        return Warehouse(spark, data_dir).read("mart_restaurant_performance")
+    return marts.restaurant_performance(read_order_fact(spark, data_dir), read_restaurant_dimension(spark, data_dir))

@@ -1,8 +1,10 @@
 """The dashboard's filters."""
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,13 @@ class Selection:
     first_month: date | None = None
     last_month: date | None = None
 
+    # The columns that keep the figures of several selections apart. A single one needs none.
+    keys: ClassVar[tuple[str, ...]] = ()
+
+    def offer(self, rows: DataFrame) -> DataFrame:
+        """The rows to choose from, with the ``keys``."""
+        return rows
+
     def has_city(self) -> Column:
         """Whether ``city`` is selected. Names are compared exactly."""
         city = F.col("city")
@@ -30,7 +39,49 @@ class Selection:
 
     def apply(self, mart: DataFrame) -> DataFrame:
         """The selected rows of a mart. One without months is filtered by city alone."""
-        return mart.where(self.has_city() & self.has_month() if "month" in mart.columns else self.has_city())
+        return _apply(self, mart)
+
+
+@dataclass(frozen=True)
+class Selections:
+    """Several selections that the panels compute in one go. Each row then has its selection's ``selection_no``."""
+
+    members: Sequence[Selection]
+
+    keys: ClassVar[tuple[str, ...]] = ("selection_no",)
+
+    def offer(self, rows: DataFrame) -> DataFrame:
+        """The rows to choose from, once per selection."""
+        return rows.withColumn("selection_no", F.explode(F.sequence(F.lit(0), F.lit(len(self.members) - 1))))
+
+    def has_city(self) -> Column:
+        """Whether ``city`` is in the row's selection."""
+        chosen, city = self._of_row(), F.col("city")
+        wanted = chosen["cities"].isNull() | F.array_contains(chosen["cities"], city)
+        return wanted & ~F.array_contains(chosen["except_cities"], city)
+
+    def has_month(self) -> Column:
+        """Whether ``month`` lies in the range of the row's selection."""
+        chosen, month = self._of_row(), F.col("month")
+        return month.between(F.coalesce(chosen["first_month"], month), F.coalesce(chosen["last_month"], month))
+
+    def apply(self, mart: DataFrame) -> DataFrame:
+        """The rows of a mart, once for each selection that takes them."""
+        return _apply(self, mart)
 
+    def _of_row(self) -> Column:
+        def plain(value: date | Collection[str]) -> str | list[str]:
+            return value.isoformat() if isinstance(value, date) else list(value)
 
+        schema = "array<struct<cities array<string>, except_cities array<string>, first_month date, last_month date>>"
+        members = json.dumps([vars(member) for member in self.members], default=plain)
+        return F.from_json(F.lit(members), schema)[F.col("selection_no")]
+
+
+AnySelection = Selection | Selections
 EVERYTHING = Selection()
+
+
+def _apply(selection: AnySelection, mart: DataFrame) -> DataFrame:
+    chosen = selection.offer(mart).where(selection.has_city())
+    return chosen.where(selection.has_month()) if "month" in mart.columns else chosen

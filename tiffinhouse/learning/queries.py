@@ -16,12 +16,9 @@ from tiffinhouse.learning.recommend import suggest_restaurants
 from tiffinhouse.sources.raw import read_table, read_tables
 from tiffinhouse.sources.warehouse import Warehouse
 
-HELD_OUT_FROM = date(2026, 1, 1)
-FORECAST_FROM = date(2026, 6, 1)
-
 
 def learn_review_sentiment(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, held_out_from: date
 ) -> DataFrame:
     """The sentiment of each recent review, by a stored model trained on the earlier ones."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -29,7 +26,7 @@ def learn_review_sentiment(
 
 
 def learn_review_topic(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, held_out_from: date
 ) -> DataFrame:
     """The topic of each recent review, by a stored model trained on the earlier ones."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -37,7 +34,7 @@ def learn_review_topic(
 
 
 def learn_key_issue(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, held_out_from: date
 ) -> DataFrame:
     """The main complaint, if any, of each recent review, by a stored model trained on the earlier ones."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -56,7 +53,7 @@ def enrich_reviews_learnt(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def predict_delivery_time(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, held_out_from: date
 ) -> DataFrame:
     """The expected delivery minutes of each recent order, by a stored model trained on the earlier ones."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -66,7 +63,7 @@ def predict_delivery_time(
 
 
 def predict_cancellation(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, held_out_from: date
 ) -> DataFrame:
     """The risk that each recent order is cancelled, by a stored model trained on the earlier ones."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -80,15 +77,15 @@ def adjusted_restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     return adjusted_ratings(read_table(spark, data_dir, "raw_orders"))
 
 
-def recommend_restaurants(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def recommend_restaurants(spark: SparkSession, data_dir: str, *, held_out_from: date) -> DataFrame:
     """Ten new restaurants for each customer, from the orders placed before a day."""
     placed_earlier = F.col("order_timestamp") < wall_clock(held_out_from)
     return suggest_restaurants(read_table(spark, data_dir, "raw_orders").where(placed_earlier))
 
 
-def forecast_city_orders(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
+def forecast_city_orders(spark: SparkSession, data_dir: str, *, held_out_from: date) -> DataFrame:
     """Each city's daily orders for four weeks, forecast from the days before and set beside the actual counts."""
-    return forecast_orders(read_table(spark, data_dir, "raw_orders"), start)
+    return forecast_orders(read_table(spark, data_dir, "raw_orders"), held_out_from)
 
 
 def _label_recent(warehouse: Warehouse, data_dir: str, since: date, train: Callable, predict: Callable) -> DataFrame:

@@ -29,7 +29,7 @@ def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner",
     Here one pass over the key column finds the keys that would fill a shuffle partition alone. Their rows are
     salted by input partition, which is the same when a task is retried, with more salts the more rows there are,
     and their partners are copied to each salt. That pass is skipped for ``other`` if its keys are declared
-    ``unique``, and for both sides if one is small enough to broadcast.
+    ``unique``, or nearly so, and for both sides if one is small enough to broadcast.
     """
     inner = how == "inner"
     if will_be_broadcast(other) or (inner and will_be_broadcast(rows)):

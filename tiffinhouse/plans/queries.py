@@ -5,37 +5,35 @@ the next cut-off, and so arrive at the table that runs on those dates would have
 """
 
 from collections.abc import Sequence
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.business import wall_clock
-from tiffinhouse.operators.tally import status_rows, tally
+from tiffinhouse.functions.numbers import EXACT
+from tiffinhouse.models.dimensions import CALENDAR
+from tiffinhouse.models.queries import read_restaurant_dimension
+from tiffinhouse.operators.tally import status_rows, tally, union_all
 from tiffinhouse.plans import core, incremental
 from tiffinhouse.sources.raw import read_raw_tables, read_table, read_tables
 from tiffinhouse.sources.warehouse import Warehouse
 
-BACKFILL_CUTOFFS = ("2026-01-01", "2026-04-01")
-
-# The measure that tells at a glance whether two builds of a model agree.
-CONTROL_TOTALS = {
-    "fct_orders": "sales_amount",
-    "fact_order_items": "line_amount",
-    "mart_city_revenue": "gmv",
-    "mart_delivery_sla": "delivered_orders",
-    "mart_restaurant_performance": "revenue",
+# Per order mart: the column that counts its orders, and its main measure.
+_MART_MEASURES = {
+    "mart_delivery_sla": ("delivered_orders", "p90"),
+    "mart_city_revenue": ("orders", "gmv"),
+    "mart_restaurant_performance": ("orders", "revenue"),
 }
 
 
-def build_core(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_core(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, calendar: tuple[date, date] = CALENDAR
+) -> DataFrame:
     """Build every model in full, with failing checks as warnings. Report each one's rows and control total."""
-    run = core.build_models(Warehouse(spark, warehouse_dir), read_raw_tables(spark, data_dir), gated=False)
-    parts = []
-    for name, rows in run.built.items():
-        kind = "view" if name in core.VIEWS else "table"
-        parts.append(((name, kind), rows.selectExpr(f"{CONTROL_TOTALS.get(name, 'null')} AS total")))
-    return tally(parts, "model string, kind string", amount="total")
+    warehouse, raw = Warehouse(spark, warehouse_dir), read_raw_tables(spark, data_dir)
+    return core.measure_models(core.build_models(warehouse, raw, gated=False, calendar=calendar))
 
 
 def build_core_gated(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,7 +47,7 @@ def build_core_gated(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def incremental_fct_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[str] = BACKFILL_CUTOFFS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[str] = ()
 ) -> DataFrame:
     """The order fact after one high-water-mark run per cut-off and a last run over all rows."""
     fact, orders = Warehouse(spark, warehouse_dir).table("fct_orders"), read_table(spark, data_dir, "raw_orders")
@@ -59,7 +57,7 @@ def incremental_fct_orders(
 
 
 def incremental_fact_order_items(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[str] = BACKFILL_CUTOFFS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[str] = ()
 ) -> DataFrame:
     """The order-line fact after one high-water-mark run per cut-off and a last run over all rows."""
     fact = Warehouse(spark, warehouse_dir).table("fact_order_items")
@@ -70,7 +68,7 @@ def incremental_fact_order_items(
 
 
 def upsert_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[str] = BACKFILL_CUTOFFS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[str] = ()
 ) -> DataFrame:
     """The order fact after merging the batches between the cut-offs by key, so that no late row is missed."""
     fact, orders = Warehouse(spark, warehouse_dir).table("fct_orders"), read_table(spark, data_dir, "raw_orders")
@@ -90,13 +88,42 @@ def upsert_orders(
 
 
 def refresh_changed_months(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: str = "2026-06-01"
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, changed_since: str
 ) -> DataFrame:
-    """Monthly city sales, built as of the cut-off and then refreshed only in the months that changed since."""
+    """Monthly city sales, built as of a day and then refreshed only in the months that changed since."""
     table = Warehouse(spark, warehouse_dir).table("monthly_city_sales")
     orders = read_table(spark, data_dir, "raw_orders")
-    incremental.refresh_monthly_sales(table, loaded_between(orders, None, cutoff))
-    return incremental.refresh_monthly_sales(table, orders, changed_since=cutoff).read()
+    incremental.refresh_monthly_sales(table, loaded_between(orders, None, changed_since))
+    return incremental.refresh_monthly_sales(table, orders, changed_since).read()
+
+
+def rebuild_selected_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[str] = ()
+) -> DataFrame:
+    """Build the order marts after the first step of a backfill, finish it, and bring them up to date one by one.
+
+    Reports the rows, orders and main measure of all three stored marts after each of those rebuilds.
+    """
+    warehouse, orders = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "raw_orders")
+    warehouse.store("dim_restaurants", read_restaurant_dimension(spark, data_dir))
+    for step, cutoff in enumerate((*cutoffs, None)):
+        incremental.extend_order_fact(warehouse.table("fct_orders"), loaded_between(orders, None, cutoff))
+        if step == 0:
+            core.rebuild_marts(warehouse)
+    report = []
+    for build_no, rebuilt in enumerate(_MART_MEASURES, start=1):
+        core.rebuild_marts(warehouse, [rebuilt])
+        report += [
+            warehouse.read(name).select(
+                F.lit(build_no).alias("build_no"),
+                F.lit(name).alias("model"),
+                F.count("*").alias("row_count"),
+                F.sum(counted).alias("orders"),
+                F.sum(F.col(measure).cast(EXACT)).cast("double").alias("total"),
+            )
+            for name, (counted, measure) in _MART_MEASURES.items()
+        ]
+    return union_all(report)
 
 
 def loaded_between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
