@@ -76,6 +76,12 @@ def test_a_very_long_text_loses_all_its_repeats_and_other_columns_stay(spark):
     assert rows_of(cleaned, "doc_id", "text", "n_lines") == [(n, text, "extra") for n, text in enumerate(texts, 1)]
 
 
+def test_only_a_shortened_text_gets_a_new_length(spark):
+    docs = frame(spark, [(1, FOOTER, None), (2, f"é\n{FOOTER}", 32)], "doc_id long, text string, n_chars long")
+    cleaned = drop_repeated_lines(docs)
+    assert cleaned.dtypes == docs.dtypes and rows_of(cleaned) == [(1, FOOTER, None), (2, "é", 1)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(frame(spark, []), with_counts=True).collect() == []
 

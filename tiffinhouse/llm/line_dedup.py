@@ -2,6 +2,8 @@
 
 Two Bloom filters single out the lines that may be repeats. Only those are shuffled by their text, to confirm the
 repeat exactly and to choose the document that keeps it, so a false positive costs time but never changes a result.
+The numbers of the lines to drop then go back to their documents by a join on the id, which Spark broadcasts if they
+are few and which otherwise moves each document once.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.columns import computed_once, unused_name
-from tiffinhouse.llm import bloom
 from tiffinhouse.llm.arrays import flatten, hash_strings, run_bounds, text_runs
+from tiffinhouse.llm.bloom import find_twice_seen, may_hold
 from tiffinhouse.llm.columns import named, whole_text
 from tiffinhouse.operators.joins import salted_join
 from tiffinhouse.sources.scratch import materialize, materialized
@@ -49,12 +51,14 @@ def drop_repeated_lines(
     with_counts: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
+    length_col: str = "n_chars",
 ) -> DataFrame:
     """Every row with the repeats removed from its text; ``with_counts`` adds ``n_lines`` (before) and ``n_dropped``.
 
     Texts are split at line feeds and what stays is joined by them again. The keeper of a key keeps all its lines with
     that key. A null or empty text is one empty line and stays as it is; a text that loses all lines becomes empty.
-    Rows with the same id count as one document. Rows with a null id take no part and stay as they are.
+    Rows with the same id count as one document. Rows with a null id take no part and stay as they are. If there is
+    a ``length_col``, a shortened text gets its new number of code points there.
     """
     texts = docs.select(named(id_col).alias("id"), whole_text(text_col).alias("text")).where("id IS NOT NULL")
     # Line numbers must not be applied to another text that goes by the same id.
@@ -70,22 +74,27 @@ def drop_repeated_lines(
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.array_size(lost), F.lit(0)).cast("long"),
     }
+    lengths = {
+        name: F.when(F.col(lost).isNull(), named(name)).otherwise(F.length(named(text_col)).cast(kind))
+        for name, kind in docs.dtypes
+        if name == length_col and kind in ("int", "bigint")
+    }
     return (
         docs.join(losses.toDF(loser, version, lost), same_row, "left")
         .withColumn(lines, computed_once(F.split(whole_text(text_col), "\n")))
         .withColumn(text_col, F.when(F.col(lost).isNull(), named(text_col)).otherwise(shortened))
-        .withColumns(counts if with_counts else {})
+        .withColumns(lengths | (counts if with_counts else {}))
         .drop(loser, version, lost, lines)
     )
 
 
 def _suspects(texts: DataFrame, hashes: DataFrame, rules: LineRules) -> DataFrame:
     """The keys that the twice-seen filter suspects, with their documents and line numbers."""
-    twice_seen = bloom.find_twice_seen(hashes)
+    twice_seen = find_twice_seen(hashes)
     bits = twice_seen.as_bit_array(rules.max_broadcast_bytes)
     if bits is not None:
         shared = texts.sparkSession.sparkContext.broadcast(bits)
-        return _scan_lines(texts, rules, lambda _, found: bloom.may_hold(shared.value, found))
+        return _scan_lines(texts, rules, lambda _, found: may_hold(shared.value, found))
     wanted = twice_seen.suspects_among(hashes).groupBy("id", "version").agg(F.collect_set("hash").alias("wanted"))
     marked = texts.join(wanted, ["id", "version"])
     return _scan_lines(marked, rules, lambda rows, found: np.isin(found, rows["wanted"].flatten().to_numpy()))
