@@ -72,4 +72,5 @@ def _contract(bridges: DataFrame, n_bridges: int, edges_per_task: int, level: in
         if held:
             yield stars_of(held)
 
-    return dealt.mapInArrow(contract, STAR_SCHEMA)
+    # Sorted, a task that is run again cuts its edges into the same batches and so reports the same stars.
+    return dealt.sortWithinPartitions("owner", "other").mapInArrow(contract, STAR_SCHEMA)

@@ -111,7 +111,7 @@ def drop_near_duplicates(
 def group_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Add ``component_id`` to a stored table of ``id`` and ``fingerprint``."""
     distinct = materialize(prints.where("id IS NOT NULL").groupBy("fingerprint").agg(F.min("id").alias("node")))
-    tiles = spread(_tiles(distinct, settings), "tile").sortWithinPartitions("tile", "node")
+    tiles = spread(_tiles(distinct, settings), "tile").sortWithinPartitions("tile", "fingerprint")
     components = merge_stars(tiles.mapInArrow(partial(_link_tiles, settings=settings), STAR_SCHEMA))
     labels = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node"))
     labelled = salted_join(prints, materialize(labels.toDF("fingerprint", "label")), "fingerprint", "left")
