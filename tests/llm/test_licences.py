@@ -68,6 +68,12 @@ def test_notices_anywhere_in_a_very_long_text_are_listed_but_are_not_the_text(sp
     assert rows_of(result, "licence", "licences") == [(None, ["CC-BY-SA-4.0", "MIT"])]
 
 
+def test_a_notice_is_found_as_one_sentence_of_a_line_or_as_a_line_of_several(spark):
+    header = " ".join(TEXTS["MPL-2.0"].split())
+    texts = ["Made by hand. Released under the MIT License. Enjoy!", f"First line\n{header}\nLast line"]
+    assert scan(spark, texts, "licences") == [["MIT"], ["MPL-2.0"]]
+
+
 def test_odd_rows_and_a_callers_own_licences(spark):
     entries = [("B", "Two words"), ("A", "TWO-WORDS"), ("C", None), (None, "one")]
     known = frame(spark, entries, "licence string, text string")

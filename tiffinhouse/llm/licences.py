@@ -1,8 +1,8 @@
 """Licence scans by canonical digest, in built-in functions only.
 
 A text is reduced to a canonical form in the spirit of the SPDX matching guidelines, and its SHA-256 is joined to the
-digests of known licence texts. Every line is looked up as an entire text as well, which finds the one-line notices that
-documents carry. A match is exact: a text with one word added, such as "not", is another text.
+digests of known licence texts. Every line and sentence is looked up as an entire text as well, which finds the short
+notices that documents carry. A match is exact: a text with one word added, such as "not", is another text.
 """
 
 from importlib.resources import files as package_files
@@ -93,15 +93,15 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*entries)), ["licence", "text"]))
 
 
-def canonical_lines(text: Column) -> Column:
+def canonical_form(text: Column) -> Column:
     """A text in lower case and one spelling, without copyright lines, item labels, punctuation and spaces.
 
-    Only letters, digits and line feeds are left, so "sub-license", "sub license" and "sublicence" are the same.
+    Only letters and digits are left, so "sub-license", "sub license" and "sublicence" are the same. A line feed marks
+    where a line ended, and a carriage return where a sentence did.
     """
     variants = F.create_map(*map(F.lit, chain.from_iterable(EQUIVALENT_SPELLINGS.items())))
-    body = F.regexp_replace(F.lower(F.replace(text, F.lit("\r"), F.lit("\n"))), _SKIPPED_AT_LINE_START, "")
-    spaced = F.replace(F.replace(body, F.lit(" & "), F.lit(" and ")), F.lit("\n"), F.lit(" \n "))
-    words = F.split(spaced, r"[^\p{L}\p{N}\n]+")
+    body = F.regexp_replace(F.lower(_replaced(text, {"\r": "\n"})), _SKIPPED_AT_LINE_START, "")
+    words = F.split(_replaced(body, {" & ": " and ", ". ": " \r ", "\n": " \n "}), r"[^\p{L}\p{N}\r\n]+")
     respelt = F.transform(words, lambda word: F.when(word.isin(*EQUIVALENT_SPELLINGS), variants[word]).otherwise(word))
     return F.array_join(respelt, "")
 
@@ -109,24 +109,25 @@ def canonical_lines(text: Column) -> Column:
 def scan_licences(
     docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Look every whole text, and each of its lines, up in a table of ``licence`` and ``text``.
+    """Look every whole text, and each of its lines and sentences, up in a table of ``licence`` and ``text``.
 
     Returns the id, ``canonical_sha256``, ``licence`` (the one that the entire text is, or null) and ``licences``
-    (sorted: those that the entire text or one of its lines is). Known texts with one digest count for the smallest of
-    their names. A null or empty text has the digest of no bytes and matches nothing. Rows with the same id, null
+    (sorted: those that the entire text or one of those parts is). Known texts with one digest count for the smallest
+    of their names. A null or empty text has the digest of no bytes and matches nothing. Rows with the same id, null
     included, and the same canonical text give one row. No other column is read, and no text is shuffled.
     """
     known = known_licences(docs.sparkSession) if known is None else known
     digests = materialize(
-        known.select("licence", computed_once(_one_line(canonical_lines(whole_text("text")))).alias("canonical"))
+        known.select("licence", computed_once(_unbroken(canonical_form(whole_text("text")))).alias("canonical"))
         .where(F.col("canonical") != "")
         .groupBy(F.sha2("canonical", 256).alias("digest"))
         .agg(F.min("licence").alias("licence"))
     )
-    texts = docs.select(named(id_col).alias("id"), computed_once(canonical_lines(whole_text(text_col))).alias("lines"))
-    line_digests = F.transform(F.array_remove(F.split("lines", "\n"), ""), lambda line: F.sha2(line, 256))
-    pieces = texts.withColumn("canonical_sha256", F.sha2(_one_line(F.col("lines")), 256)).select(
-        "id", "canonical_sha256", F.explode(F.array_union(F.array("canonical_sha256"), line_digests)).alias("digest")
+    texts = docs.select(named(id_col).alias("id"), computed_once(canonical_form(whole_text(text_col))).alias("form"))
+    lines, sentences = F.split(_replaced(F.col("form"), {"\r": ""}), "\n"), F.split("form", "[\r\n]")
+    part_digests = F.transform(F.array_union(lines, sentences), lambda part: F.sha2(part, 256))
+    pieces = texts.withColumn("canonical_sha256", F.sha2(_unbroken(F.col("form")), 256)).select(
+        "id", "canonical_sha256", F.explode(F.array_union(F.array("canonical_sha256"), part_digests)).alias("digest")
     )
     is_entire = F.col("digest") == F.col("canonical_sha256")
     return (
@@ -140,5 +141,11 @@ def scan_licences(
     )
 
 
-def _one_line(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"), F.lit(""))
+def _unbroken(form: Column) -> Column:
+    return _replaced(form, {"\r": "", "\n": ""})
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
