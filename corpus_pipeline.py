@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.llm import line_dedup, mixing, queries, repetition, simhash
 from tiffinhouse.session import build_session
-from tiffinhouse.sources.scratch import materialize
+from tiffinhouse.sources import files, scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +52,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in a data folder."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents.parquet`` in a data folder.
+
+    A stage's table is removed as soon as the next one's is complete, so at most two copies of the corpus are held.
+    """
+    docs, earlier = queries.read_corpus_table(spark, sf_dir, "documents"), None
     *preparing, (_, last) = STAGES
-    for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in preparing:
+        folder = scratch.new_folder(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(folder.path)
+        if earlier:
+            earlier.discard()
+        docs, earlier = spark.read.parquet(files.literal(folder.path)), folder
     return last(spark, docs, sf_dir)
 
 
