@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.business import ORDER_STATUSES, is_cancelled, is_delivered, wall_clock
 from tiffinhouse.functions.text import city_name
 from tiffinhouse.learning.store import draft_model, load_model, publish_model
+from tiffinhouse.operators.joins import salted_join
 from tiffinhouse.operators.versions import current_rows
 from tiffinhouse.sources.scratch import materialize, materialized
 from tiffinhouse.sources.warehouse import Warehouse
@@ -121,5 +122,5 @@ def _save(warehouse: Warehouse, name: str, model: Model, examples: DataFrame, co
 def _score(warehouse: Warehouse, name: str, model_class: type[Model], orders: DataFrame) -> DataFrame:
     model, notes = load_model(warehouse, name, model_class)
     corrections = warehouse.table(f"{name}_corrections").read(notes["corrections"])
-    scored = model.transform(_with_features(_with_context(orders), model.numFeatures))
-    return scored.join(corrections, "r_id", "left").fillna(0.0, ["correction"])
+    corrected = salted_join(orders, corrections, "r_id", "left").fillna(0.0, ["correction"])
+    return model.transform(_with_features(_with_context(corrected), model.numFeatures))
