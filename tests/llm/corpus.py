@@ -1,10 +1,12 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 import re
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import sample_dir
 
+NEEDS_TOKENIZER = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the tokenizers")
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 

@@ -9,11 +9,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.helpers import plan_of, rows_of, sample_dir
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows, with_clashes
+from tests.llm.corpus import NEEDS_TOKENIZER, ODD_TEXTS, frame, prose, sample_rows, with_clashes
 from tiffinhouse.llm import bpe
 from tiffinhouse.llm.bpe_vocabulary import load_vocabulary
 from tiffinhouse.llm.queries import TOKENIZER_FILE, token_digests
 
+pytestmark = NEEDS_TOKENIZER
+
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

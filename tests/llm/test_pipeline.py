@@ -5,7 +5,7 @@ import hashlib
 import corpus_pipeline
 from tests.helpers import rows_of, sample_dir
 from tests.llm import test_line_dedup, test_repetition, test_simhash
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows, with_clashes
+from tests.llm.corpus import NEEDS_TOKENIZER, ODD_TEXTS, frame, prose, sample_rows, with_clashes
 from tiffinhouse.llm import mixing
 from tiffinhouse.llm.queries import LINE_RULES, plan_source_mix
 from tiffinhouse.llm.repetition import RepetitionRules
@@ -13,6 +13,8 @@ from tiffinhouse.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, source string"
 
+pytestmark = NEEDS_TOKENIZER
+
 
 def test_the_result_spells_the_texts_that_the_stages_leave_by_hand(spark):
     rows = sample_rows("documents", "doc_id", "text", "source")
