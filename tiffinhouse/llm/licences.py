@@ -5,10 +5,10 @@ digests of known licence texts. Every line and sentence is looked up as an entir
 notices that documents carry. A match is exact: a text with one word added, such as "not", is another text.
 """
 
+import json
 from importlib.resources import files as package_files
 from itertools import chain, product
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,10 +87,11 @@ def known_licences(spark: SparkSession) -> DataFrame:
         names = LICENCE_NAMES.get(licence, ())
         titles = ["", *chain.from_iterable((name, f"The {name}", f"The {name} ({licence})") for name in names)]
         entries += [(licence, f"{title}\n{text}") for title in titles]
-    for licence, names in LICENCE_NAMES.items():
-        entries += [(licence, " ".join(parts)) for parts in product(*NOTICE_PARTS, (licence, *names))]
-        entries.append((licence, f"SPDX-License-Identifier: {licence}"))
-    return spark.createDataFrame(pa.table(list(zip(*entries)), ["licence", "text"]))
+    entries += [(licence, f"SPDX-License-Identifier: {licence}") for licence in LICENCE_NAMES]
+    spellings = [(licence, name) for licence, names in LICENCE_NAMES.items() for name in (licence, *names)]
+    openings = F.lit([" ".join(parts) for parts in product(*NOTICE_PARTS)])
+    notices = F.transform(openings, lambda opening: F.concat_ws(" ", opening, "text"))
+    return _listed(spark, entries).union(_listed(spark, spellings).select("licence", F.explode(notices)))
 
 
 def canonical_form(text: Column) -> Column:
@@ -141,6 +142,12 @@ def scan_licences(
     )
 
 
+def _listed(spark: SparkSession, entries: list[tuple[str, str]], value: str = "text") -> DataFrame:
+    """A table of ``licence`` and one more column, made from a literal so that no task needs Python."""
+    pairs = F.explode(F.from_json(F.lit(json.dumps(entries)), "array<array<string>>")).alias("pair")
+    return spark.range(1, numPartitions=1).select(pairs).selectExpr("pair[0] AS licence", f"pair[1] AS {value}")
+
+
 def _unbroken(form: Column) -> Column:
     return _replaced(form, {"\r": "", "\n": ""})
 
