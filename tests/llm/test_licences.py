@@ -4,9 +4,13 @@ import hashlib
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from tests.helpers import plan_of, rows_of, sample_dir, settings
 from tests.llm.corpus import NO_BROADCAST, ODD_TEXTS, frame, prose, sample_rows, with_clashes
+from tiffinhouse.llm.licence_digests import LONG_LICENCE_DIGESTS
 from tiffinhouse.llm.licences import scan_licences
 from tiffinhouse.llm.queries import licence_scan
 
@@ -19,6 +23,12 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
 }
 
+# Where Debian and its relatives keep the published texts of the long licences, in the order of their identifiers.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+LONG_LICENCE_FILES = (
+    "Apache-2.0 Artistic CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0"
+).split()
+
 
 def scan(spark, texts: list, column: str) -> list:
     return [value for _, value in rows_of(scan_licences(frame(spark, enumerate(texts))), "doc_id", column)]
@@ -42,6 +52,17 @@ def test_every_bundled_text_is_found_as_a_comment_under_a_copyright_line(spark):
     assert scan(spark, [as_comment(text) for text in TEXTS.values()], "licence") == list(TEXTS)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system has no folder of published licence texts")
+def test_the_long_licences_are_known_with_and_without_their_appendix(spark):
+    cases = []
+    for licence, name in zip(LONG_LICENCE_DIGESTS, LONG_LICENCE_FILES, strict=True):
+        text = (SYSTEM_LICENCES / name).read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        respelt = f"Copyright 2024 Example Ltd\n{text.replace('License', 'Licence').upper()}"
+        cases += [(licence, text), (licence, terms + end), (licence, respelt), (None, f"{text} Except on Sundays.")]
+    assert scan(spark, [text for _, text in cases], "licence") == [licence for licence, _ in cases]
+
+
 def test_titles_spellings_bullets_and_punctuation_do_not_matter(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     variants = [

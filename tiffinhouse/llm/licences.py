@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.columns import computed_once
 from tiffinhouse.llm.columns import named, whole_text
+from tiffinhouse.llm.licence_digests import LONG_LICENCE_DIGESTS
 from tiffinhouse.operators.joins import salted_join
 from tiffinhouse.sources.scratch import materialize
 
@@ -32,7 +33,10 @@ EQUIVALENT_SPELLINGS = {
     "labelled": "labeled",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
+    "licencing": "licensing",
     "offence": "offense",
     "organisation": "organization",
     "owner": "holder",
@@ -94,6 +98,18 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return _listed(spark, entries).union(_listed(spark, spellings).select("licence", F.explode(notices)))
 
 
+def digest_licences(known: DataFrame) -> DataFrame:
+    """``licence`` and ``digest`` for each row of ``licence`` and ``text`` whose canonical form is not empty."""
+    forms = known.select("licence", computed_once(_unbroken(canonical_form(whole_text("text")))).alias("form"))
+    return forms.where(F.col("form") != "").select("licence", F.sha2("form", 256).alias("digest"))
+
+
+def bundled_digests(spark: SparkSession) -> DataFrame:
+    """``licence`` and ``digest`` of ``known_licences`` and of the long licences, such as the entire GPL."""
+    entries = [(licence, digest) for licence, digests in LONG_LICENCE_DIGESTS.items() for digest in digests]
+    return digest_licences(known_licences(spark)).union(_listed(spark, entries, "digest"))
+
+
 def canonical_form(text: Column) -> Column:
     """A text in lower case and one spelling, without copyright lines, item labels, punctuation and spaces.
 
@@ -112,18 +128,15 @@ def scan_licences(
 ) -> DataFrame:
     """Look every whole text, and each of its lines and sentences, up in a table of ``licence`` and ``text``.
 
+    Without that table, ``bundled_digests`` are used.
+
     Returns the id, ``canonical_sha256``, ``licence`` (the one that the entire text is, or null) and ``licences``
     (sorted: those that the entire text or one of those parts is). Known texts with one digest count for the smallest
     of their names. A null or empty text has the digest of no bytes and matches nothing. Rows with the same id, null
     included, and the same canonical text give one row. No other column is read, and no text is shuffled.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
-    digests = materialize(
-        known.select("licence", computed_once(_unbroken(canonical_form(whole_text("text")))).alias("canonical"))
-        .where(F.col("canonical") != "")
-        .groupBy(F.sha2("canonical", 256).alias("digest"))
-        .agg(F.min("licence").alias("licence"))
-    )
+    entries = bundled_digests(docs.sparkSession) if known is None else digest_licences(known)
+    digests = materialize(entries.groupBy("digest").agg(F.min("licence").alias("licence")))
     texts = docs.select(named(id_col).alias("id"), computed_once(canonical_form(whole_text(text_col))).alias("form"))
     lines, sentences = F.split(_replaced(F.col("form"), {"\r": ""}), "\n"), F.split("form", "[\r\n]")
     part_digests = F.transform(F.array_union(lines, sentences), lambda part: F.sha2(part, 256))
