@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, sample_dir, settings
 from tests.llm.corpus import NO_BROADCAST, ODD_TEXTS, frame, prose, sample_rows, with_clashes, words_of
@@ -68,6 +69,20 @@ def test_copies_follow_the_rate_and_do_not_depend_on_the_plan(spark):
         assert rows_of(mixing.mix_sources(docs.repartition(5, "doc_id"), plan)) == mixed
 
 
+def test_each_source_gets_the_seed_whose_draws_come_nearest(spark):
+    rows = [(number, [None, "a", "b"][number % 3], number**2) for number in range(60)]
+    docs, size = frame(spark, [*rows, (60, "a", None)], "doc_id long, source string, size long"), F.col("size")
+    plan = mixing.plan_mix(mixing.weigh_in_turn(mixing.measure_sources(docs, size), (1, 2, 4)))
+
+    def misses(mix_plan, seed: int = 0) -> dict:
+        drawn = mixing.count_copies(docs, mix_plan, seed).groupBy("source")
+        return dict(drawn.agg(F.abs(F.sum(size * F.col("copies")) - F.max("target"))).collect())
+
+    tried = [misses(plan, seed) for seed in (5, 6, 7)]
+    nearest = {source: min(miss[source] for miss in tried) for source in (None, "a", "b")}
+    assert misses(mixing.choose_seeds(docs, plan, size, (5, 6, 7))) == nearest and nearest not in tried
+
+
 def test_odd_rows_are_sized_and_mixed_with_their_columns(spark):
     texts = [*ODD_TEXTS, prose(200_000, 1)]
     rows = [(number, text, [None, "", "b"][number % 3]) for number, text in enumerate(texts)]

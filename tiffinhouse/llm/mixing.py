@@ -3,6 +3,9 @@
 Tokens are summed per source, each source gets a target and so a repetition rate, and every document is emitted
 floor(rate) times plus once more with the probability of the rate's fraction. The per-source table stays in Spark,
 so there may be as many sources as web hosts. Rows with a null source form a source of their own.
+
+Independent draws can leave a source of few documents far from its target. ``choose_seeds`` therefore tries several
+seeds on the sizes alone and gives each source the one that comes nearest.
 """
 
 from collections.abc import Sequence
@@ -64,39 +67,69 @@ def plan_mix(sources: DataFrame, budget_share: float = 1.0, max_repeats: int = 3
     return sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))})
 
 
+def choose_seeds(
+    docs: DataFrame,
+    plan: DataFrame,
+    size: Column,
+    seeds: Sequence[int] = range(32),
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> DataFrame:
+    """Add ``seed`` to a plan: the smallest of the ``seeds`` whose draws bring the source nearest to its target.
+
+    All seeds are tried in one aggregation, which combines before its shuffle. Among many documents the choice hardly
+    changes any one's chance. A document that is a large part of its source gets its extra copy only if that helps.
+    A source without documents gets a null seed, and a null size counts as 0.
+    """
+    sizes = docs.select(named(id_col).alias("id"), named(source_col).alias("source"), size.alias("size"))
+    joined, entry = _with_plan(sizes, plan, "source", seeds[0])
+    rate, target = F.col(entry)["rate"], F.max(F.col(entry)["target"])
+
+    def outcome(seed: Column) -> Column:
+        taken = F.coalesce(F.sum(F.col("size") * _copies(rate, "id", seed)), F.lit(0))
+        return F.struct(F.abs(taken - target).alias("miss"), seed.alias("seed"))
+
+    nearest = F.array_min(F.array(*(outcome(F.lit(seed)) for seed in seeds)))["seed"]
+    chosen = joined.groupBy(F.col("source").cast("string").alias("drawn")).agg(nearest.alias("seed"))
+    return plan.drop("seed").join(chosen, F.col("source").eqNullSafe(F.col("drawn")), "left").drop("drawn")
+
+
 def count_copies(
     docs: DataFrame, plan: DataFrame, seed: int = 0, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
     """Add to every row its source's ``source_size``, ``target`` and ``rate``, and the ``copies`` that the mix takes.
 
-    The draw is a hash of id and seed: reruns agree, and so do rows with the same id, null included. Rows of a source
-    that the plan lacks get nulls and no copies. Texts are not read, so their length does not matter.
+    The draw is a hash of the id and of the source's seed in the plan, or else ``seed``: reruns agree, and so do rows
+    with the same id and source, null included. Rows of a source that the plan lacks get nulls and no copies. Texts are
+    not read, so their length does not matter.
     """
-    joined, entry = _with_plan(docs, plan, source_col)
+    joined, entry = _with_plan(docs, plan, source_col, seed)
     fields = {name: F.col(entry)[name] for name in _PLAN_FIELDS}
-    return joined.withColumns({**fields, "copies": _copies(fields["rate"], id_col, seed)}).drop(entry)
+    return joined.withColumns({**fields, "copies": _copies(fields["rate"], id_col, F.col(entry)["seed"])}).drop(entry)
 
 
 def mix_sources(
     docs: DataFrame, plan: DataFrame, seed: int = 0, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
     """The mix itself: every row, with its columns unchanged, as often as ``count_copies`` says."""
-    joined, entry = _with_plan(docs, plan, source_col)
-    copies = _copies(F.col(entry)["rate"], id_col, seed)
+    joined, entry = _with_plan(docs, plan, source_col, seed)
+    copies = _copies(F.col(entry)["rate"], id_col, F.col(entry)["seed"])
     return joined.withColumn(entry, F.explode(F.array_repeat(F.lit(True), copies))).drop(entry)
 
 
-def _with_plan(docs: DataFrame, plan: DataFrame, source_col: str) -> tuple[DataFrame, str]:
+def _with_plan(docs: DataFrame, plan: DataFrame, source_col: str, seed: int) -> tuple[DataFrame, str]:
     """Spark broadcasts a plan that it knows to be small. Otherwise the rows of large sources are salted."""
 
     def never_null(source: Column) -> Column:
         return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
     key, entry = unused_name(docs.columns, "source"), unused_name(docs.columns, "plan")
-    entries = materialize(plan.select(never_null(F.col("source")).alias(key), F.struct(*_PLAN_FIELDS).alias(entry)))
+    own_seed = F.coalesce("seed", F.lit(seed)) if "seed" in plan.columns else F.lit(seed)
+    fields = F.struct(*_PLAN_FIELDS, own_seed.alias("seed"))
+    entries = materialize(plan.select(never_null(F.col("source")).alias(key), fields.alias(entry)))
     return salted_join(docs.withColumn(key, never_null(named(source_col))), entries, key, "left").drop(key), entry
 
 
-def _copies(rate: Column, id_col: str, seed: int) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64(named(id_col), F.lit(seed)), 11) / float(1 << 53)
+def _copies(rate: Column, id_col: str, seed: Column) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64(named(id_col), seed.cast("int")), 11) / float(1 << 53)
     return F.coalesce(F.floor(rate) + (uniform < rate % 1).cast("int"), F.lit(0)).cast("int")

@@ -100,17 +100,21 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24, map_d
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words, its source's words and target, and how many words and copies of it the mix takes."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    sizes = word_counts(read_corpus_table(spark, data_dir, "documents"))
     drawn = mixing.count_copies(sizes, plan_source_mix(sizes, F.col("size")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return drawn.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """A stored table of ``doc_id``, ``source`` and ``size`` in words, so that planning a mix reads the texts once."""
+    return materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+
+
 def plan_source_mix(docs: DataFrame, size: Column) -> DataFrame:
     """A mix as large as the corpus, by ``SOURCE_WEIGHTS`` in turn, that repeats no source more than three times."""
     sources = mixing.weigh_in_turn(mixing.measure_sources(docs, size), SOURCE_WEIGHTS)
-    return mixing.plan_mix(sources, budget_share=1.0, max_repeats=3)
+    return mixing.choose_seeds(docs, mixing.plan_mix(sources, budget_share=1.0, max_repeats=3), size)
 
 
 def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
