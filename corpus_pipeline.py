@@ -11,6 +11,7 @@ empty. Texts are processed whole, and a null text counts as an empty one.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffinhouse.llm import line_dedup, mixing, queries, repetition, simhash
 from tiffinhouse.session import build_session
@@ -34,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each row up to three times, under its own id, so that the sources, null included, meet their weights."""
-    return mixing.mix_sources(docs, queries.plan_source_mix(docs, mixing.word_count()))
+    return mixing.mix_sources(docs, queries.plan_source_mix(queries.word_counts(docs), F.col("size")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
