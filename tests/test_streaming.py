@@ -1,7 +1,7 @@
 """The streaming jobs. Every batch here is a run of its own that resumes from the checkpoint."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyarrow import parquet
@@ -184,6 +184,24 @@ def test_lines_pair_within_exactly_a_week_and_a_heartbeat_closes_the_rest(spark,
     assert rows_in_state(query) == 0
 
 
+def test_rows_that_came_too_late_to_pair_are_found_by_reconciling(spark, tmp_path, orders, warehouse):
+    def line(number, loaded_at):
+        return {"order_item_id": number, "order_id": number, "loaded_at": loaded_at}
+
+    lines = Inbox(spark, tmp_path, "raw_order_items")
+    lines.send(line(1, "2025-01-01"), line(2, "2025-06-01"))
+    orders.send(order(2, "2025-06-01"), order(3, "2025-01-01"))
+    run_available(facts.match_order_lines(lines.stream, orders.stream, warehouse))
+    lines.send(line(3, "2025-01-01"), line(4, "2025-06-01"))
+    orders.send(order(1, "2025-01-01"))
+    run_available(facts.match_order_lines(lines.stream, orders.stream, warehouse))
+
+    sent = [spark.read.parquet(str(inbox.folder)) for inbox in (lines, orders)]
+    differences = rows_of(facts.reconcile_pairs(*sent, warehouse), "order_item_id", "matched", "missing")
+    assert differences == [(1, False, -1), (1, True, 1), (3, True, 1), (4, False, 1)]
+    assert rows_of(facts.closing_heartbeat(*sent)) == [(datetime(2025, 7, 1), True)]
+
+
 def test_only_a_hot_order_is_held_more_than_once(spark, tmp_path, orders, warehouse):
     sent = [{"order_item_id": n, "order_id": 1 if n < 300 else n, "loaded_at": "2025-03-12"} for n in range(600)]
     hot = facts.find_hot_orders(table(spark, "raw_order_items", *sent))

@@ -91,6 +91,29 @@ def pair_lines(
     )
 
 
+def closing_heartbeat(lines: DataFrame, orders: DataFrame, after_days: int = 30) -> DataFrame:
+    """The row to send down both streams once they have ended, so that the lines still waiting come out unmatched.
+
+    ``lines`` and ``orders`` are tables of all that was sent; if they are empty, so is the result. ``after_days`` must
+    exceed the pairing window plus the lateness.
+    """
+    last = F.max("loaded_at") + F.expr(f"INTERVAL {after_days} DAYS")
+    times = lines.select("loaded_at").union(orders.select("loaded_at"))
+    return times.agg(last.alias("loaded_at"), F.lit(True).alias(HEARTBEAT)).dropna()
+
+
+def reconcile_pairs(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, within_hours: int = 168) -> DataFrame:
+    """Where the table of ``match_order_lines`` differs from pairing tables of all the rows that were sent.
+
+    ``missing`` counts the copies of a row that the table lacks, because a row came later than the lateness allows or
+    a line still waits for its order. It is negative for a line that was stored as unmatched before its order came.
+    """
+    expected = pair_lines(lines, orders, within_hours, hot_orders=find_hot_orders(lines))
+    stored = warehouse.read(LINE_TABLE).withColumn("missing", F.lit(-1))
+    signed = expected.withColumn("missing", F.lit(1)).unionByName(stored)
+    return signed.groupBy(*expected.columns).agg(F.sum("missing").alias("missing")).where("missing != 0")
+
+
 def _in_lanes(rows: DataFrame, lanes: Column, lateness: str, *payload: str) -> DataFrame:
     """Watermark the rows and copy each to its lanes. A row without a lane still moves the watermark."""
     if HEARTBEAT in rows.columns:
