@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.helpers import assert_same_rows, rows_of, sample_dir, settings
+from tests.helpers import assert_same_rows, plan_of, rows_of, sample_dir, settings
 from tests.llm.corpus import (
     NO_BROADCAST,
     ODD_TEXTS,
@@ -96,12 +96,20 @@ def test_long_chains_and_hubs_are_joined_over_many_small_tasks(spark):
     assert dict(rows_of(merge_stars(stars, edges_per_task=100))) == expected
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("config", [{}, NO_BROADCAST])
+def test_one_row_of_each_group_stays_with_its_columns(spark, config):
     rows = [(3, prose(50, 1)), (2, prose(50, 1)), (2, prose(50, 1)), (5, prose(50, 2)), (None, prose(50, 1))]
     docs = with_clashes(frame(spark, rows), "component_id")
-    kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "component_id") == [(None, "extra"), (2, "extra"), (5, "extra")]
+    with settings(spark, config):
+        kept = simhash.drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert rows_of(kept, "doc_id", "component_id") == [(None, "extra"), (2, "extra"), (5, "extra")]
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = simhash.drop_near_duplicates(frame(spark, [(number, prose(50, number % 3)) for number in range(5)]))
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+    assert "hashpartitioning" not in plan_of(kept)
 
 
 def test_an_empty_table_stays_empty(spark):

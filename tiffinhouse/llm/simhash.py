@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.columns import unused_name
@@ -27,6 +27,7 @@ from tiffinhouse.llm.columns import named, whole_text
 from tiffinhouse.llm.components import STAR_SCHEMA, local_stars, merge_stars
 from tiffinhouse.operators.joins import salted_join
 from tiffinhouse.operators.partitions import spread
+from tiffinhouse.operators.ranking import top_per_group
 from tiffinhouse.sources.scratch import materialize
 
 _PAIRS_PER_STEP = 1 << 19
@@ -92,20 +93,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each component, and all rows with a null id.
 
-    Of several rows with one id, that with the greatest text stays.
+    Of several rows with one id, that with the greatest text stays. Only the ids that go or repeat are joined back to
+    the documents, so texts are shuffled only if those ids are too many for Spark to broadcast.
     """
-    identified = docs.where(named(id_col).isNotNull())
-    keeper, place = unused_name(docs.columns, "keeper"), unused_name(docs.columns, "place")
-    components = find_near_duplicates(identified, settings, id_col, text_col)
-    keepers = materialize(components.where(named(id_col) == F.col("component_id")).select(named(id_col).alias(keeper)))
-    among_repeats = Window.partitionBy(named(id_col)).orderBy(named(text_col).desc())
-    return (
-        identified.join(keepers, named(id_col) == F.col(keeper), "left_semi")
-        .withColumn(place, F.row_number().over(among_repeats))
-        .where(F.col(place) == 1)
-        .drop(place)
-        .union(docs.where(named(id_col).isNull()))
+    key, place = unused_name(docs.columns, "id"), unused_name(docs.columns, "place")
+    components = find_near_duplicates(docs.where(named(id_col).isNotNull()), settings, id_col, text_col)
+    exceptions = materialize(
+        components.groupBy(named(id_col).alias(key))
+        .agg(F.bool_or(named(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("n_rows"))
+        .where("NOT stays OR n_rows > 1")
+        .drop("n_rows")
     )
+    keyed, repeated = docs.withColumn(key, named(id_col).cast("long")), exceptions.where("stays").select(key)
+    kept = salted_join(keyed, exceptions.select(key), key, "left_anti").drop(key)
+    if repeated.isEmpty():
+        return kept
+    repeats = salted_join(keyed, repeated, key, "left_semi")
+    return kept.union(top_per_group(repeats, [key], [named(text_col).desc()], 1, place).drop(key, place))
 
 
 def group_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
