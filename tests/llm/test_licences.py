@@ -95,6 +95,34 @@ def test_a_notice_is_found_as_one_sentence_of_a_line_or_as_a_line_of_several(spa
     assert scan(spark, texts, "licences") == [["MIT"], ["MPL-2.0"]]
 
 
+def test_a_grant_on_the_copyright_line_is_not_skipped_with_it(spark):
+    texts = [
+        "Some text\nCopyright 2024 Example Ltd. Released under the MIT License.\nMore text",
+        "© Example Ltd | Licensed under CC BY 4.0",
+        f"Copyright (c) 2024 Example Ltd. All rights reserved. {' '.join(TEXTS['ISC'].split())}",
+        "Copyright 2024 Example Ltd. Not released under the MIT License.",
+        f"Copyright 2024 {'Example, ' * 100_000}",
+    ]
+    assert scan(spark, texts, "licences") == [["MIT"], ["CC-BY-4.0"], ["ISC"], [], []]
+
+
+def test_header_comments_and_wrapped_paragraphs_are_looked_up_whole(spark):
+    def commented(licence: str, mark: str) -> str:
+        return "\n".join(f"{mark} {line}" for line in ["Copyright 2024 Example Ltd", *TEXTS[licence].splitlines()])
+
+    texts = [
+        f"/*\n{commented('BSD-3-Clause', ' *')}\n */\nint main() {{}} /* the end */",
+        f"#!/bin/sh\n{commented('MIT', '#')}\n\n# Say hello.\necho hello",
+        f"{commented('Apache-2.0', '//')}\npackage main".replace("\n", "\r\n"),
+        "A title\n\nThis work is licensed under the GNU General\nPublic License, version 3.\n\nThe rest",
+        f"/* never closed {prose(100_000, 1)}",
+        "# a remark\n" * 100_000,
+    ]
+    found = [["BSD-3-Clause"], ["MIT"], ["Apache-2.0"], ["GPL-3.0-only"], [], []]
+    result = scan_licences(frame(spark, enumerate(texts)))
+    assert rows_of(result, "doc_id", "licence", "licences") == [(n, None, names) for n, names in enumerate(found)]
+
+
 def test_odd_rows_and_a_callers_own_licences(spark):
     entries = [("B", "Two words"), ("A", "TWO-WORDS"), ("C", None), (None, "one")]
     known = frame(spark, entries, "licence string, text string")

@@ -1,8 +1,9 @@
 """Licence scans by canonical digest, in built-in functions only.
 
 A text is reduced to a canonical form in the spirit of the SPDX matching guidelines, and its SHA-256 is joined to the
-digests of known licence texts. Every line and sentence is looked up as an entire text as well, which finds the short
-notices that documents carry. A match is exact: a text with one word added, such as "not", is another text.
+digests of known licence texts. Every paragraph, line and sentence is looked up as an entire text as well, and so is the
+comment that opens a source file, which finds the notices and headers that documents carry. A match is exact: a text
+with one word added, such as "not", is another text.
 """
 
 import json
@@ -73,14 +74,23 @@ NOTICE_PARTS = (
     ("", "a", "the", "the terms of the"),
 )
 
-# A line that states who holds the copyright, with the reservation of rights that may follow it on the next.
+# The first words of the bundled licences and notices.
+_GRANT_OPENING = (
+    r"\b(?:(?:distributed|licen[cs]ed|released) under|permission (?:is|to)|redistribution and|spdx"
+    r"|this (?:code|file|program|project|software|source|work))\b"
+)
+# A line that states who holds the copyright, up to a grant that follows it after punctuation. Without one it is the
+# whole line, with the reservation of rights that may follow on the next.
 _COPYRIGHT_LINE = (
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|[<\[{]?(?:\d{4}|year|yyyy))|©|\(c\)[ \t]*+\d{4})[^\n]*+"
-    r"(?:\n[^\p{L}\p{N}]*+all rights reserved)?"
+    r"(?:copyright[ \t:]*+(?:\(c\)|©|[<\[{]?(?:\d{4}|year|yyyy))|©|\(c\)[ \t]*+\d{4})"
+    rf"(?:[^\n]*?[.,;|>)–—-] ++(?={_GRANT_OPENING})"
+    r"|[^\n]*+(?:\n[^\p{L}\p{N}]*+all rights reserved)?)"
 )
 # The number or letter of a list item, which other copies of a licence give as a bullet.
 _ITEM_LABEL = r"(?:\d{1,2}|[a-z])[.)][ \t]"
 _SKIPPED_AT_LINE_START = rf"(?md)^[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT_LINE}|{_ITEM_LABEL})"
+# The block comment, or the run of line comments, that opens a source file or follows its "#!" line.
+_HEADER_COMMENT = r"(?s)\A(?:#![^\n]*+)?\s*+(/\*.*?\*/|<!--.*?-->|(#|//|--).*?(?=\n(?![ \t]*+\2)|\z))"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -126,9 +136,9 @@ def canonical_form(text: Column) -> Column:
 def scan_licences(
     docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Look every whole text, and each of its lines and sentences, up in a table of ``licence`` and ``text``.
+    """Look every whole text and its parts up in a table of ``licence`` and ``text``, or else in ``bundled_digests``.
 
-    Without that table, ``bundled_digests`` are used.
+    The parts are the header comment and each paragraph, line and sentence.
 
     Returns the id, ``canonical_sha256``, ``licence`` (the one that the entire text is, or null) and ``licences``
     (sorted: those that the entire text or one of those parts is). Known texts with one digest count for the smallest
@@ -137,9 +147,12 @@ def scan_licences(
     """
     entries = bundled_digests(docs.sparkSession) if known is None else digest_licences(known)
     digests = materialize(entries.groupBy("digest").agg(F.min("licence").alias("licence")))
-    texts = docs.select(named(id_col).alias("id"), computed_once(canonical_form(whole_text(text_col))).alias("form"))
-    lines, sentences = F.split(_replaced(F.col("form"), {"\r": ""}), "\n"), F.split("form", "[\r\n]")
-    part_digests = F.transform(F.array_union(lines, sentences), lambda part: F.sha2(part, 256))
+    texts = docs.select(
+        named(id_col).alias("id"),
+        computed_once(canonical_form(whole_text(text_col))).alias("form"),
+        canonical_form(F.regexp_extract(whole_text(text_col), _HEADER_COMMENT, 1)).alias("header"),
+    )
+    part_digests = F.transform(_parts(F.col("form"), F.col("header")), lambda part: F.sha2(part, 256))
     pieces = texts.withColumn("canonical_sha256", F.sha2(_unbroken(F.col("form")), 256)).select(
         "id", "canonical_sha256", F.explode(F.array_union(F.array("canonical_sha256"), part_digests)).alias("digest")
     )
@@ -155,6 +168,13 @@ def scan_licences(
     )
 
 
+def _parts(form: Column, header: Column) -> Column:
+    """The distinct parts of a canonical form, each without its marks of line and sentence ends."""
+    in_lines = _replaced(form, {"\r": ""})
+    blocks = F.transform(F.array_append(F.split(in_lines, "\n\n"), header), _unbroken)
+    return F.array_distinct(F.concat(blocks, F.split(in_lines, "\n"), F.split(form, "[\r\n]")))
+
+
 def _listed(spark: SparkSession, entries: list[tuple[str, str]], value: str = "text") -> DataFrame:
     """A table of ``licence`` and one more column, made from a literal so that no task needs Python."""
     pairs = F.explode(F.from_json(F.lit(json.dumps(entries)), "array<array<string>>")).alias("pair")
