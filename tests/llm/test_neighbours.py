@@ -44,9 +44,9 @@ def test_factor_one_is_exact_over_shards_and_blocks_even_with_ties(spark):
     vectors = dict(enumerate(points.tolist(), -100))
     table = frame(spark, vectors.items(), VECTORS)
     index = build_index(table, shard_rows=200, leaf_size=4)
-    found = nearest_neighbours(index, table.where("vec_id % 10 = 0"), k=7, relaxation=1, block_rows=40)
+    found = nearest_neighbours(index, table.where("vec_id % 10 = 0"), k=7, relaxation=1, block_bytes=6000)
     assert_same_rows(found.collect(), by_hand(vectors, range(-100, 800, 10), 7))
-    assert index.nodes.groupBy("shard").count().agg({"count": "max"}).first()[0] < 250
+    assert index.selectExpr("max(size(ids))").first()[0] < 250
 
 
 def test_the_default_factor_recalls_nine_in_ten_where_it_prunes(spark):
@@ -57,20 +57,45 @@ def test_the_default_factor_recalls_nine_in_ten_where_it_prunes(spark):
     assert recall(nearest_neighbours(index, asking, relaxation=50), exact) < 0.9
 
 
+def test_shortlists_carried_through_many_trees_keep_the_recall_and_the_distance_bound(spark):
+    vectors = dict(enumerate(clustered(6000, 8).tolist()))
+    table, exact = frame(spark, vectors.items(), VECTORS), by_hand(vectors, range(0, 6000, 100), 10)
+    in_one_task = build_index(table, shard_rows=500).coalesce(1)
+    rows = sorted(nearest_neighbours(in_one_task, table.where("vec_id % 100 = 0")).collect())
+    assert len({row[::2] for row in rows} & {row[::2] for row in exact}) >= 0.9 * len(exact)
+    assert all(row.distance <= 1.5 * distance for row, (*_, distance) in zip(rows, exact, strict=True))
+
+
+def test_a_stored_index_serves_later_searches_in_blocks_of_bounded_size(spark, tmp_path, monkeypatch):
+    vectors = dict(enumerate(clustered(300, 4).astype(np.float32).tolist()))
+    table, path = frame(spark, vectors.items(), "vec_id long, embedding array<float>"), str(tmp_path / "the trees")
+    build_index(table, path, shard_rows=100)
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def measuring_broadcast(block):
+        sent.append(sum(part.nbytes for part in block))
+        return broadcast(block)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measuring_broadcast)
+    found = nearest_neighbours(spark.read.parquet(path), table, k=1, relaxation=1, block_bytes=6000)
+    assert_same_rows(found.collect(), by_hand(vectors, vectors, 1))
+    assert len(sent) == 3 and max(sent) <= 6000
+
+
 def test_a_larger_factor_compares_fewer_pairs(monkeypatch):
     points = clustered(4000, 8)
     order, radii = vantage_tree.arrange(points, 16)
     tree = vantage_tree.VantageTree(order, points[order], radii, 16)
-    offer, compared = vantage_tree._Shortlists.offer, []
+    offer, compared = vantage_tree.Shortlists.offer, []
 
-    def counting_offer(self, asking, rows):
-        compared[-1] += len(asking) * (rows.stop - rows.start)
-        offer(self, asking, rows)
+    def counting_offer(self, asking, ids, offered):
+        compared[-1] += len(asking) * len(ids)
+        offer(self, asking, ids, offered)
 
-    monkeypatch.setattr(vantage_tree._Shortlists, "offer", counting_offer)
+    monkeypatch.setattr(vantage_tree.Shortlists, "offer", counting_offer)
     for factor in (1, 2):
         compared.append(0)
-        vantage_tree.search(tree, np.arange(50), points[:50], 10, factor)
+        vantage_tree.search(tree, vantage_tree.Shortlists(np.arange(50), points[:50], 10), factor)
     assert compared[1] < 0.7 * compared[0] and compared[0] < 0.5 * 50 * 4000
 
 

@@ -1,92 +1,107 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard (Yianilos, 1993).
 
-Vectors are dealt into shards by a hash of their ids, so copies of one vector crowd no shard. Every block of queries
-searches every shard and the best of those lists are kept. A subtree is skipped when the triangle inequality puts it
-further away than the k-th best so far divided by ``relaxation``: 1 is exact search, and more skips more.
+Vectors are dealt into shards by a hash of their ids, so copies of one vector crowd no shard. A subtree is skipped when
+the triangle inequality puts it further away than the k-th best so far divided by ``relaxation``: 1 is exact search,
+and more skips more.
+
+The trees are stored once and never shuffled. Queries go to them in broadcast blocks of bounded size. A task carries a
+block's shortlists through all the trees that it reads, so it prunes ever more and sends on only k rows per query.
 
 In many dimensions without structure all distances are alike and little can be skipped; the search then costs about
 as much as comparing each query with each vector.
 """
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.llm.columns import named
-from tiffinhouse.llm.vantage_tree import VantageTree, arrange, search
+from tiffinhouse.llm.vantage_tree import Shortlists, VantageTree, arrange, search
 from tiffinhouse.operators.partitions import spread
-from tiffinhouse.operators.ranking import top_per_group
-from tiffinhouse.sources.scratch import materialize
-
-
-class VantageIndex(NamedTuple):
-    """A stored table with each vector's ``shard``, ``position`` in its tree and, for vantage points, ``radius``."""
+from tiffinhouse.operators.ranking import rank_by_counts, top_per_group
+from tiffinhouse.sources import files
+from tiffinhouse.sources.scratch import materialized, new_folder
 
-    nodes: DataFrame
-    n_shards: int
-    leaf_size: int
+_FOUND_SCHEMA = "query_id long, neighbour_id long, distance double"
+_RANKED_SCHEMA = "query_id long, rank int, neighbour_id long, distance double"
+# A row is a whole tree, so Parquet must weigh a row group after every row, and not after a hundred or more.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 def build_index(
     vectors: DataFrame,
+    path: str | None = None,
     shard_rows: int = 8192,
     leaf_size: int = 64,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-) -> VantageIndex:
-    """Index every usable vector, in trees of about ``shard_rows`` each.
+) -> DataFrame:
+    """Index every usable vector, as a Parquet table with one row per tree of about ``shard_rows`` vectors.
+
+    The table is written to the new folder ``path``, where later jobs can read it, or to the shared working space.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
     An integer id that is repeated counts once, with its smallest vector. No other column is read.
     """
     usable = _usable(vectors, id_col, vector_col)
-    n_shards = max(1, math.ceil(usable.count() / shard_rows))
+    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        order, radii = arrange(_matrix(shard), leaf_size)
-        positions = pa.array(np.arange(len(order), dtype=np.int32))
-        return shard.take(order).append_column("position", positions).append_column("radius", pa.array(radii))
+        points = _matrix(shard)
+        order, radii = arrange(points.astype(float), leaf_size)
+        shape = {"dims": np.int32([points.shape[1]]), "leaf_size": np.int32([leaf_size])}
+        lists = {"ids": shard["id"].to_numpy()[order], "radii": radii, "points": points[order].ravel()}
+        return pa.table(shape | {name: pa.array([values]) for name, values in lists.items()})
 
-    sharded = usable.withColumn("shard", F.pmod(F.xxhash64("id"), n_shards))
-    schema = "id long, vector array<double>, dims int, shard long, position int, radius double"
-    return VantageIndex(materialize(sharded.groupBy("dims", "shard").applyInArrow(build, schema)), n_shards, leaf_size)
+    point_type = usable.schema["vector"].dataType.simpleString()
+    schema = f"dims int, leaf_size int, ids array<long>, radii array<double>, points {point_type}"
+    sharded = spread(usable.withColumn("shard", F.pmod(F.xxhash64("id"), n_shards)), "dims", "shard")
+    path = path or new_folder(vectors.sparkSession, "trees").path
+    sharded.groupBy("dims", "shard").applyInArrow(build, schema).write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return vectors.sparkSession.read.schema(schema).parquet(files.literal(path))
 
 
 def nearest_neighbours(
-    index: VantageIndex,
+    index: DataFrame,
     queries: DataFrame,
     k: int = 10,
     relaxation: float = 1.5,
-    block_rows: int = 4096,
+    block_bytes: int = 16 << 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``neighbour_id`` and the exact ``distance`` of each query's ``k`` nearest found.
 
     Ties go to the smaller id. Candidates are all indexed vectors of the query's length but the one with its own id;
-    a query gets all of them if there are fewer than ``k``. Queries are usable by the rules of ``build_index``.
+    a query gets all of them if there are fewer than ``k``. Queries are usable by the rules of ``build_index``, and an
+    empty index or no query gives no rows. No distance exceeds ``relaxation`` times the true one of its rank.
+
+    A block holds as many queries as fit into ``block_bytes`` with their shortlists, and at least one. Each block
+    costs one scan of the index, and its result is stored before the next is sent.
     """
     if relaxation < 1 or k < 1:
         raise ValueError("relaxation and k must be at least 1")
-    usable = _usable(queries, id_col, vector_col)
-    n_blocks = max(1, math.ceil(usable.count() / block_rows))
-
-    def cells(rows: DataFrame, copied_over: str, copies: int):
-        keys = ("dims", "shard", "block")
-        copied = rows.withColumn(copied_over, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
-        return spread(copied, *keys).groupBy(*keys)
-
-    blocks = cells(usable.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks)), "shard", index.n_shards)
-    found = blocks.cogroup(cells(index.nodes, "block", n_blocks)).applyInArrow(
-        _cell_search(index.leaf_size, k, relaxation), "query_id long, neighbour_id long, distance double"
-    )
-    best = top_per_group(found, ["query_id"], [F.col("distance"), F.col("neighbour_id")], k, "rank")
-    return best.select("query_id", "rank", "neighbour_id", "distance")
+    spark = index.sparkSession
+    results = files.make_folder(spark, new_folder(spark, "neighbours").path)
+    for query_ids, points in _blocks(_usable(queries, id_col, vector_col), k, block_bytes):
+        block = spark.sparkContext.broadcast((query_ids, points))
+        trees = index.where(F.col("dims") == points.shape[1])
+        found = trees.mapInArrow(partial(_search_trees, block=block, k=k, relaxation=relaxation), _FOUND_SCHEMA)
+        best = top_per_group(found, ["query_id"], [F.col("distance"), F.col("neighbour_id")], k, "rank")
+        best.write.mode("append").parquet(results)
+        block.destroy()
+    return spark.read.schema(_RANKED_SCHEMA).parquet(files.literal(results))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -97,7 +112,10 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(named(id_col).cast("long"), named(vector_col).cast("array<double>")).toDF("id", "vector")
+    """Single precision is kept for shuffles and storage. Distances are always computed in double precision."""
+    rows = vectors.select(named(id_col).cast("long"), named(vector_col)).toDF("id", "vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     # Spark orders NaN above infinity, and a null component makes the whole test null.
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return (
@@ -108,16 +126,27 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def _cell_search(leaf_size: int, k: int, relaxation: float):
-    def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-        names = ["query_id", "neighbour_id", "distance"]
-        if not len(block) or not len(shard):
-            return pa.table([np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)], names)
-        shard = shard.sort_by("position")
-        tree = VantageTree(shard["id"].to_numpy(), _matrix(shard), shard["radius"].to_numpy(), leaf_size)
-        return pa.table(list(search(tree, block["id"].to_numpy(), _matrix(block), k, relaxation)), names)
-
-    return search_cell
+def _blocks(queries: DataFrame, k: int, block_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of one block at a time. Queries are numbered, not hashed, so no block can overflow."""
+    per_block = F.greatest(F.floor(block_bytes / (8 * (F.col("dims") + 1) + 16 * k)), F.lit(1))
+    numbered = rank_by_counts(queries, "dims", [], "id", "place", slices=1024)
+    with materialized(numbered.withColumn("block", F.ceil(F.col("place") / per_block))) as stored:
+        for dims, n_blocks in stored.groupBy("dims").max("block").collect():
+            for number in range(1, n_blocks + 1):
+                rows = stored.where((F.col("dims") == dims) & (F.col("block") == number)).toArrow()
+                yield rows["id"].to_numpy(), _matrix(rows).astype(float)
+
+
+def _search_trees(
+    batches: Iterator[pa.RecordBatch], block: Broadcast, k: int, relaxation: float
+) -> Iterator[pa.RecordBatch]:
+    best = Shortlists(*block.value, k)
+    for batch in batches:
+        for row in batch.to_struct_array():
+            ids, points, radii = (row[name].values.to_numpy() for name in ("ids", "points", "radii"))
+            tree = VantageTree(ids, points.reshape(len(ids), -1).astype(float), radii, row["leaf_size"].as_py())
+            search(tree, best, relaxation)
+    yield pa.record_batch(best.pairs(), ["query_id", "neighbour_id", "distance"])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -41,40 +41,12 @@ def arrange(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]
     return order, radii
 
 
-def search(
-    tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, neighbour ids and distances of up to ``k`` rows per query, other than that with the query's id."""
-    best = _Shortlists(tree, query_ids, queries, k)
-
-    def visit(node: slice, asking: np.ndarray, at_home: np.ndarray, home_only: bool) -> None:
-        """``at_home`` marks the queries that have taken the nearer side all the way down."""
-        if not len(asking):
-            return
-        is_leaf = node.stop - node.start <= tree.leaf_size
-        best.offer(asking if home_only else asking[~at_home], node if is_leaf else slice(node.start, node.start + 1))
-        if is_leaf:
-            return
-        radius = tree.radii[node.start]
-        distances = _distances(queries[asking], tree.points[node.start])
-        gaps = np.abs(distances - radius) - _SLACK * (distances + radius)
-        for child, nearer in zip(_children(node), (distances <= radius, distances > radius)):
-            going = nearer if home_only else nearer | ~(gaps * relaxation > best.reach(asking))
-            visit(child, asking[going], (at_home & nearer)[going], home_only)
-
-    # A query's own leaf comes first, so that it has a tight reach before it decides about any other.
-    for home_only in (True, False):
-        visit(slice(0, len(tree.ids)), np.arange(len(queries)), np.ones(len(queries), dtype=bool), home_only)
-    filled = ~np.isnan(best.distances)
-    return np.repeat(query_ids, filled.sum(axis=1)), best.ids[filled], best.distances[filled]
-
-
-class _Shortlists:
+class Shortlists:
     """Each query's ``k`` best so far, nearest first and then by id. NaN marks a free place and sorts last."""
 
-    def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        self.tree, self.query_ids, self.queries = tree, query_ids, queries
-        self.query_squares, self.point_squares = (np.square(rows).sum(axis=1) for rows in (queries, tree.points))
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries = query_ids, queries
+        self.query_squares = np.square(queries).sum(axis=1)
         self.distances = np.full((len(queries), k), np.nan)
         self.ids = np.full((len(queries), k), _NOBODY)
 
@@ -82,12 +54,14 @@ class _Shortlists:
         """The distance of the k-th best. While there is none it is NaN, which nothing is greater than."""
         return self.distances[asking, -1]
 
-    def offer(self, asking: np.ndarray, rows: slice) -> None:
-        """One matrix product rules most pairs out; the rest are measured exactly."""
-        ids, points = self.tree.ids[rows], self.tree.points[rows]
-        squares = self.query_squares[asking, None] + self.point_squares[rows]
+    def offer(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
+        """One matrix product rules most pairs out; the rest are measured exactly. No query takes its own id."""
+        reach = self.reach(asking)[:, None]
+        squares = self.query_squares[asking, None] + np.square(points).sum(axis=1)
         at_least = squares * (1 - _SLACK) - 2 * self.queries[asking] @ points.T
-        hopeful = ~(at_least > self.reach(asking)[:, None] ** 2) & (self.query_ids[asking, None] != ids)
+        # A list that is full of the query's own copies can only be entered by a smaller id.
+        too_late = (reach == 0) & (ids > self.ids[asking, -1:])
+        hopeful = ~(at_least > reach**2) & ~too_late & (self.query_ids[asking, None] != ids)
         asking, hopeful = asking[hopeful.any(axis=1)], hopeful[hopeful.any(axis=1)]
 
         measured = np.full(hopeful.shape, np.nan)
@@ -101,6 +75,36 @@ class _Shortlists:
         self.distances[asking] = np.take_along_axis(distances, winners, axis=1)
         self.ids[asking] = np.take_along_axis(rivals, winners, axis=1)
 
+    def pairs(self) -> list[np.ndarray]:
+        """Query ids, neighbour ids and distances of all filled places."""
+        filled = ~np.isnan(self.distances)
+        return [np.repeat(self.query_ids, filled.sum(axis=1)), self.ids[filled], self.distances[filled]]
+
+
+def search(tree: VantageTree, best: Shortlists, relaxation: float) -> None:
+    """Improve the shortlists with the rows of a tree. What they hold from earlier trees prunes this one."""
+
+    def visit(node: slice, asking: np.ndarray, at_home: np.ndarray, home_only: bool) -> None:
+        """``at_home`` marks the queries that have taken the nearer side all the way down."""
+        if not len(asking):
+            return
+        is_leaf = node.stop - node.start <= tree.leaf_size
+        rows = node if is_leaf else slice(node.start, node.start + 1)
+        best.offer(asking if home_only else asking[~at_home], tree.ids[rows], tree.points[rows])
+        if is_leaf:
+            return
+        radius = tree.radii[node.start]
+        distances = _distances(best.queries[asking], tree.points[node.start])
+        gaps = np.abs(distances - radius) - _SLACK * (distances + radius)
+        for child, nearer in zip(_children(node), (distances <= radius, distances > radius)):
+            going = nearer if home_only else nearer | ~(gaps * relaxation > best.reach(asking))
+            visit(child, asking[going], (at_home & nearer)[going], home_only)
+
+    # A query's own leaf comes first, so that it has a tight reach before it decides about any other.
+    everyone = np.arange(len(best.queries))
+    for home_only in (True, False):
+        visit(slice(0, len(tree.ids)), everyone, np.ones(len(everyone), dtype=bool), home_only)
+
 
 def _children(node: slice) -> tuple[slice, slice]:
     middle = (node.start + 1 + node.stop) // 2
