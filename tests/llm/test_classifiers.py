@@ -81,6 +81,16 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found():
     assert list(model.scores(pa.array([padding, f"{padding} vile"])) > 0.5) == [False, True]
 
 
+def test_insults_add_up_within_a_passage_but_not_over_a_long_text():
+    # Made-up labels: one of these words is harmless, and three together are abuse.
+    words = ["pig", "rat", "snake"]
+    abusive = [(" ".join(f"{word} {prose(3, n)}" for word in words), 1) for n in range(100)]
+    harmless = [(f"{prose(9, n)} {words[n % 3] * (n < 190)}", 0) for n in range(100, 900)]
+    model = fit_toxicity(labelled(*abusive, *harmless))
+    bestiary = " ".join(f"{word} {'calm words ' * 100}" for word in words * 50)
+    assert list(model.scores(pa.array([bestiary, "pig, pig, pig!", "a pig"])) > 0.5) == [False, True, False]
+
+
 def test_character_ngrams_carry_over_to_unseen_words():
     sample = labelled(*[(prose(20, n).replace(" ", "$$$ " if n % 2 else " "), 1 - n % 2) for n in range(200)])
     unseen = " ".join(f"w{number}" for number in range(70_000, 70_020))

@@ -4,8 +4,9 @@ Labelled data tends to mention some groups mostly in abuse, and a plain classifi
 Here identity terms are swapped in the labelled sentences, and the loss penalises any change of the logit that this
 causes (counterfactual logit pairing: Garg et al., "Counterfactual Fairness in Text Classification", 2019).
 
-The model is a sparse logistic regression on which words, stems and word pairs a text holds. No weight is negative,
-so abuse cannot be hidden by padding it with harmless text.
+The model is a sparse logistic regression on counts of words, stems and word pairs. Every passage of a text is scored
+and the worst one decides, so stray matches do not add up over a long text. No weight is negative, so harmless words
+cannot make up for abuse.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tiffinhouse.llm.arrays import HASH_BASE, hash_strings, map_texts, run_bounds, split_words, text_runs
+from tiffinhouse.llm.arrays import HASH_BASE, hash_strings, map_texts, ranges, run_bounds, split_words, text_runs
 from tiffinhouse.llm.columns import whole_text
 from tiffinhouse.llm.identity_terms import IDENTITY_TERMS, counterfactual_pairs
 from tiffinhouse.llm.training import LabelledTexts, SampleBounds, sample_labelled
@@ -35,6 +36,7 @@ class ToxicitySettings:
     ``counterfactual_weight`` scales the penalty on squared logit changes (0 turns it off), which is averaged over
     ``swaps`` versions of each sentence that holds one of ``identity_terms``. A feature can get a weight if
     ``min_toxic_texts`` toxic texts hold it, at ``min_lift`` times its rate elsewhere. ``sparsity`` is the L1 penalty.
+    Texts are cut into equal passages of at most ``passage_words`` words.
     """
 
     sample: SampleBounds = SampleBounds(max_rows=20_000, max_bytes=48 << 20)
@@ -44,34 +46,51 @@ class ToxicitySettings:
     min_toxic_texts: int = 2
     min_lift: float = 3.0
     sparsity: float = 1.0
+    passage_words: int = 128
     steps: int = 400
     seed: int = 0
 
 
-class _Presence(NamedTuple):
-    """A sparse matrix of zeros and ones: which texts hold which features."""
+class _Occurrences(NamedTuple):
+    """Where texts hold features: each occurrence's passage and feature, and each text's number of passages."""
 
-    rows: np.ndarray
+    passages: np.ndarray
     columns: np.ndarray
-    shape: tuple[int, int]
+    n_passages: np.ndarray
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], self.shape[0]).astype(float)
+    def owners(self) -> np.ndarray:
+        """The text of each passage."""
+        return np.repeat(np.arange(len(self.n_passages)), self.n_passages)
 
-    def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, values[self.rows], self.shape[1]).astype(float)
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        """The summed weights of each text's worst passage."""
+        return self._worst(self._sums(weights))
+
+    def slopes(self, weights: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """The gradient per feature. A text's error is shared by a softmax, so nearly worst passages learn too."""
+        sums, owners = self._sums(weights), self.owners()
+        odds = np.exp(sums - self._worst(sums)[owners])
+        blame = odds * (errors / np.bincount(owners, odds))[owners]
+        return np.bincount(self.columns, blame[self.passages], len(weights)).astype(float)
+
+    def _sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.passages, weights[self.columns], self.n_passages.sum()).astype(float)
+
+    def _worst(self, sums: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(sums, np.cumsum(self.n_passages) - self.n_passages)
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted hashes of the features that count, their weights, and the logit of a text without any."""
+    """Sorted hashes of the features that count, their weights, the logit without any, and the length of a passage."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_words: int
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self.bias + _presence(texts, self.features).times(self.weights))
+        return _sigmoid(self.bias + _occurrences(texts, self.features, self.passage_words).evidence(self.weights))
 
 
 def train_toxicity(
@@ -95,7 +114,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the probability that each whole text is toxic, without a shuffle.
 
-    Only the text is read, so equal texts tie. Null and empty texts get the model's lowest score. The model's size is
+    Only the text is read, so equal texts tie. Null and empty texts get the model's lowest score, and very long ones are
+    scored to their end. A column named ``score_col`` is replaced, and an empty table stays empty. The model's size is
     bounded by that of its training sample.
     """
     return docs.withColumn(
@@ -106,7 +126,7 @@ def score_toxicity(
 def fit_toxicity(sample: LabelledTexts, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Minimise log loss, the counterfactual penalty and the L1 penalty by projected Adam steps."""
     features, lifts = _telling_features(sample, settings)
-    held = _presence(sample.texts, features)
+    held = _occurrences(sample.texts, features, settings.passage_words)
     originals, swapped = _counterfactuals(sample.texts, features, settings)
     pairing = 2 * settings.counterfactual_weight / settings.swaps
     # An adaptive lasso: the less a feature tells on its own, the more its weight costs. The bias comes last, free.
@@ -117,9 +137,9 @@ def fit_toxicity(sample: LabelledTexts, settings: ToxicitySettings = ToxicitySet
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, settings.steps + 1 if len(features) else 0):
         weights = values[:-1]
-        errors = _sigmoid(values[-1] + held.times(weights)) - sample.labels
-        changes = pairing * (originals.times(weights) - swapped.times(weights))
-        slopes = held.transposed_times(errors) + originals.transposed_times(changes) - swapped.transposed_times(changes)
+        errors = _sigmoid(values[-1] + held.evidence(weights)) - sample.labels
+        changes = pairing * (originals.evidence(weights) - swapped.evidence(weights))
+        slopes = held.slopes(weights, errors) + originals.slopes(weights, changes) - swapped.slopes(weights, changes)
         gradient = np.append(slopes, errors.sum()) + costs
         momentum = 0.9 * momentum + 0.1 * gradient
         spread = 0.95 * spread + 0.05 * gradient**2
@@ -127,7 +147,7 @@ def fit_toxicity(sample: LabelledTexts, settings: ToxicitySettings = ToxicitySet
         values -= rate * (momentum / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-8)
         np.maximum(weights, 0, out=weights)
     used = values[:-1] > 0
-    return ToxicityModel(features[used], values[:-1][used], float(values[-1]))
+    return ToxicityModel(features[used], values[:-1][used], float(values[-1]), settings.passage_words)
 
 
 def _telling_features(sample: LabelledTexts, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +155,8 @@ def _telling_features(sample: LabelledTexts, settings: ToxicitySettings) -> tupl
     toxic_texts = sample.texts.filter(sample.labels == 1)
     seen = [np.empty(0, np.uint64)]
     for run in text_runs(toxic_texts):
-        hashes, owners = _features(toxic_texts[run])
+        held = _hashed_features(toxic_texts[run], settings.passage_words)
+        hashes, owners = held.columns, held.owners()[held.passages]
         order = np.lexsort((hashes, owners))
         seen.append(hashes[order[run_bounds(hashes[order], owners[order])[:-1]]])
     features, in_toxic = np.unique(np.concatenate(seen), return_counts=True)
@@ -144,53 +165,60 @@ def _telling_features(sample: LabelledTexts, settings: ToxicitySettings) -> tupl
 
     in_all = np.zeros(len(features))
     for run in text_runs(sample.texts):
-        in_all += np.bincount(_presence(sample.texts[run], features).columns, minlength=len(features))
+        held = _occurrences(sample.texts[run], features, settings.passage_words)
+        once_per_text = np.unique(held.owners()[held.passages] << 32 | held.columns)
+        in_all += np.bincount(once_per_text & 0xFFFFFFFF, minlength=len(features))
     elsewhere = (in_all - in_toxic + 1) / (len(sample.texts) - len(toxic_texts) + 1)
     lifts = in_toxic / max(len(toxic_texts), 1) / elsewhere
     return features[lifts >= settings.min_lift], lifts[lifts >= settings.min_lift]
 
 
-def _counterfactuals(texts: pa.Array, features: np.ndarray, settings: ToxicitySettings) -> tuple[_Presence, _Presence]:
+def _counterfactuals(texts: pa.Array, features: np.ndarray, settings: ToxicitySettings) -> list[_Occurrences]:
     """The features of the sentences that name a group and, row for row, of their swapped versions."""
     pairs = counterfactual_pairs(texts, settings.identity_terms, settings.swaps, settings.seed)
-    originals, swapped = [], []
+    sides = [], []
     while chunk := list(islice(pairs, _PAIRS_PER_CHUNK)):
-        originals.append(_presence(pa.array([before for before, _ in chunk]), features))
-        swapped.append(_presence(pa.array([after for _, after in chunk]), features))
-    return _stack(originals, len(features)), _stack(swapped, len(features))
+        for side, sentences in zip(sides, zip(*chunk)):
+            side.append(_occurrences(pa.array(sentences), features, settings.passage_words))
+    return [_stack(side) for side in sides]
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all lower-cased words, their stems and pairs of adjacent words, and the text that each is in."""
+def _hashed_features(texts: pa.Array, passage_words: int) -> _Occurrences:
+    """All lower-cased words, their stems and adjacent pairs, by hash. A text without words is one empty passage."""
     words, owners = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
+    n_words = np.bincount(owners, minlength=len(texts))
+    n_passages = np.maximum(-(-n_words // passage_words), 1)
+    places = ranges(np.zeros_like(n_words), n_words)
+    passages = (np.cumsum(n_passages) - n_passages)[owners] + places * n_passages[owners] // n_words[owners]
+
     coded = words.dictionary_encode()
     spellings, codes = coded.dictionary, coded.indices.to_numpy()
-    singles, adjacent = hash_strings(spellings)[codes], owners[1:] == owners[:-1]
-    found = [(singles, owners), ((singles[:-1] * HASH_BASE + singles[1:])[adjacent], owners[1:][adjacent])]
+    singles, adjacent = hash_strings(spellings)[codes], passages[1:] == passages[:-1]
+    found = [(passages, singles), (passages[1:][adjacent], (singles[:-1] * HASH_BASE + singles[1:])[adjacent])]
     for length in STEM_LENGTHS:
         stems = hash_strings(pc.utf8_slice_codeunits(spellings, 0, length), seed=length)
         has_stem = (pc.utf8_length(spellings).to_numpy() >= length)[codes]
-        found.append((stems[codes[has_stem]], owners[has_stem]))
-    return np.concatenate([hashes for hashes, _ in found]), np.concatenate([places for _, places in found])
+        found.append((passages[has_stem], stems[codes[has_stem]]))
+    return _Occurrences(*map(np.concatenate, zip(*found)), n_passages)
 
 
-def _presence(texts: pa.Array, features: np.ndarray) -> _Presence:
+def _occurrences(texts: pa.Array, features: np.ndarray, passage_words: int) -> _Occurrences:
+    """The occurrences of some hashed features, each by its position in ``features``."""
     parts = []
     for run in text_runs(texts):
-        hashes, owners = _features(texts[run])
+        passages, hashes, n_passages = _hashed_features(texts[run], passage_words)
         columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-        cells = np.unique((owners << 32 | columns)[columns >= 0])
-        parts.append(_Presence(cells >> 32, cells & 0xFFFFFFFF, (run.stop - run.start, len(features))))
-    return _stack(parts, len(features))
+        parts.append(_Occurrences(passages[columns >= 0], columns[columns >= 0], n_passages))
+    return _stack(parts)
 
 
-def _stack(parts: Sequence[_Presence], n_features: int) -> _Presence:
-    rows, columns, n_rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+def _stack(parts: Sequence[_Occurrences]) -> _Occurrences:
+    nothing = np.empty(0, np.int64)
+    renumbered, before = [_Occurrences(nothing, nothing, nothing)], 0
     for part in parts:
-        rows.append(part.rows + n_rows)
-        columns.append(part.columns)
-        n_rows += part.shape[0]
-    return _Presence(np.concatenate(rows), np.concatenate(columns), (n_rows, n_features))
+        renumbered.append(part._replace(passages=part.passages + before))
+        before += part.n_passages.sum()
+    return _Occurrences(*map(np.concatenate, zip(*renumbered)))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
