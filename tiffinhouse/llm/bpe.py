@@ -28,7 +28,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     """Add the token ids of each whole text, without truncation, padding or added special tokens.
 
     A special token that is spelt out in a text becomes its id. A null or empty text has no ids. Every row is encoded
-    on its own, so repeated rows and nulls in other columns do not matter.
+    on its own, so repeated rows and nulls in other columns do not matter. Of equal ranks the leftmost merges first.
+    A column named ``ids_col`` is replaced, and an empty table stays empty.
     """
     return docs.withColumn(ids_col, _apply(docs, vocabulary, _encode_chunk, whole_text(text_col), "array<int>"))
 
@@ -37,6 +38,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", text_c
     """Add the text that each list of ids spells, special tokens included.
 
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    Each row is decoded whole and on its own. A column named ``text_col`` is replaced, and an empty table stays empty.
     """
 
     def id_runs(lists: pa.ListArray):
@@ -49,7 +51,8 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", text_c
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """``encode`` and ``decode`` in one pass, for writing training data and proving that it spells its texts.
 
-    Adds ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit integers, as trainers map them) and ``decoded``.
+    Adds ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit integers, as trainers map them) and ``decoded``,
+    in place of any columns of those names.
     """
     schema = "n_tokens long, packed_ids binary, decoded string"
     results = _apply(docs, vocabulary, _encode_and_decode_chunk, whole_text(text_col), schema)

@@ -143,7 +143,8 @@ def scan_licences(
     Returns the id, ``canonical_sha256``, ``licence`` (the one that the entire text is, or null) and ``licences``
     (sorted: those that the entire text or one of those parts is). Known texts with one digest count for the smallest
     of their names. A null or empty text has the digest of no bytes and matches nothing. Rows with the same id, null
-    included, and the same canonical text give one row. No other column is read, and no text is shuffled.
+    included, and the same canonical text give one row, and an empty table gives none. Texts of any length are scanned
+    whole and are not shuffled. No other column is read.
     """
     entries = bundled_digests(docs.sparkSession) if known is None else digest_licences(known)
     digests = materialize(entries.groupBy("digest").agg(F.min("licence").alias("licence")))

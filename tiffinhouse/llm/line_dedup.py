@@ -32,7 +32,8 @@ class LineRules:
 
     A line's key is the line without ASCII white space at its ends and with A-Z in lower case. It is a repeat if it
     has ``min_chars`` code points and is found in ``min_docs`` documents. The twice-seen filter is sent to all tasks
-    if it fits into ``max_broadcast_bytes``, and is otherwise probed by a join of hashes, with the same result.
+    if it fits into ``max_broadcast_bytes``, and is otherwise probed by a join of hashes. That gives the same result,
+    but moves the texts through one more shuffle.
     """
 
     min_chars: int = 20
@@ -59,6 +60,9 @@ def drop_repeated_lines(
     that key. A null or empty text is one empty line and stays as it is; a text that loses all lines becomes empty.
     Rows with the same id count as one document. Rows with a null id take no part and stay as they are. If there is
     a ``length_col``, a shortened text gets its new number of code points there.
+
+    Texts of any length are read whole. The counts replace columns of their names, all other columns pass through, and
+    an empty table stays empty.
     """
     texts = docs.select(named(id_col).alias("id"), whole_text(text_col).alias("text")).where("id IS NOT NULL")
     # Line numbers must not be applied to another text that goes by the same id.

@@ -101,7 +101,7 @@ def count_copies(
 
     The draw is a hash of the id and of the source's seed in the plan, or else ``seed``: reruns agree, and so do rows
     with the same id and source, null included. Rows of a source that the plan lacks get nulls and no copies. Texts are
-    not read, so their length does not matter.
+    not read, so their length does not matter. Columns of those four names are replaced, and an empty table stays empty.
     """
     joined, entry = _with_plan(docs, plan, source_col, seed)
     fields = {name: F.col(entry)[name] for name in _PLAN_FIELDS}

@@ -75,6 +75,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     """Add the probability that each whole text is of good quality, without a shuffle.
 
     Only the text is read, so equal texts tie. A null or empty text is the zero vector and gets the score of the bias.
+    A very long text is averaged whole. A column named ``score_col`` is replaced, and an empty table stays empty.
     Averaging commutes with the output layer, so tasks receive just two numbers per bucket.
     """
     bucket_logits = docs.sparkSession.sparkContext.broadcast(model.embeddings @ model.output)

@@ -54,7 +54,8 @@ def measure_repetition(
     - ``line_coverage`` and ``ngram<n>_coverage``: the shares that the limits apply to.
 
     A null or empty text measures zero throughout and fails for having too few words. Every row is judged on its own
-    whole text, so repeated rows get equal verdicts and nulls in other columns do not matter.
+    whole text, so repeated rows get equal verdicts and nulls in other columns do not matter. Columns named like a
+    measure are replaced, and an empty table stays empty.
     """
     return with_fields(docs, _measures(text_col, rules), rules.fields())
 

@@ -76,7 +76,8 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap, id_col: str = "doc_id", te
     """Add each record's ``virtual_slot`` and ``shard``, without a shuffle.
 
     Every row gets a shard, whatever is null in it, and repeated rows get the same. A null text is an empty one. A
-    record is never cut, so one that is larger than a shard's share makes its shard larger than the others.
+    record is never cut, so one that is larger than a shard's share makes its shard larger than the others. Columns
+    of those two names are replaced, and an empty table stays empty.
     """
     slot = _slot(named(id_col), F.xxhash64(whole_text(text_col)), slot_map)
     shards = F.from_json(F.lit(json.dumps(slot_map.shard_of_slot)), "array<int>")

@@ -82,7 +82,8 @@ def find_near_duplicates(
     """Per row, its integer id, ``fingerprint`` and ``component_id``: the smallest id that a chain of links reaches.
 
     Texts without words are linked like any other. Repeated rows are returned as often as they occur. A row with a
-    null id links nothing and has a null component. No other column is read.
+    null id links nothing and has a null component. Texts of any length are hashed whole, no other column is read, and
+    an empty table stays empty.
     """
     prints = docs.select(named(id_col).cast("long").alias("id"), fingerprint(text_col, settings).alias("fingerprint"))
     return group_fingerprints(materialize(prints), settings).withColumnRenamed("id", id_col)
@@ -94,7 +95,8 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each component, and all rows with a null id.
 
     Of several rows with one id, that with the greatest text stays. Only the ids that go or repeat are joined back to
-    the documents, so texts are shuffled only if those ids are too many for Spark to broadcast.
+    the documents, so texts are shuffled only if those ids are too many for Spark to broadcast. All columns pass
+    through, whatever their names, and an empty table stays empty.
     """
     key, place = unused_name(docs.columns, "id"), unused_name(docs.columns, "place")
     components = find_near_duplicates(docs.where(named(id_col).isNotNull()), settings, id_col, text_col)
