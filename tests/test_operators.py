@@ -13,6 +13,7 @@ from tiffinhouse.operators.itemsets import frequent_sets
 from tiffinhouse.operators.joins import as_of_join, salted_join
 from tiffinhouse.operators.percentiles import percentiles_from_counts
 from tiffinhouse.operators.ranking import keep_top_groups, rank_by_counts
+from tiffinhouse.operators.sieve import BITMAP_BITS, split_by_keys
 from tiffinhouse.operators.tally import tally
 from tiffinhouse.operators.versions import current_rows, flag_current
 
@@ -34,6 +35,17 @@ def test_the_current_row_is_the_latest_then_the_greatest_and_is_flagged_once(spa
     assert_same_rows(flagged.drop("current").collect(), rows)
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_splitting_by_keys_is_exact_for_nulls_repeats_and_keys_that_share_a_bit(spark, kind):
+    wanted = [None, -(2**63), -1, 0, 63, 63, 64, 2**63 - 1]
+    stored = [*wanted, -2, 1, 31, 127, BITMAP_BITS, BITMAP_BITS - 1, BITMAP_BITS + 63]
+    rows, keys = (spark.createDataFrame(zip(values), f"k {kind}") for values in (stored, wanted))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matched, others = split_by_keys(rows, keys, "k")
+        assert rows_of(matched) == rows_of(rows.join(keys, "k", "left_semi"))
+        assert rows_of(others) == rows_of(rows.join(keys, "k", "left_anti"))
+
+
 def test_percentiles_from_counts_equal_those_of_the_rows(spark):
     rows = random_rows(600, [None, *range(40)], [None, -5, 0, 10, 11, 30, 45, 10**9]) + [(99, None), (100, 7)]
     counts = spark.createDataFrame(rows, "k int, v bigint").groupBy("k", "v").count()
