@@ -66,6 +66,15 @@ def test_a_filter_on_the_partition_column_prunes_across_writes(spark, tmp_path):
     assert len(compact(Table(spark, path)).folders) == 3 and Table(spark, path, version=1).read().count() == 3
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_table_takes_less_room_than_plain_parquet(spark, tmp_path, partition_by):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "id DIV 50000 AS day")
+    rows.write.parquet(str(tmp_path / "plain"), partitionBy=partition_by)
+    table = Table(spark, str(tmp_path / "table"), partition_by).replace(rows)
+    assert rows_of(table.read()) == rows_of(rows)
+    assert files.folder_size(spark, table.path) < files.folder_size(spark, str(tmp_path / "plain")) / 2
+
+
 def test_compaction_keeps_rows_and_notes_and_removes_no_file(spark, warehouse):
     table = warehouse.table("numbers")
     for start in range(3):
