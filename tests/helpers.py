@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -129,6 +130,20 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that a session reads from its inputs while it runs ``job``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for each in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(each).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside a ``with`` block."""
